@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import ingest, reports
+from marquee.plans import analytics, approximate, ingest, quality, reports, users
 from marquee.plans.catalogue import catalogue_genres as _catalogue_genres
 from marquee.plans.catalogue import catalogue_years as _catalogue_years
 from marquee.session import run_dir
@@ -165,3 +165,171 @@ def export_movie_summary(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     path = f"{run_dir(spark, 'export')}/top_movies"
     return exports.export_movie_summary(reports.movie_summary(t.movies, t.ratings), path)
+
+
+# -- data quality and coverage -----------------------------------------------------
+
+
+def orphan_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return quality.orphan_ratings(t.movies, t.ratings)
+
+
+def unrated_movies(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return quality.unrated_movies(t.movies, t.ratings)
+
+
+def duplicate_catalogue_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_catalogue_ids(load_tables(spark, folder).movies)
+
+
+def repeated_user_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.repeated_user_ratings(load_tables(spark, folder).ratings)
+
+
+def rating_range_violations(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.rating_range_violations(load_tables(spark, folder).ratings)
+
+
+def title_year_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.title_year_anomalies(load_tables(spark, folder).movies)
+
+
+def catalogue_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.catalogue_quality_report(load_tables(spark, folder).movies)
+
+
+def ratings_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return quality.ratings_quality_report(t.movies, t.ratings)
+
+
+def genre_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.genre_vocabulary(load_tables(spark, folder).movies)
+
+
+def movies_per_decade(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return quality.movies_per_decade(t.movies, t.ratings)
+
+
+def year_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return quality.year_coverage(t.movies, t.ratings)
+
+
+# -- further reports -----------------------------------------------------------------
+
+
+def genre_summary_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return analytics.genre_summary_by_decade(t.movies, t.ratings)
+
+
+def top_genre_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return analytics.top_genre_by_decade(t.movies, t.ratings)
+
+
+def genre_share_by_decade(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return analytics.genre_share_by_decade(t.movies, t.ratings)
+
+
+def most_rated_movie_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return analytics.most_rated_movie_per_year(t.movies, t.ratings)
+
+
+def top_movies_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return analytics.top_movies_per_genre(t.movies, t.ratings)
+
+
+def top_rated_movies_with_support(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return analytics.top_rated_movies_with_support(t.movies, t.ratings)
+
+
+def most_rated_movies(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return analytics.most_rated_movies(t.movies, t.ratings)
+
+
+def genre_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.genre_cooccurrence(load_tables(spark, folder).movies)
+
+
+def rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rating_distribution(load_tables(spark, folder).ratings)
+
+
+def genre_rating_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return analytics.genre_rating_distribution(t.movies, t.ratings)
+
+
+def approx_rating_quantiles_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return analytics.approx_rating_quantiles_per_genre(t.movies, t.ratings)
+
+
+def rating_spread_per_movie(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rating_spread_per_movie(load_tables(spark, folder).ratings)
+
+
+def genre_summary_normalised(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return analytics.genre_summary_normalised(t.movies, t.ratings)
+
+
+def latest_rating_per_user_movie(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.latest_rating_per_user_movie(load_tables(spark, folder).ratings)
+
+
+def movie_summary_latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return analytics.movie_summary_latest_ratings(t.movies, t.ratings)
+
+
+# -- raters ----------------------------------------------------------------------------
+
+
+def user_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return users.user_activity_summary(load_tables(spark, folder).ratings)
+
+
+def user_genre_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return users.user_genre_affinity(t.movies, t.ratings)
+
+
+def user_top_genre(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return users.user_top_genre(t.movies, t.ratings)
+
+
+def user_rating_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return users.user_rating_sessions(load_tables(spark, folder).ratings)
+
+
+# -- approximate and sampled -------------------------------------------------------------
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_distinct_raters_per_movie(load_tables(spark, folder).ratings)
+
+
+def approx_distinct_raters_per_genre(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return approximate.approx_distinct_raters_per_genre(t.movies, t.ratings)
+
+
+def heavy_hitter_movies(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.heavy_hitter_movies(load_tables(spark, folder).ratings)
+
+
+def stratified_rating_sample(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return approximate.stratified_rating_sample(t.movies, t.ratings)

@@ -25,10 +25,10 @@ def catalogue_genres(movies: DataFrame) -> DataFrame:
     )
 
 
-def dated_movies(movies: DataFrame, min_year: int, listed_genres_only: bool) -> DataFrame:
+def dated_movies(movies: DataFrame, min_year: int | None, listed_genres_only: bool) -> DataFrame:
     """Catalogue rows released in or after ``min_year``, with year and decade.
 
-    Rows without a release year drop out. With ``listed_genres_only``, rows
+    Rows without a release year drop out; ``min_year=None`` keeps every year. With ``listed_genres_only``, rows
     whose genre list is NULL or the sentinel drop out too.
     """
     if listed_genres_only:
@@ -36,6 +36,6 @@ def dated_movies(movies: DataFrame, min_year: int, listed_genres_only: bool) ->
     year = release_year("title")
     return (
         movies.select("movieId", "title", "genres", year.alias("year"))
-        .where(F.col("year") >= min_year)
+        .where(F.col("year").isNotNull() if min_year is None else F.col("year") >= min_year)
         .withColumn("decade", decade_of("year"))
     )
