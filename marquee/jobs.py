@@ -10,7 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.plans import analytics, approximate, ingest, quality, reports, users
+from marquee.plans import (
+    analytics,
+    approximate,
+    ingest,
+    maintenance,
+    pipeline,
+    quality,
+    reports,
+    users,
+)
 from marquee.plans.catalogue import catalogue_genres as _catalogue_genres
 from marquee.plans.catalogue import catalogue_years as _catalogue_years
 from marquee.session import run_dir
@@ -333,3 +342,24 @@ def heavy_hitter_movies(spark: SparkSession, folder: str) -> DataFrame:
 def stratified_rating_sample(spark: SparkSession, folder: str) -> DataFrame:
     t = load_tables(spark, folder)
     return approximate.stratified_rating_sample(t.movies, t.ratings)
+
+
+# -- whole runs and stored tables ----------------------------------------------------------
+
+
+def full_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole job from ``movie_lines`` and ``rating_feed`` into a new run folder."""
+    t = load_tables(spark, folder)
+    return pipeline.full_analysis_run(t.movie_lines, t.rating_feed, run_dir(spark, "full-analysis"))
+
+
+def catalogue_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply ``movie_lines`` to ``movies``; write catalogue and quarantine to a new run folder."""
+    t = load_tables(spark, folder)
+    return maintenance.write_catalogue_upsert(t.movies, t.movie_lines, run_dir(spark, "catalogue-upsert"))
+
+
+def movie_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the ratings log batch by batch into a new stored totals table."""
+    ratings = load_tables(spark, folder).ratings
+    return maintenance.movie_totals_merge(ratings, run_dir(spark, "movie-totals"))

@@ -33,11 +33,14 @@ _FIELDS = (
     "regexp_extract_all(regexp_replace(value, ',+$', '') || ',', '((?:[^,\"]|\"[^\"]*\")*),', 1)"
 )
 
-CLEAN_CATALOGUE_LINES_SQL = f"""
-SELECT CAST(f[1] AS INTEGER) AS movieId, replace(f[2], '"', '') AS title,
+
+def clean_lines_sql(extra: str = "") -> str:
+    """DuckDB SQL for the kept lines; ``extra`` adds ``movie_lines`` columns in front."""
+    return f"""
+SELECT {extra}CAST(f[1] AS INTEGER) AS movieId, replace(f[2], '"', '') AS title,
        coalesce(f[3], '') AS genres
 FROM (
-    SELECT CASE WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[] ELSE {_FIELDS} END AS f
+    SELECT {extra}CASE WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[] ELSE {_FIELDS} END AS f
     FROM movie_lines
     WHERE value IS NOT NULL AND NOT regexp_full_match(value, '[\\x00-\\x20]*')
       AND NOT starts_with(value, 'movieId') AND {_EVEN_QUOTES}
@@ -45,6 +48,9 @@ FROM (
 WHERE len(f) >= 2 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL
 """
 
+
+CLEAN_CATALOGUE_LINES_SQL = clean_lines_sql()
+
 INPUT_COUNTS_SQL = f"""
 SELECT (SELECT count(*) FROM ({CLEAN_CATALOGUE_LINES_SQL})) AS catalogueRows,
        (SELECT count(*) FROM rating_feed) AS ratingRows
