@@ -27,6 +27,7 @@ from marquee.sources import catalogue as catalogue_source
 from marquee.sources import exports
 from marquee.sources import ratings as ratings_source
 from marquee.sources.tables import load_tables
+from marquee.streaming import jobs as stream_jobs
 
 
 # -- summaries and leaderboards ----------------------------------------------------
@@ -363,3 +364,57 @@ def movie_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the ratings log batch by batch into a new stored totals table."""
     ratings = load_tables(spark, folder).ratings
     return maintenance.movie_totals_merge(ratings, run_dir(spark, "movie-totals"))
+
+
+# -- streaming ---------------------------------------------------------------------------
+
+
+def _table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The Parquet table ``name`` of ``folder`` read as a file stream."""
+    return stream_jobs.file_stream(spark, folder, f"{name}.parquet")
+
+
+def streaming_ratings_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream ``rating_feed`` into a typed ratings table, twice over one checkpoint.
+
+    The second start resumes after the committed batches and adds nothing.
+    """
+    out = run_dir(spark, "stream-ratings-ingest")
+    for _ in range(2):
+        stream_jobs.ingest_ratings_feed(_table_stream(spark, folder, "rating_feed"), out)
+    return stream_jobs.ingested_ratings(spark, out)
+
+
+def streaming_catalogue_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream ``movie_lines`` into a catalogue table, twice over one checkpoint."""
+    out = run_dir(spark, "stream-catalogue-ingest")
+    for _ in range(2):
+        stream_jobs.ingest_catalogue_lines(_table_stream(spark, folder, "movie_lines"), out)
+    return stream_jobs.ingested_catalogue(spark, out)
+
+
+def streaming_movie_totals(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "stream-movie-totals")
+    for _ in range(2):
+        stream_jobs.run_movie_totals(_table_stream(spark, folder, "ratings"), out)
+    return stream_jobs.streamed_movie_totals(spark, out)
+
+
+def streaming_genre_summary(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "stream-genre-summary")
+    movies = load_tables(spark, folder).movies
+    for _ in range(2):
+        stream_jobs.run_genre_summary(_table_stream(spark, folder, "ratings"), movies, out)
+    return stream_jobs.streamed_genre_summary(spark, out)
+
+
+def daily_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "stream-daily-counts")
+    stream_jobs.run_daily_counts(_table_stream(spark, folder, "ratings"), out)
+    return stream_jobs.streamed_daily_counts(spark, out)
+
+
+def weekly_top_movie_sliding(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "stream-weekly-top")
+    stream_jobs.run_weekly_movie_counts(_table_stream(spark, folder, "ratings"), out)
+    return stream_jobs.streamed_weekly_top_movie(spark, out)
