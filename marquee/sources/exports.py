@@ -2,7 +2,10 @@
 
 Each export is a folder of CSV parts written by the executors in parallel,
 with one header line per part. Quotes inside values are doubled, values are
-never trimmed, and the folder is replaced when it exists.
+never trimmed, and the folder is replaced when it exists. A NULL mean is
+written as ``\\N`` (the Hive convention), so an empty genre stays an empty
+string when read back; a text value spelled exactly ``\\N`` would read back
+as NULL.
 """
 
 from __future__ import annotations
