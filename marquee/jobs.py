@@ -15,6 +15,7 @@ from marquee.plans import (
     approximate,
     ingest,
     maintenance,
+    models,
     pipeline,
     quality,
     reports,
@@ -418,3 +419,18 @@ def weekly_top_movie_sliding(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "stream-weekly-top")
     stream_jobs.run_weekly_movie_counts(_table_stream(spark, folder, "ratings"), out)
     return stream_jobs.streamed_weekly_top_movie(spark, out)
+
+
+# -- models ------------------------------------------------------------------------------
+
+
+def rating_graph_components(spark: SparkSession, folder: str) -> DataFrame:
+    return models.rating_graph_components(load_tables(spark, folder).ratings)
+
+
+def baseline_bias_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.baseline_bias_model(load_tables(spark, folder).ratings)
+
+
+def rating_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.rating_prediction_model(load_tables(spark, folder).ratings)

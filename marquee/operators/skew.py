@@ -14,12 +14,16 @@ retried task sends every row to the same place again.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.session import run_dir
+
 DEFAULT_SHARE = 0.01
+SALT = "_salt"
 
 
 def heavy_keys(counts: DataFrame, key: str, count_col: str, share: float = DEFAULT_SHARE) -> list:
@@ -51,12 +55,47 @@ def salted_join(
         raise ValueError("salted_join supports inner and left joins")
     if not heavy or salts <= 1:
         return big.join(small, key, how)
-    is_heavy = F.col(key).isin(list(heavy))
+    big_salted = salt_large_side(big, key, heavy, salts)
+    small_salted = salt_small_side(small, key, heavy, salts)
+    return big_salted.join(small_salted, [key, SALT], how).drop(SALT)
+
+
+def salt_large_side(big: DataFrame, key: str, heavy: Sequence, salts: int) -> DataFrame:
+    """Add the salt column to the large side: a row hash for heavy keys, 0 otherwise."""
+    if not heavy or salts <= 1:
+        return big.withColumn(SALT, F.lit(0))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    big_salted = big.withColumn("_salt", F.when(is_heavy, F.pmod(row_hash, F.lit(salts))).otherwise(F.lit(0)))
-    copies = F.when(is_heavy, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-    small_salted = small.withColumn("_salt", F.explode(copies))
-    return big_salted.join(small_salted, [key, "_salt"], how).drop("_salt")
+    return big.withColumn(
+        SALT, F.when(F.col(key).isin(list(heavy)), F.pmod(row_hash, F.lit(salts)).cast("int")).otherwise(F.lit(0))
+    )
+
+
+def salt_small_side(small: DataFrame, key: str, heavy: Sequence, salts: int) -> DataFrame:
+    """Repeat the small side's heavy-key rows once per salt; other rows get salt 0."""
+    if not heavy or salts <= 1:
+        return small.withColumn(SALT, F.lit(0))
+    copies = F.when(F.col(key).isin(list(heavy)), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    return small.withColumn(SALT, F.explode(copies))
+
+
+def stored_for_joins(big: DataFrame, key: str, heavy: Sequence, salts: int, partitions: int) -> DataFrame:
+    """The large side salted and stored once as a table bucketed on ``(key, salt)``.
+
+    Iterative jobs join the same large table with a new small table every
+    round. Stored bucketed, the large side keeps its hash partitioning when
+    read back, so each round's join on ``[key, "_salt"]`` with
+    ``salt_small_side(...)`` shuffles only the small side. The table's files
+    go to a new folder below the shared folder, which also cuts the lineage.
+    """
+    spark = big.sparkSession
+    name = f"marquee_{key.lower()}_{uuid.uuid4().hex}"
+    (
+        salt_large_side(big, key, heavy, salts)
+        .write.option("path", run_dir(spark, name))
+        .bucketBy(partitions, key, SALT)
+        .saveAsTable(name)
+    )
+    return spark.table(name)
 
 
 def shuffle_partitions(df: DataFrame) -> int:
