@@ -16,6 +16,7 @@ from marquee.operators.ranking import best_per_group
 from marquee.operators.skew import heavy_keys, salted_join, shuffle_partitions
 from marquee.operators.totals import movie_totals
 from marquee.plans import sqlparts
+from marquee.session import checkpointed
 
 SESSION_GAP_SECONDS = 1800
 
@@ -106,22 +107,57 @@ SELECT userId, genre, ratingCount, avgRating FROM (
 def user_rating_sessions(ratings: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each rater's ratings grouped into sessions split by ``gap_seconds`` of inactivity.
 
-    Rows are first reduced to one per (user, second), so repeated rows and
-    bursts within a second add no sort work. A session starts where the time
-    exceeds the previous time by more than the gap, and a running count of
-    starts numbers the sessions. Distinct movies are counted by joining the
-    session numbers back to the rows on (user, second), never by gathering a
-    session's movies into one value.
+    A session starts at a rater's first time and wherever the time exceeds
+    the previous time by more than the gap; equal times stay together.
+
+    Rows are reduced to one per (user, second) and range-partitioned on
+    (user, time), so a rater with a large share of all rows spans many tasks
+    instead of one. Each task finds session starts among its own rows; a
+    table with one row per (task, user) carries each task's first and last
+    time, so the first row of a task is compared with the user's last time in
+    the task before, and session numbers continue across tasks. Distinct
+    movies are counted by joining the session numbers back to the rows on
+    (user, second).
     """
     timed = ratings.where(F.col("timestamp").isNotNull())
     per_second = timed.groupBy("userId", "timestamp").agg(F.count(F.lit(1)).alias("rows"))
-    timeline = Window.partitionBy("userId").orderBy("timestamp")
-    previous = F.lag("timestamp").over(timeline)
-    starts = per_second.withColumn(
-        "start", F.when(previous.isNull() | (F.col("timestamp") - previous > gap_seconds), 1).otherwise(0)
+    tasks = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Range bounds come from a sample, so the task of each row is fixed once
+    # by a checkpoint before two branches read it.
+    ranged = checkpointed(
+        per_second.repartitionByRange(tasks, "userId", "timestamp").withColumn("_task", F.spark_partition_id())
     )
-    numbered = starts.withColumn(
-        "session", F.sum("start").over(timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    in_task = Window.partitionBy("_task", "userId").orderBy("timestamp")
+    previous = F.lag("timestamp").over(in_task)
+    inner_start = F.when(previous.isNotNull() & (F.col("timestamp") - previous > gap_seconds), 1).otherwise(0)
+    local = ranged.withColumn("_inner", inner_start).withColumn(
+        "_inner_so_far", F.sum("_inner").over(in_task.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+
+    across = Window.partitionBy("userId").orderBy("_task")
+    bounds = local.groupBy("_task", "userId").agg(
+        F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"), F.sum("_inner").alias("_inner_total")
+    )
+    prev_last = F.lag("_last").over(across)
+    bounds = bounds.withColumn(
+        "_first_start", F.when(prev_last.isNull() | (F.col("_first") - prev_last > gap_seconds), 1).otherwise(0)
+    )
+    bounds = bounds.withColumn(
+        "_before",
+        F.coalesce(
+            F.sum(F.col("_first_start") + F.col("_inner_total")).over(
+                across.rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ),
+    ).select("_task", "userId", "_first_start", "_before")
+
+    numbered = local.join(bounds, ["_task", "userId"]).select(
+        "userId",
+        "timestamp",
+        "rows",
+        (F.col("_before") + F.col("_first_start") + F.col("_inner_so_far")).alias("session"),
     )
     sessions = numbered.groupBy("userId", "session").agg(
         F.min("timestamp").alias("first"),
