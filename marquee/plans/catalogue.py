@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import decade_of, genre_items, has_genre_list, release_year
+from marquee.plans import sqlparts
 
 
 def catalogue_years(movies: DataFrame) -> DataFrame:
@@ -39,3 +40,12 @@ def dated_movies(movies: DataFrame, min_year: int | None, listed_genres_only: bo
         .where(F.col("year").isNotNull() if min_year is None else F.col("year") >= min_year)
         .withColumn("decade", decade_of("year"))
     )
+
+
+CATALOGUE_YEARS_SQL = f"""
+SELECT movieId, title, {sqlparts.year()} AS year, {sqlparts.decade()} AS decade FROM movies
+"""
+
+CATALOGUE_GENRES_SQL = f"""
+SELECT movieId, unnest(string_split(genres, '|')) AS genre FROM movies WHERE {sqlparts.LISTED}
+"""

@@ -1,9 +1,8 @@
 """Load-side reports: what the loaders keep and what they reject.
 
 The reference SQL here is DuckDB. Its regular expressions have no
-look-ahead, so the quote-aware split is written as "each match of a field
-followed by a comma" over lines with an even number of quotes; a line with
-an odd number is always dropped by the cleaning rules anyway.
+look-ahead, so the quote-aware split is written with list functions: the
+positions of the commas followed by an even number of quotes cut the line.
 """
 
 from __future__ import annotations
@@ -28,26 +27,57 @@ def input_counts(lines: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
-_EVEN_QUOTES = "(length(value) - length(replace(value, '\"', ''))) % 2 = 0"
-_FIELDS = (
-    "regexp_extract_all(regexp_replace(value, ',+$', '') || ',', '((?:[^,\"]|\"[^\"]*\")*),', 1)"
-)
+# Quote-aware fields of every non-NULL line: the split points are the commas
+# with an even number of quotes after them; trailing empty fields are cut.
+LINE_FIELDS_CTE = """
+line_splits AS (
+    SELECT line_id, value,
+        [0] || list_filter(range(1, length(value) + 1),
+            lambda i: substr(value, i, 1) = ','
+                AND (length(substr(value, i + 1)) - length(replace(substr(value, i + 1), '"', ''))) % 2 = 0)
+        || [length(value) + 1] AS b
+    FROM movie_lines WHERE value IS NOT NULL),
+line_raw AS (
+    SELECT line_id, value,
+        list_transform(range(1, len(b)), lambda k: substr(value, b[k] + 1, b[k + 1] - b[k] - 1)) AS raw
+    FROM line_splits),
+line_fields AS (
+    SELECT line_id, value,
+        raw[1:coalesce(list_max(list_filter(range(1, len(raw) + 1), lambda k: raw[k] <> '')), 0)] AS f
+    FROM line_raw)"""
+
+_REASON = """CASE
+    WHEN value IS NULL OR regexp_full_match(value, '[\\x00-\\x20]*') THEN 'blank'
+    WHEN starts_with(value, 'movieId') THEN 'header'
+    WHEN len(f) < 2 THEN 'fields'
+    WHEN NOT regexp_full_match(f[1], '[+-]?[0-9]+') OR TRY_CAST(f[1] AS INTEGER) IS NULL THEN 'id'
+END"""
+
+CLASSIFIED_LINES_SQL = f"""
+WITH {LINE_FIELDS_CTE},
+all_lines AS (
+    SELECT m.line_id, m.value, coalesce(l.f, []::VARCHAR[]) AS f
+    FROM movie_lines m LEFT JOIN line_fields l ON m.line_id = l.line_id)
+SELECT line_id, value, f, {_REASON} AS reason FROM all_lines
+"""
 
 
 def clean_lines_sql(extra: str = "") -> str:
     """DuckDB SQL for the kept lines; ``extra`` adds ``movie_lines`` columns in front."""
     return f"""
-SELECT {extra}CAST(f[1] AS INTEGER) AS movieId, replace(f[2], '"', '') AS title,
-       coalesce(f[3], '') AS genres
-FROM (
-    SELECT {extra}CASE WHEN regexp_replace(value, ',+$', '') = '' THEN []::VARCHAR[] ELSE {_FIELDS} END AS f
-    FROM movie_lines
-    WHERE value IS NOT NULL AND NOT regexp_full_match(value, '[\\x00-\\x20]*')
-      AND NOT starts_with(value, 'movieId') AND {_EVEN_QUOTES}
-)
-WHERE len(f) >= 2 AND regexp_full_match(f[1], '[+-]?[0-9]+') AND TRY_CAST(f[1] AS INTEGER) IS NOT NULL
+SELECT {extra}CAST(f[1] AS INTEGER) AS movieId, replace(f[2], '"', '') AS title, coalesce(f[3], '') AS genres
+FROM ({CLASSIFIED_LINES_SQL}) WHERE reason IS NULL
+"""
+
+
+CATALOGUE_LINE_FIELDS_SQL = f"""
+WITH {LINE_FIELDS_CTE}
+SELECT line_id, f AS fields, CAST(len(f) AS INTEGER) AS nFields FROM line_fields
 """
 
+REJECTED_CATALOGUE_LINES_SQL = f"""
+SELECT line_id, value, reason FROM ({CLASSIFIED_LINES_SQL}) WHERE reason IS NOT NULL
+"""
 
 CLEAN_CATALOGUE_LINES_SQL = clean_lines_sql()
 
@@ -55,3 +85,27 @@ INPUT_COUNTS_SQL = f"""
 SELECT (SELECT count(*) FROM ({CLEAN_CATALOGUE_LINES_SQL})) AS catalogueRows,
        (SELECT count(*) FROM rating_feed) AS ratingRows
 """
+
+
+_TRIMMED = "regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
+
+
+def _valid_int(column: str, type_name: str) -> str:
+    t = _TRIMMED.format(c=column)
+    return f"(regexp_full_match({t}, '[0-9]+') AND TRY_CAST({t} AS {type_name}) IS NOT NULL)"
+
+
+_RATING = f"TRY_CAST({_TRIMMED.format(c='rating')} AS DOUBLE)"
+
+INVALID_RATING_ROWS_SQL = f"""
+SELECT userId, movieId, rating, timestamp, reason FROM (
+    SELECT *, CASE
+        WHEN NOT coalesce({_valid_int('userId', 'INTEGER')}, false) THEN 'userId'
+        WHEN NOT coalesce({_valid_int('movieId', 'INTEGER')}, false) THEN 'movieId'
+        WHEN NOT coalesce(NOT isnan({_RATING}) AND {_RATING} BETWEEN 0.5 AND 5.0
+                          AND {_RATING} * 2 = floor({_RATING} * 2), false) THEN 'rating'
+        WHEN NOT coalesce({_valid_int('timestamp', 'BIGINT')}, false) THEN 'timestamp'
+    END AS reason
+    FROM rating_feed)
+WHERE reason IS NOT NULL
+"""
