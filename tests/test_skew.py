@@ -25,3 +25,53 @@ def test_heavy_keys_are_bounded_by_the_share(spark):
     counts = spark.createDataFrame([(i, 1) for i in range(1000)], "k long, n long")
     assert heavy_keys(counts, "k", "n", share=0.01) == []
     assert len(heavy_keys(counts, "k", "n", share=0.001)) == 1000
+
+
+def test_ranks_of_a_group_spread_over_many_tasks(spark):
+    from marquee.operators.ranking import rank_within
+
+    # One group holds most rows, so the range partitioning splits it over tasks.
+    df = spark.range(6000).select(
+        F.when(F.col("id") < 5000, F.lit("big")).when(F.col("id") < 5990, F.lit("small")).otherwise(F.lit(None)).alias("g"),
+        ((F.col("id") * 7919) % 6007).alias("v"),
+    )
+    ranked = rank_within(df, ["g"], [F.col("v").desc()]).collect()
+    groups = {}
+    for r in ranked:
+        groups.setdefault(r["g"], []).append((r["v"], r["rank"]))
+    for rows in groups.values():
+        rows.sort(key=lambda t: -t[0])
+        assert [rank for _, rank in rows] == list(range(1, len(rows) + 1))
+    assert {g: len(rows) for g, rows in groups.items()} == {"big": 5000, "small": 990, None: 10}
+
+
+def sessions_by_hand(rows, gap=1800):
+    out = {}
+    for user in {u for u, _, _ in rows}:
+        times = sorted(((t, m) for u, m, t in rows if u == user and t is not None), key=lambda tm: tm[0])
+        sessions, current = [], None
+        for t, m in times:
+            if current is None or t - current["last"] > gap:
+                current = {"first": t, "last": t, "rows": 0, "movies": set()}
+                sessions.append(current)
+            current["last"] = t
+            current["rows"] += 1
+            if m is not None:
+                current["movies"].add(m)
+        for s in sessions:
+            out[(user, s["first"])] = (s["last"] + gap, s["rows"], len(s["movies"]))
+    return out
+
+
+def test_sessions_of_one_very_active_rater(spark):
+    from marquee.plans.users import user_rating_sessions
+
+    # Invented activity: user 1 rates all day in bursts, users 2 and 3 rarely.
+    rows = [(1, i % 97, 1_600_000_000 + (i // 40) * 4000 + (i % 40) * 30) for i in range(4000)]
+    rows += [(1, None, 1_600_000_000), (1, 5, None), (2, 1, 1_600_000_100), (2, 1, 1_600_000_100), (3, 2, 1_600_999_999)]
+    df = spark.createDataFrame(rows, "userId bigint, movieId bigint, timestamp bigint").withColumn("rating", F.lit(4.0))
+    got = {
+        (r["userId"], int(r["sessionStart"].timestamp())): (int(r["sessionEnd"].timestamp()), r["ratingRows"], r["movies"])
+        for r in user_rating_sessions(df).collect()
+    }
+    assert got == sessions_by_hand(rows)
