@@ -348,16 +348,21 @@ def latest_rating_per_user_movie(ratings: DataFrame) -> DataFrame:
     """The latest row of every (userId, movieId) pair.
 
     Latest is the largest timestamp with NULL earliest, then the largest
-    rating with NULL lowest: exactly the ordering of ``max`` over a
-    ``(timestamp, rating)`` struct, so one partially aggregated ``groupBy``
-    does it, without sorting any group.
+    rating with NULL lowest (and NaN highest, as Spark orders doubles). Two
+    hash aggregates do it without sorting: the largest rating per (user,
+    movie, time), then per (user, movie) the rating at the largest time.
+    After the first step each time occurs once per pair, so ``max_by`` has
+    no ties; a NULL time sorts below every real one.
     """
-    latest = (
+    per_time = (
         ratings.where(F.col("movieId").isNotNull())
-        .groupBy("userId", "movieId")
-        .agg(F.max(F.struct("timestamp", "rating")).alias("latest"))
+        .groupBy("userId", "movieId", "timestamp")
+        .agg(F.max("rating").alias("rating"))
+    )
+    at_time = F.coalesce(F.col("timestamp"), F.lit(-(2**63)))
+    return per_time.groupBy("userId", "movieId").agg(
+        F.max_by("rating", at_time).alias("rating"), F.max("timestamp").alias("timestamp")
     )
-    return latest.select("userId", "movieId", "latest.rating", "latest.timestamp")
 
 
 LATEST_RATING_PER_USER_MOVIE_SQL = """
