@@ -89,6 +89,11 @@ def ingested_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, f"{out_dir.rstrip('/')}/ratings", TYPED_RATINGS_SCHEMA)
 
 
+def quarantined_feed_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Raw texts and reason of every feed row the ingestion rejected."""
+    return read_batches(spark, f"{out_dir.rstrip('/')}/quarantine", FEED_QUARANTINE_SCHEMA)
+
+
 def ingest_catalogue_lines(lines_stream: DataFrame, out_dir: str) -> None:
     """Clean arriving lines into ``out_dir/catalogue``; dropped lines go to ``out_dir/quarantine``."""
     out_dir = out_dir.rstrip("/")
@@ -108,6 +113,11 @@ def ingested_catalogue(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, f"{out_dir.rstrip('/')}/catalogue", CATALOGUE_SCHEMA)
 
 
+def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``line_id, value, reason`` of every catalogue line the ingestion dropped."""
+    return read_batches(spark, f"{out_dir.rstrip('/')}/quarantine", LINE_QUARANTINE_SCHEMA)
+
+
 # -- running aggregates -------------------------------------------------------------------
 
 

@@ -53,7 +53,7 @@ def test_restart_over_new_files_adds_only_the_new_rows(spark, scratch):
     everything = spark.createDataFrame([r for rows in batches for r in rows], FEED_SCHEMA)
     assert got == sorted(map(tuple, valid_ratings(everything).collect()))
     assert len(got) == 3
-    quarantine = read_batches(spark, os.path.join(out, "quarantine"), stream_jobs.FEED_QUARANTINE_SCHEMA)
+    quarantine = stream_jobs.quarantined_feed_rows(spark, out)
     assert sorted(r["reason"] for r in quarantine.collect()) == ["rating", "userId"]
 
 
@@ -76,6 +76,8 @@ def test_catalogue_stream_equals_batch_cleaning(spark, scratch, data_root):
     stream_jobs.ingest_catalogue_lines(stream_jobs.file_stream(spark, inbox), out)
     got = sorted(map(tuple, stream_jobs.ingested_catalogue(spark, out).collect()), key=str)
     assert got == sorted(map(tuple, clean_catalogue_lines(lines).collect()), key=str)
+    dropped = stream_jobs.quarantined_lines(spark, out).count()
+    assert dropped + len(got) == lines.where("value IS NOT NULL").count() + lines.where("value IS NULL").count()
 
 
 def test_watermark_drops_rows_that_arrive_a_day_late(spark, scratch):
