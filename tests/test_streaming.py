@@ -111,3 +111,27 @@ def test_weekly_windows_slide_by_a_day(spark, scratch):
     assert got[T0] == (5, 2)
     assert got[T0 + 3 * DAY] == (6, 1)
     assert got[T0 - 6 * DAY] == (5, 2)
+
+
+def test_a_batch_that_failed_after_writing_is_replayed_without_duplicates(spark, scratch):
+    from pyspark.errors import StreamingQueryException
+
+    from marquee.streaming.sinks import run_to_end
+
+    inbox, sink, checkpoint = (os.path.join(scratch, d) for d in ("in", "sink", "checkpoint"))
+    rows = [(i, i % 3, 4.0, T0 + i) for i in range(20)]
+    add_file(spark, rows, RATINGS_SCHEMA, inbox, "a")
+    stream = lambda: spark.readStream.schema(RATINGS_SCHEMA).option("recursiveFileLookup", "true").parquet(inbox)
+
+    def write_then_fail(batch, batch_id):
+        write_batch(batch, batch_id, sink)
+        raise RuntimeError("made-up crash after the write, before the batch commits")
+
+    try:
+        run_to_end(stream(), write_then_fail, checkpoint)
+    except StreamingQueryException:
+        pass
+    assert read_batches(spark, sink, RATINGS_SCHEMA).count() == 20
+    run_to_end(stream(), lambda batch, batch_id: write_batch(batch, batch_id, sink), checkpoint)
+    got = sorted(map(tuple, read_batches(spark, sink, RATINGS_SCHEMA).collect()))
+    assert got == sorted(rows)
