@@ -50,3 +50,16 @@ def test_merging_batches_equals_totals_over_everything(spark, scratch):
     assert batches == {"initial", "2020", "2021", "2022"}
     assert table.merge("2022", ratings) is False
     assert sorted(map(tuple, table.read().collect())) == got
+
+
+def test_a_merge_that_died_before_its_ledger_row_is_redone(spark, scratch):
+    table = MovieTotalsTable(spark, scratch)
+    first = spark.createDataFrame([(1, 1, 4.0, 1), (2, 2, 3.0, 1)], RATINGS)
+    second = spark.createDataFrame([(3, 1, 2.0, 2), (4, 3, None, 2)], RATINGS)
+    table.merge("a", first)
+    # A made-up half-finished merge: version 2 written, no ledger row for it.
+    spark.createDataFrame([(99, 1.0, 1, 1)], MovieTotalsTable.TOTALS_SCHEMA).write.parquet(os.path.join(scratch, "v=2"))
+    assert table.current_version() == 1
+    assert table.merge("b", second) is True
+    got = sorted(map(tuple, table.read().collect()))
+    assert got == sorted(map(tuple, movie_totals(first.unionByName(second)).collect()))
