@@ -100,24 +100,26 @@ class MovieTotalsTable:
     def current_version(self) -> int:
         return max((version for _, version in self.ledger()), default=0)
 
-    def read(self) -> DataFrame:
-        """The current totals: ``movieId, ratingSum, ratedCount, rowCount``."""
-        version = self.current_version()
+    def read(self, version: int | None = None) -> DataFrame:
+        """The totals of ``version`` (default: the current one)."""
+        version = self.current_version() if version is None else version
         if version == 0:
             return self.spark.createDataFrame([], self.TOTALS_SCHEMA)
         return self.spark.read.parquet(f"{self.path}/v={version}")
 
     def merge(self, batch_id: str, ratings: DataFrame) -> bool:
         """Merge one batch of ratings; return False when it was merged before."""
-        if batch_id in self.merged_batches():
+        ledger = self.ledger()
+        if batch_id in {batch for batch, _ in ledger}:
             return False
+        current = max((version for _, version in ledger), default=0)
         batch = movie_totals(ratings).select(
             F.col("movieId").cast("bigint").alias("movieId"), *TOTAL_COLUMNS
         )
-        merged = self.read().alias("o").join(batch.alias("b"), "movieId", "full_outer").select(
+        merged = self.read(current).alias("o").join(batch.alias("b"), "movieId", "full_outer").select(
             "movieId", _add("ratingSum"), _add_counts("ratedCount"), _add_counts("rowCount")
         )
-        version = self.current_version() + 1
+        version = current + 1
         merged.write.mode("overwrite").parquet(f"{self.path}/v={version}")
         self.spark.createDataFrame([(batch_id, version)], self.LEDGER_SCHEMA).write.mode("append").parquet(
             f"{self.path}/merged"
