@@ -29,10 +29,12 @@ def rank_within(
 
     ``order`` must end in keys that make rows unique, so that the sorted
     order, and with it every rank, is the same on every run. The rows are
-    range-partitioned once, sorted inside each task and checkpointed; a row's position in
-    its task, less the position of its group's first row there, plus the
-    rows of its group in earlier tasks, is its rank. Only the range exchange
-    moves every row; the per-(task, group) table is small.
+    range-partitioned once, sorted inside each task and checkpointed; a
+    row's position in its task, less the position of its group's first row
+    there, plus the rows of its group in earlier tasks, is its rank. Only
+    the range exchange moves every row. Tasks hold contiguous key ranges, so
+    the per-(task, group) table has about one row per group plus one per
+    task, small enough to broadcast.
     """
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc() for c in partition] + list(order)
