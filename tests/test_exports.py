@@ -12,6 +12,8 @@ def test_movie_export_round_trips_awkward_titles(spark, scratch):
         ("  padded  ", 1.03, 20),
         ("", None, 1),
         ("Line\rbreak", 2.0, 1),
+        ("two\nlines", 1.0, 1),
+        ('quote " and\r\nend', 2.5, 2),
     ]
     df = spark.createDataFrame(rows, "title string, avgRating double, ratingCount bigint")
     path = os.path.join(scratch, "top_movies")
