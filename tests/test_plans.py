@@ -73,3 +73,26 @@ def test_shared_totals_are_reused(spark, folder):
     totals = movie_totals(t.ratings)
     df = reports.top_genre_by_year(t.movies, totals=totals)
     assert "ratings.parquet" in formatted(df)
+
+
+def test_full_rankings_read_the_ranged_rows_once_without_a_group_window(spark):
+    from pyspark.sql import functions as F
+
+    from marquee.operators.ranking import rank_within
+
+    df = spark.range(1000).select((F.col("id") % 3).alias("g"), F.col("id").alias("v"))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        rank_within(df, ["g"], [F.col("v").desc()]).explain()
+    lines = out.getvalue().splitlines()
+    join = next(i for i, line in enumerate(lines) if "BroadcastHashJoin" in line)
+    # The checkpointed, range-partitioned rows go straight into the join.
+    assert "Scan ExistingRDD" in lines[join + 1]
+    # The only window runs over the per-(task, group) counts, ordered by task.
+    windows = [line for line in lines if "Window [" in line]
+    assert len(windows) == 1 and "_task" in windows[0] and "_rows" in windows[0]
+
+
+def test_leaderboard_winners_use_a_group_limit_not_a_full_sort(spark, folder):
+    for name in ("top_genre_by_year", "top_movie_by_decade", "top_movies_per_genre", "user_top_genre"):
+        assert "WindowGroupLimit" in formatted(getattr(jobs, name)(spark, folder)), name
