@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DOCUMENTS_PER_BLOCK = 4096
+DOCUMENTS_PER_BLOCK = 2048
 _QUESTIONS = "bucket long, block long, round int, columns array<binary>"
 _ANSWERS = "block long, round int, bucket long, answer binary"
 

@@ -23,18 +23,16 @@ LOWER[65:91] += 32
 
 _BASE = 0x9E3779B97F4A7C15
 _BYTE = np.random.default_rng(20).integers(1, 2**64, 256, dtype=np.uint64) | np.uint64(1)
-_powers = {}
+_STEP = 1 << 12
 
 
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the hash base and of its inverse, modulo 2**64."""
-    if len(_powers.get("up", ())) < n:
-        n = 1 << int(n - 1).bit_length()
-        for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
-            run = np.full(n, base, np.uint64)
-            run[0] = 1
-            _powers[name] = np.multiply.accumulate(run)
-    return _powers["up"], _powers["down"]
+def _run(factor: int, n: int) -> np.ndarray:
+    out = np.full(n, factor % 2**64, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
+_UP, _DOWN, _DOWN_FAR = _run(_BASE, _STEP), _run(pow(_BASE, -1, 2**64), _STEP), _run(pow(_BASE, -_STEP, 2**64), 1 << 20)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -48,12 +46,14 @@ class Hashed:
     """Prefix sums over a sequence that give the hash of any of its slices."""
 
     def __init__(self, values: np.ndarray):
-        up, self.down = powers(len(values) + 1)
-        self.sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * up[: len(values)], out=self.sums[1:])
+        n = len(values)
+        self.sums = np.zeros(n + 1, np.uint64)
+        terms = np.multiply.outer(_run(pow(_BASE, _STEP, 2**64), n // _STEP + 1), _UP).ravel()[:n]
+        terms *= values
+        np.cumsum(terms, out=self.sums[1:])
 
     def slices(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * self.down[start])
+        return mix((self.sums[end] - self.sums[start]) * (_DOWN[start % _STEP] * _DOWN_FAR[start // _STEP]))
 
 
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
