@@ -41,14 +41,16 @@ class Blocks:
         self,
         question: Callable[..., Question],
         answer: Callable[..., np.ndarray],
-        types: tuple[str, ...],
+        types: tuple[str | None, ...],
         reply: str = "u1",
     ) -> None:
         """Ask the next question; later questions and the result can use the answers.
 
         ``question(documents, *answers so far)`` returns keys with further
         columns; ``types`` are the numpy types in which they travel (a shorter
-        key type keeps the low bits). ``answer(columns, block)`` gets those
+        key type keeps the low bits). A column of type None is a function that
+        packs the rows from one number to another into bytes, and arrives as
+        the list of what the blocks packed. ``answer(columns, block)`` gets those
         columns for one bucket, with the block of each row, and returns one
         number for each row, which travels as the numpy type ``reply``.
         """
@@ -57,9 +59,9 @@ class Blocks:
         def ask(block: int, documents: pa.Table, *answers: np.ndarray) -> pa.Table:
             columns = question(documents, *answers)
             edges = [0, *np.searchsorted(columns[0], [np.uint64(-(-(b << 64) // buckets)) for b in range(1, buckets)]), len(columns[0])]
-            packed = [x.astype(t) for x, t in zip(columns, types, strict=True)]
+            packed = [x if t is None else x.astype(t) for x, t in zip(columns, types, strict=True)]
             full = [b for b in range(buckets) if edges[b] < edges[b + 1]]
-            rows = [[x[edges[b] : edges[b + 1]].tobytes() for x in packed] for b in full]
+            rows = [[x(edges[b], edges[b + 1]) if callable(x) else x[edges[b] : edges[b + 1]].tobytes() for x in packed] for b in full]
             return pa.table(
                 {
                     "bucket": pa.array(full, pa.int64()),
@@ -70,10 +72,11 @@ class Blocks:
             )
 
         def settle(table: pa.Table) -> pa.Table:
-            parts = [[np.frombuffer(x, t) for x, t in zip(row, types, strict=True)] for row in table["columns"].to_pylist()]
+            table = table.sort_by("block")
+            parts = [[x if t is None else np.frombuffer(x, t) for x, t in zip(row, types, strict=True)] for row in table["columns"].to_pylist()]
             sizes = [len(row[0]) for row in parts]
             block = np.repeat(np.arange(len(parts)), sizes)
-            found = answer([np.concatenate(x) for x in zip(*parts, strict=True)], block).astype(reply)
+            found = answer([list(x) if t is None else np.concatenate(x) for x, t in zip(zip(*parts, strict=True), types, strict=True)], block).astype(reply)
             answers = [x.tobytes() for x in np.split(found, np.cumsum(sizes)[:-1])]
             return pa.table([table["block"], table["round"], table["bucket"], pa.array(answers, pa.binary())], names=["block", "round", "bucket", "answer"])
 

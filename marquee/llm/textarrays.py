@@ -52,10 +52,22 @@ class Hashed:
         terms *= values
         np.cumsum(terms, out=self.sums[1:])
 
+    def rolling(self, start: int, end: int, size: int) -> np.ndarray:
+        """Order-free numbers of all slices of ``size`` values between two places, cheaper than ``slices``."""
+        n = end - start - size + 1
+        down = np.multiply.outer(_DOWN_FAR[start // _STEP : (start + n) // _STEP + 1], _DOWN).ravel()[start % _STEP :][:n]
+        found = (self.sums[start + size : end + 1] - self.sums[start : end - size + 1]) * down
+        return (found ^ (found >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
+
     def slices(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return mix((self.sums[end] - self.sums[start]) * (_DOWN[start % _STEP] * _DOWN_FAR[start // _STEP]))
 
 
+def byte_values(data: np.ndarray) -> np.ndarray:
+    """Bytes as the random numbers that hashes are made of."""
+    return _BYTE[data]
+
+
 def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """UTF-8 bytes of all texts and where each text starts; a null is an empty text."""
     if isinstance(column, pa.ChunkedArray):
