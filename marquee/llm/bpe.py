@@ -156,24 +156,24 @@ def decode_documents(docs: DataFrame, ranks: str, ids: str = "token_ids") -> Dat
     return docs.withColumn("decoded", F.pandas_udf(decoded, "string")(F.col(ids)))
 
 
-def _round_trip(texts: pa.Array, ranks: str) -> tuple:
-    coder, counts, digests = load_coder(ranks), [], ([], [])
-    for ids in coder.encode([x or "" for x in texts.to_pylist()]):
-        counts.append(len(ids))
-        digests[0].append(hashlib.sha256(coder.numbers.joined(ids)[1:]).hexdigest())
-        digests[1].append(hashlib.sha256(coder.decode(ids)).hexdigest())
-    return np.array(counts, np.int64), *digests
+def _round_trip(texts: pa.Array, ranks: str, with_ids: bool) -> list:
+    coder, texts = load_coder(ranks), [x or "" for x in texts.to_pylist()]
+    ids = list(coder.encode(texts))
+    digests = [hashlib.sha256(coder.numbers.joined(x)[1:]).hexdigest() for x in ids]
+    decoded = [hashlib.sha256(coder.decode(x)).hexdigest() for x in ids]
+    kept = [pa.array(ids, pa.list_(pa.int32()))] if with_ids else []
+    return [np.array([len(x) for x in ids], np.int64), digests, decoded, *kept]
 
 
-def token_round_trip(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:
+def token_round_trip(docs: DataFrame, ranks: str, text: str = "text", with_ids: bool = False) -> DataFrame:
     """``docs`` with the token count and digests of the ids and of the text decoded from them.
 
     ``ids_sha256`` digests the decimal ids joined by commas, ``decoded_sha256``
-    the decoded bytes. A null text counts as empty.
+    the decoded bytes; ``with_ids`` adds the ids as ``token_ids``. A null text
+    counts as empty. Input columns named like a new one are replaced.
     """
-    return add_columns(
-        docs, text, "n_tokens long, ids_sha256 string, decoded_sha256 string", lambda x: _round_trip(x, ranks)
-    )
+    columns = "n_tokens long, ids_sha256 string, decoded_sha256 string" + ", token_ids array<int>" * with_ids
+    return add_columns(docs, text, columns, lambda x: _round_trip(x, ranks, with_ids))
 
 
 def ranks_path(folder: str | None = None) -> str:
