@@ -12,13 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma with an even number of double quotes after it, up to the end of the
-# line. ``\z`` is the true end; ``$`` would also match before a trailing CR.
-_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
-
-# Trailing commas only ever separate trailing empty fields: nothing after them
-# can hold a quote, so each one is a separator.
-_TRAILING_COMMAS = r",+\z"
+# A field and the comma that ends it; commas between a pair of quotes belong to
+# the field. Nothing is tried twice, so the time grows with the line's length.
+_FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
 
 # Optionally signed run of ASCII digits, nothing else.
 _SIGNED_DIGITS = r"^[+-]?[0-9]+\z"
@@ -44,10 +40,15 @@ def quote_aware_fields(value: Column | str) -> Column:
     fields are dropped, so ``2,T,`` has two fields, ``2,,`` one, and an empty
     line none. NULL stays NULL.
     """
-    stripped = F.regexp_replace(_col(value), _TRAILING_COMMAS, "")
-    return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
-        F.split(stripped, _FIELD_SEPARATOR, -1)
-    )
+    line = F.rtrim(_col(value), F.lit(","))
+    # With an odd number of quotes, all commas before the first one have an odd
+    # number after them, so the text up to that quote belongs to the first field.
+    odd = (F.length(line) - F.length(strip_quotes(line))) % 2 == 1
+    head = F.when(odd, F.substring_index(line, '"', 1)).otherwise("")
+    rest = F.when(odd, F.substr(line, F.length(head) + 2)).otherwise(line)
+    fields = F.regexp_extract_all(F.concat(rest, F.lit(",")), F.lit(_FIELD), F.lit(1))
+    joined = F.transform(fields, lambda x, i: F.when(odd & (i == 0), F.concat(head, F.lit('"'), x)).otherwise(x))
+    return F.when(line == "", F.array().cast("array<string>")).otherwise(joined)
 
 
 def strict_int32(text: Column | str) -> Column:

@@ -371,8 +371,12 @@ def movie_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table ``name`` of ``folder`` read as a file stream."""
-    return stream_jobs.file_stream(spark, folder, f"{name}.parquet")
+    """The Parquet table ``name`` of ``folder``, one file or a folder of parts, read as a file stream."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}.parquet")
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.getFileStatus(path).isDirectory():
+        return stream_jobs.file_stream(spark, path.toString())
+    return stream_jobs.file_stream(spark, folder, path.getName())
 
 
 def streaming_ratings_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -316,7 +316,7 @@ def genre_summary_normalised(movies: DataFrame, ratings: DataFrame) -> DataFrame
     """Genre summary over tidied names: trimmed, lower-cased, non-empty, once per row."""
     tidy = F.array_distinct(
         F.filter(
-            F.transform(genre_items("genres"), lambda g: F.lower(F.trim(g))),
+            F.transform(genre_items("genres"), lambda g: F.lower(F.regexp_replace(g, r"^\s+|\s+\z", ""))),
             lambda g: (g != "") & (g != NO_GENRES),
         )
     )
@@ -334,7 +334,7 @@ def genre_summary_normalised(movies: DataFrame, ratings: DataFrame) -> DataFrame
 GENRE_SUMMARY_NORMALISED_SQL = f"""
 SELECT g.genre, {sqlparts.round2('avg(r.rating)')} AS avgRating, count(*) AS ratingCount
 FROM (SELECT movieId, unnest(list_distinct(list_filter(
-          list_transform(string_split(genres, '|'), lambda x: lower(trim(x))),
+          list_transform(string_split(genres, '|'), lambda x: lower(regexp_replace(x, '^\\s+|\\s+$', '', 'g'))),
           lambda x: x <> '' AND x <> '(no genres listed)'))) AS genre
       FROM movies WHERE genres IS NOT NULL) g
 JOIN ratings r ON g.movieId = r.movieId GROUP BY g.genre

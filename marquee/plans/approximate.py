@@ -75,16 +75,14 @@ def stratified_rating_sample(
 ) -> DataFrame:
     """Each (genre item, rating row) pair kept independently with probability ``fraction``.
 
-    Every rating row draws a uniform number before any shuffle, so the draw
-    only depends on the input files and reruns with the same seed give the
-    same rows. Each of the row's genre items then gets its own number from a
-    hash of that draw and the item's position, so items are kept
-    independently of each other.
+    Each pair draws a number from a hash of the seed, the rating row and the
+    genre item, so the sample is the same however the input is split. Exact
+    repeats of a rating row are kept or left out together.
     """
-    drawn = ratings.where(F.col("movieId").isNotNull()).withColumn("_u", F.rand(seed))
+    drawn = ratings.where(F.col("movieId").isNotNull()).withColumn("_u", F.xxhash64(*ratings.columns))
     items = movies.where(has_genre_list("genres")).select(
         "movieId", F.posexplode(genre_items("genres")).alias("_pos", "genre")
-    ).withColumn("_row", F.monotonically_increasing_id())
+    ).withColumn("_row", F.xxhash64("movieId", "genre", "_pos"))
     heavy = heavy_keys(movie_totals(ratings), "movieId", "rowCount")
     pairs = salted_join(drawn, items, "movieId", heavy, shuffle_partitions(drawn))
     bits = F.xxhash64(F.col("_u"), F.col("_row"), F.col("_pos"), F.lit(seed))

@@ -7,6 +7,8 @@ and a rerun starts again from it.
 
 from __future__ import annotations
 
+from calendar import timegm
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -143,26 +145,25 @@ def utc_date(seconds: str):
     return F.date_from_unix_date(F.floor(F.col(seconds) / 86400).cast("int"))
 
 
+def _year_start(year: int) -> int:
+    return timegm((year, 1, 1, 0, 0, 0))
+
+
 def rating_batches(ratings: DataFrame, first_year: int = 2020) -> list[tuple[str, DataFrame]]:
     """Split the log by time into an initial load and one batch per calendar year.
 
-    Rows before ``first_year`` (UTC) form ``initial``; each later year is its
-    own batch; rows without a time go in the last batch. The list of years
-    is read from the data (one small aggregate).
+    Rows before ``first_year`` (UTC) and rows without a time form ``initial``;
+    each later year is its own batch. The list of years is read from the data
+    (one small aggregate). Batches are ranges of times, which Parquet readers
+    use to skip row groups.
     """
+    time = F.col("timestamp")
     year = F.year(utc_date("timestamp"))
-    years = sorted(
-        r[0] for r in ratings.where(year >= first_year).select(year.alias("y")).distinct().collect()
-    )
-    batches = [("initial", ratings.where(year < first_year))]
-    for i, y in enumerate(years):
-        cond = year == y
-        if i == len(years) - 1:
-            cond = cond | F.col("timestamp").isNull()
-        batches.append((str(y), ratings.where(cond)))
-    if not years:
-        batches.append(("untimed", ratings.where(F.col("timestamp").isNull())))
-    return batches
+    years = sorted(r[0] for r in ratings.where(time >= _year_start(first_year)).select(year).distinct().collect())
+    initial = ratings.where((time < _year_start(first_year)) | time.isNull())
+    return [("initial", initial)] + [
+        (str(y), ratings.where((time >= _year_start(y)) & (time < _year_start(y + 1)))) for y in years
+    ]
 
 
 def movie_totals_merge(ratings: DataFrame, path: str, replay: bool = True) -> DataFrame:

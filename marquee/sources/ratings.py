@@ -7,6 +7,8 @@ anything but plain integers, to a quarantine.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -18,12 +20,19 @@ RATING_COLUMNS = ("userId", "movieId", "rating", "timestamp")
 # Leading or trailing characters at or below U+0020.
 _EDGE_SPACE = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 _DIGITS = r"^[0-9]+\z"
+# Decimal or exponent notation, or NaN; casts alone would also take 4.5d or 0x1p1.
+_NUMBER = r"^(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN)\z"
 
 
 def _trimmed(name: str) -> Column:
     return F.regexp_replace(F.col(name), _EDGE_SPACE, "")
 
 
+def decimal_number(text: Column) -> Column:
+    """A number in decimal or exponent notation, or NaN, as a double; NULL for anything else."""
+    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+
+
 def whole_number(text: Column, type_name: str) -> Column:
     """A number in plain, decimal or exponent notation, truncated toward zero.
 
@@ -50,30 +59,44 @@ def type_ratings(feed: DataFrame) -> DataFrame:
     return feed.select(
         whole_number(_trimmed("userId"), "int").alias("userId"),
         whole_number(_trimmed("movieId"), "int").alias("movieId"),
-        _trimmed("rating").try_cast("double").alias("rating"),
+        decimal_number(_trimmed("rating")).alias("rating"),
         whole_number(_trimmed("timestamp"), "bigint").alias("timestamp"),
     )
 
 
+def _headers(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
+    """Each distinct header line of the files at ``path``, with the files that have it."""
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    first = lines.where("file_block_start = 0").withColumn("place", F.monotonically_increasing_id())
+    files = first.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
+    headers = files.select("header").distinct().collect()
+    if len(headers) == 1:
+        return [(headers[0][0], [path])]
+    return [(r[0], r[1]) for r in files.groupBy("header").agg(F.collect_list("file_path")).collect()]
+
+
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A ratings CSV with a header, every column read as text.
+    """A folder of ratings CSV files with headers, every column read as text.
 
-    No schema is inferred (that would cost a full extra scan) and none is
-    imposed by position, so columns bind by their header names.
+    Columns bind by the header names of their own file: files with the same
+    header are read together. Quotes inside quoted fields are doubled, and
+    fields may hold line breaks, so a file is read by one task; deliver large
+    feeds as many files.
     """
     path = require_path(path, "ratings")
+    reader = spark.read.options(
+        header=True, inferSchema=False, enforceSchema=False, multiLine=True, escape='"',
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+    )
     try:
-        feed = (
-            spark.read.option("header", True)
-            .option("inferSchema", False)
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False)
-            .csv(path)
-        )
+        feeds = [reader.csv(files) for _, files in _headers(spark, path)] or [reader.csv(path)]
     except AnalysisException as err:
         raise MarqueeError(f"ratings: cannot read {path}") from err
-    _require_columns(feed, "ratings")
-    return feed
+    for feed in feeds:
+        _require_columns(feed, "ratings")
+    if len(feeds) == 1:
+        return feeds[0]
+    return reduce(DataFrame.union, [feed.select(*RATING_COLUMNS) for feed in feeds])
 
 
 def load_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -87,7 +110,7 @@ def _plain_int(name: str, type_name: str) -> Column:
 
 
 def _half_star(name: str) -> Column:
-    r = _trimmed(name).try_cast("double")
+    r = decimal_number(_trimmed(name))
     ok = ~F.isnan(r) & r.between(0.5, 5.0) & ((r * 2) == F.floor(r * 2))
     return F.when(ok, r)
 

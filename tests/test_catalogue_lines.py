@@ -1,7 +1,6 @@
 """Catalogue line cleaning: the delivered line shapes, the quarantine and the file loader."""
 
 import os
-import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,7 +82,12 @@ def test_kept_and_rejected_lines_partition_the_input(lines):
 
 def java_split_fields(line: str) -> list[str]:
     """Split at commas with an even number of quotes after them; drop trailing empties."""
-    fields = re.split(r',(?=(?:[^"]*"[^"]*")*[^"]*\Z)', line)
+    fields = [""]
+    for i, c in enumerate(line):
+        if c == "," and line.count('"', i) % 2 == 0:
+            fields.append("")
+        else:
+            fields[-1] += c
     while fields and fields[-1] == "":
         fields.pop()
     return fields
@@ -126,3 +130,9 @@ def test_load_catalogue_files_rejects_blank_paths(spark, path):
 def test_load_catalogue_files_fails_on_a_missing_path(spark, scratch):
     with pytest.raises(MarqueeError):
         load_catalogue_files(spark, os.path.join(scratch, "missing"))
+
+
+def test_lines_with_very_many_quotes_are_split(spark):
+    lines = [(1, '1,"' + 'a""b,' * 50_000 + '",Drama'), (2, '2,' + '"' * 100_001 + ",x")]
+    got = catalogue_line_fields(spark.createDataFrame(lines, "line_id long, value string")).orderBy("line_id").collect()
+    assert [r["nFields"] for r in got] == [3, 2]

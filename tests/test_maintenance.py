@@ -63,3 +63,11 @@ def test_a_merge_that_died_before_its_ledger_row_is_redone(spark, scratch):
     assert table.merge("b", second) is True
     got = sorted(map(tuple, table.read().collect()))
     assert got == sorted(map(tuple, movie_totals(first.unionByName(second)).collect()))
+
+
+def test_a_new_year_does_not_merge_untimed_rows_again(spark, scratch):
+    rows = [(1, 1, 4.0, 1_610_000_000), (2, 1, 3.0, None)]
+    movie_totals_merge(spark.createDataFrame(rows, RATINGS), scratch)
+    rows.append((3, 1, 2.0, 1_650_000_000))
+    grown = spark.createDataFrame(rows, RATINGS)
+    assert list(map(tuple, movie_totals_merge(grown, scratch).collect())) == list(map(tuple, movie_totals(grown).collect()))

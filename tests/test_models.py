@@ -101,3 +101,10 @@ def test_factor_model_beats_the_global_mean_on_held_out_ratings(spark, data_root
     model_rmse = math.sqrt(scored.agg(F.avg((F.col("rating") - F.col("prediction")) ** 2)).first()[0])
     mean_rmse = math.sqrt(scored.agg(F.avg((F.col("rating") - F.lit(train_mean)) ** 2)).first()[0])
     assert model_rmse < mean_rmse
+
+
+def test_equal_ratings_have_zero_offsets(spark):
+    equal = spark.createDataFrame([(1, 1, 3.0, 1), (2, 1, 3.0, 2), (1, 2, 3.0, 3)], "userId long, movieId long, rating double, timestamp long")
+    got = baseline_bias_model(equal).collect()
+    assert len(got) == 4 and all(r["offset"] == 0 and r["mu"] == 3.0 for r in got)
+    assert baseline_bias_model(equal.limit(0)).count() == 0

@@ -95,3 +95,20 @@ def test_typing_keeps_every_feed_row(spark, data_root):
     feed = spark.read.parquet(f"{data_root}/odd/rating_feed.parquet")
     assert type_ratings(feed).count() == feed.count()
     assert valid_ratings(feed).count() + invalid_rating_rows(feed).count() == feed.count()
+
+
+def test_columns_bind_by_name_in_every_file(spark, scratch):
+    # Deliveries made up for the test: other column orders, quotes and a line break in an extra column.
+    for name, text in {
+        "a.csv": "userId,movieId,rating,timestamp\n3,10,4.5,7\n",
+        "b.csv": 'movieId,source,userId,timestamp,rating\n10,"say ""hi"", then\nbye",3,7,4.5\n',
+    }.items():
+        with open(f"{scratch}/{name}", "w") as out:
+            out.write(text)
+    assert [tuple(r) for r in load_ratings_csv(spark, scratch).collect()] == [(3, 10, 4.5, 7)] * 2
+
+
+def test_only_decimal_notation_is_a_rating(spark):
+    texts = ["4.5d", "4f", "0x1p1", "Infinity", "4.5", "4e0", "NaN"]
+    feed = spark.createDataFrame([("1", "2", x, "3") for x in texts], "userId string, movieId string, rating string, timestamp string")
+    assert [str(r.rating) for r in type_ratings(feed).collect()] == ["None"] * 4 + ["4.5", "4.0", "nan"]

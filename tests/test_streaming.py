@@ -2,6 +2,7 @@
 
 import os
 
+from marquee import jobs
 from marquee.operators.totals import movie_totals
 from marquee.sources.ratings import valid_ratings
 from marquee.streaming import jobs as stream_jobs
@@ -135,3 +136,10 @@ def test_a_batch_that_failed_after_writing_is_replayed_without_duplicates(spark,
     run_to_end(stream(), lambda batch, batch_id: write_batch(batch, batch_id, sink), checkpoint)
     got = sorted(map(tuple, read_batches(spark, sink, RATINGS_SCHEMA).collect()))
     assert got == sorted(rows)
+
+
+def test_tables_stored_as_parts_stream_like_single_files(spark, data_root, scratch):
+    single = f"{data_root}/sf0.001"
+    spark.read.parquet(f"{single}/ratings.parquet").repartition(3).write.parquet(f"{scratch}/ratings.parquet")
+    one, parts = (sorted(map(tuple, jobs.streaming_movie_totals(spark, x).select("movieId", "rowCount").collect()), key=str) for x in (single, scratch))
+    assert one == parts
