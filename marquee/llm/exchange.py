@@ -28,6 +28,16 @@ _ANSWERS = "block long, round int, bucket long, answer binary"
 Question = tuple[np.ndarray, ...]
 
 
+def planes(values: np.ndarray) -> bytes:
+    """The values as bytes, first the lowest byte of each, then the next; sorted or small values then compress well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
+
+
+def from_planes(data: bytes, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 class Blocks:
     """``docs`` (``key`` and ``text`` only) dealt into blocks, and the answers they have so far."""
 
@@ -61,7 +71,7 @@ class Blocks:
             edges = [0, *np.searchsorted(columns[0], [np.uint64(-(-(b << 64) // buckets)) for b in range(1, buckets)]), len(columns[0])]
             packed = [x if t is None else x.astype(t) for x, t in zip(columns, types, strict=True)]
             full = [b for b in range(buckets) if edges[b] < edges[b + 1]]
-            rows = [[x(edges[b], edges[b + 1]) if callable(x) else x[edges[b] : edges[b + 1]].tobytes() for x in packed] for b in full]
+            rows = [[x(edges[b], edges[b + 1]) if callable(x) else planes(x[edges[b] : edges[b + 1]]) for x in packed] for b in full]
             return pa.table(
                 {
                     "bucket": pa.array(full, pa.int64()),
@@ -73,11 +83,11 @@ class Blocks:
 
         def settle(table: pa.Table) -> pa.Table:
             table = table.sort_by("block")
-            parts = [[x if t is None else np.frombuffer(x, t) for x, t in zip(row, types, strict=True)] for row in table["columns"].to_pylist()]
+            parts = [[x if t is None else from_planes(x, t) for x, t in zip(row, types, strict=True)] for row in table["columns"].to_pylist()]
             sizes = [len(row[0]) for row in parts]
             block = np.repeat(np.arange(len(parts)), sizes)
             found = answer([list(x) if t is None else np.concatenate(x) for x, t in zip(zip(*parts, strict=True), types, strict=True)], block).astype(reply)
-            answers = [x.tobytes() for x in np.split(found, np.cumsum(sizes)[:-1])]
+            answers = [planes(x) for x in np.split(found, np.cumsum(sizes)[:-1])]
             return pa.table([table["block"], table["round"], table["bucket"], pa.array(answers, pa.binary())], names=["block", "round", "bucket", "answer"])
 
         answers = self.map(ask, _QUESTIONS).groupBy("bucket").applyInArrow(settle, _ANSWERS)
@@ -96,9 +106,9 @@ class Blocks:
             return self.docs.groupBy("block").applyInArrow(lambda key, docs: function(key[0].as_py(), ordered(docs)), schema)
 
         def both(key: tuple, docs: pa.Table, answers: pa.Table) -> pa.Table:
-            parts: list[list[bytes]] = [[] for _ in replies]
+            parts: list[list[np.ndarray]] = [[np.zeros(0, t)] for t in replies]
             for row in answers.sort_by("bucket").select(["round", "answer"]).to_pylist():
-                parts[row["round"]].append(row["answer"])
-            return function(key[0].as_py(), ordered(docs), *(np.frombuffer(b"".join(x), t) for x, t in zip(parts, replies, strict=True)))
+                parts[row["round"]].append(from_planes(row["answer"], replies[row["round"]]))
+            return function(key[0].as_py(), ordered(docs), *map(np.concatenate, parts))
 
         return self.docs.groupBy("block").cogroup(self.answers.groupBy("block")).applyInArrow(both, schema)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.exchange import Blocks
+from marquee.llm.exchange import Blocks, from_planes, planes
 from marquee.llm.textarrays import Words, mix, text_bytes
 from marquee.session import read_table, run_dir
 
@@ -70,7 +70,7 @@ def count_tokens(docs: DataFrame, key: str, text: str) -> DataFrame:
     def counted(_: int, table: pa.Table, totals: np.ndarray) -> pa.Table:
         tokens = Tokens(table["text"])
         edges = tokens.first[1:-1]
-        columns = [[x.tobytes() for x in np.split(totals[which], edges)] for which in (tokens.which_single, tokens.which_pair)]
+        columns = [[planes(x) for x in np.split(totals[which], edges)] for which in (tokens.which_single, tokens.which_pair)]
         return pa.table([table["id"], held_out(table["id"]), *(pa.array(x, pa.binary()) for x in columns)], names=["id", "held_out", "single", "pair"])
 
     kind = docs.schema[key].dataType.simpleString()
@@ -79,7 +79,10 @@ def count_tokens(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Counts of each token, its pair and its context, and where each document starts."""
-    single, pair = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "u4").astype(np.int64) for c in ("single", "pair"))
+    single, pair = (
+        np.concatenate([np.zeros(0, "u4"), *(from_planes(x, "u4") for x in batch.column(c).to_pylist())]).astype(np.int64)
+        for c in ("single", "pair")
+    )
     first = np.cumsum([0, *(len(x) // 4 for x in batch.column("single").to_pylist())])
     context = np.append(0, single[:-1])
     context[first[:-1]] = single[first[1:] - 1]
