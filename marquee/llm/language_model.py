@@ -77,6 +77,13 @@ def count_tokens(docs: DataFrame, key: str, text: str) -> DataFrame:
     return blocks.map(counted, f"id {kind}, held_out boolean, single binary, pair binary")
 
 
+def _parts(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """Smaller batches, as each token takes many times its packed size while it is scored."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Counts of each token, its pair and its context, and where each document starts."""
     single, pair = (
@@ -102,13 +109,16 @@ def learn_weights(counted: DataFrame, tokens: int, vocabulary: int, rounds: int
     """
 
     def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             single, pair, context, _ = (x - 1 for x in _unpacked(batch))
             uniform = 1 / (vocabulary + 1)
             with np.errstate(divide="ignore", invalid="ignore"):
                 found = [np.where(pair > 0, pair / context, 0) / uniform, single / max(1, tokens - 1) / uniform]
                 steps = [np.where(x > 0, np.rint(np.log2(x) * STEPS), -999).astype(np.int64) for x in found]
-            cells, n = np.unique(np.stack([_bucket(np.maximum(context, 0)), *steps]), axis=1, return_counts=True)
+            cell = np.ravel_multi_index([_bucket(np.maximum(context, 0)), *(x + 999 for x in steps)], (64, 2048, 2048))
+            cell, n = np.unique(cell, return_counts=True)
+            bucket, *steps = np.unravel_index(cell, (64, 2048, 2048))
+            cells = [bucket, *(x - 999 for x in steps)]
             yield pa.RecordBatch.from_arrays([*map(pa.array, cells), pa.array(n)], names=["bucket", "pair", "single", "n"])
 
     rows = counted.where("NOT held_out").mapInArrow(ratios, "bucket long, pair long, single long, n long")
@@ -140,7 +150,7 @@ def model_scores(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     counted = spark.read.parquet(path)
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             single = _unpacked(batch)[0]
             yield pa.RecordBatch.from_arrays([pa.array([len(single)]), pa.array([(1 / single).sum()])], names=["tokens", "words"])
 
@@ -150,9 +160,7 @@ def model_scores(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     weights = learn_weights(counted, tokens, vocabulary)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in _parts(batches):
             single, pair, context, first = _unpacked(batch)
             pairs = np.where(context > 0, pair / np.maximum(context, 1), 0)
             mixed = (weights[_bucket(context)] * np.stack([pairs, single / max(1, tokens), np.full(len(single), 1 / (vocabulary + 1))], 1)).sum(1)
