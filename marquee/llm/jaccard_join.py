@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.exchange import Blocks
 from marquee.llm.graph import components
-from marquee.llm.textarrays import Words, mix, text_bytes
+from marquee.llm.textarrays import Words, mix, pieces, text_bytes
 from marquee.session import checkpointed, read_table, run_dir
 
 SHINGLE = 5
@@ -27,11 +27,18 @@ PERCENT = 75
 CELL = 1500
 
 
-def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of all texts, sorted within each text, and where each text starts.
 
     A text of fewer than five words is one shingle; one without words has none.
+    Texts are taken a slice at a time, as word positions need many times their size.
     """
+    found = [_sets(piece["text"]) for piece in pieces(pa.table({"text": texts}), "text")]
+    hashes = np.concatenate([np.zeros(0, np.uint64), *(hashes for hashes, _ in found)])
+    return hashes, np.cumsum(np.concatenate([[0], *(np.diff(at) for _, at in found)]), dtype=np.int64)
+
+
+def _sets(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     words = Words(*text_bytes(texts), lower=True)
     start, hashes = words.windows(SHINGLE)
     short = np.flatnonzero((words.counts > 0) & (words.counts < SHINGLE))

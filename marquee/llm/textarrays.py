@@ -81,7 +81,7 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def pieces(batch: pa.RecordBatch | pa.Table, column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch | pa.Table]:
+def pieces(batch: pa.RecordBatch | pa.Table, column: str, limit: int = 1 << 20) -> Iterator[pa.RecordBatch | pa.Table]:
     """Split a batch between documents into slices of about ``limit`` bytes of text; a longer text stays whole."""
     size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)) if len(batch) else []
     start = 0
