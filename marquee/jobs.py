@@ -13,12 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from marquee.plans import (
     analytics,
     approximate,
+    films,
     ingest,
     maintenance,
     models,
     pipeline,
     quality,
+    refresh,
     reports,
+    trends,
     users,
 )
 from marquee.plans.catalogue import catalogue_genres as _catalogue_genres
@@ -367,6 +370,29 @@ def movie_totals_merge(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.movie_totals_merge(ratings, run_dir(spark, "movie-totals"))
 
 
+def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply both raw deliveries to the stored tables, in a new run folder; return the changed winners."""
+    t = load_tables(spark, folder)
+    return refresh.nightly_refresh(t.movies, t.ratings, t.movie_lines, t.rating_feed, run_dir(spark, "refresh"))
+
+
+def film_summary_merged_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings per film over all its catalogue ids; the id table goes to a new run folder."""
+    t = load_tables(spark, folder)
+    return films.film_summary(t.movies, t.ratings, run_dir(spark, "film-ids"))
+
+
+# -- changes over time ---------------------------------------------------------------------
+
+
+def rater_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.rater_retention_by_cohort(load_tables(spark, folder).ratings)
+
+
+def unusual_rating_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    return trends.unusual_rating_weeks(load_tables(spark, folder).ratings)
+
+
 # -- streaming ---------------------------------------------------------------------------
 
 

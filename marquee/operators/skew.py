@@ -91,6 +91,7 @@ def stored_for_joins(big: DataFrame, key: str, heavy: Sequence, salts: int, part
     name = f"marquee_{key.lower()}_{uuid.uuid4().hex}"
     (
         salt_large_side(big, key, heavy, salts)
+        .repartition(partitions, key, SALT)  # one task, and so one file, for each bucket
         .write.option("path", run_dir(spark, name))
         .bucketBy(partitions, key, SALT)
         .saveAsTable(name)

@@ -352,10 +352,13 @@ def latest_rating_per_user_movie(ratings: DataFrame) -> DataFrame:
     hash aggregates do it without sorting: the largest rating per (user,
     movie, time), then per (user, movie) the rating at the largest time.
     After the first step each time occurs once per pair, so ``max_by`` has
-    no ties; a NULL time sorts below every real one.
+    no ties; a NULL time sorts below every real one. Dealt by pair first, the
+    rows are shuffled once for both steps.
     """
     per_time = (
         ratings.where(F.col("movieId").isNotNull())
+        .select("userId", "movieId", "rating", "timestamp")
+        .repartition("userId", "movieId")
         .groupBy("userId", "movieId", "timestamp")
         .agg(F.max("rating").alias("rating"))
     )

@@ -339,17 +339,28 @@ FROM ({DECADE_GENRE_MOVIE_STATS_SQL}) WHERE ratingCount >= {DECADE_GENRE_MIN_RAT
 """
 
 
-def top_movie_by_decade_genre(
+def decade_genre_winners(
     movies: DataFrame,
     ratings: DataFrame | None = None,
     totals: DataFrame | None = None,
     min_year: int = DECADE_GENRE_MIN_YEAR,
     min_ratings: int = DECADE_GENRE_MIN_RATINGS,
 ) -> DataFrame:
-    """``Decade, Genre, Title, Rating``: best-rated movie per decade and genre."""
+    """The statistics row of the best-rated movie per decade and genre."""
     stats = decade_genre_movie_stats(movies, ratings, totals, min_year)
     qualified = stats.where(F.col("ratingCount") >= min_ratings)
-    best = best_per_group(qualified, ["decade", "genre"], _by_mean_then_count("ratingCount"))
+    return best_per_group(qualified, ["decade", "genre"], _by_mean_then_count("ratingCount"))
+
+
+def top_movie_by_decade_genre(
+    movies: DataFrame,
+    ratings: DataFrame | None = None,
+    totals: DataFrame | None = None,
+    min_year: int = DECADE_GENRE_MIN_YEAR,
+    min_ratings: int = DECADE_GENRE_MIN_RATINGS,
+) -> DataFrame:
+    """``Decade, Genre, Title, Rating``: best-rated movie per decade and genre."""
+    best = decade_genre_winners(movies, ratings, totals, min_year, min_ratings)
     return best.select(
         F.col("decade").alias("Decade"),
         F.col("genre").alias("Genre"),
