@@ -78,7 +78,7 @@ class Coder:
     spaces are encoded in one piece.
     """
 
-    def __init__(self, path: str, remembered: int = 700_000):
+    def __init__(self, path: str, remembered: int = 340_000):
         ranks, character = read_ranks(path), byte_characters()
         name = {token: "".join(character[b] for b in token) for token in ranks}
         merges = [
