@@ -13,6 +13,9 @@ import html
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import reduce
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pandas as pd
 import pyarrow as pa
@@ -91,12 +94,16 @@ def fold(stream: list[str]) -> list[str]:
 
 
 def align(wrapper: list[str], stream: list[str]) -> list[str]:
-    """The wrapper that also accepts ``stream``: what only one of the two has becomes optional (``?``)."""
+    """The wrapper that also accepts ``stream``: what only one of the two has becomes optional (``?``).
+
+    ``stream`` may be a wrapper itself, so that parts of a host can be aligned first.
+    """
     plain = [[x.rstrip("+?") for x in each] for each in (wrapper, stream)]
     out = []
     for kind, a, b, c, d in SequenceMatcher(None, *plain, autojunk=False).get_opcodes():
         if kind == "equal":
-            out += [x if len(x) >= len(y) else y for x, y in zip(wrapper[a:b], stream[c:d], strict=True)]
+            marks = ["".join(m for m in "+?" if m in x + y) for x, y in zip(wrapper[a:b], stream[c:d], strict=True)]
+            out += [x + y for x, y in zip(plain[0][a:b], marks, strict=True)]
         else:
             out += [x.rstrip("?") + "?" for x in wrapper[a:b] + stream[c:d]]
     return out
@@ -115,8 +122,9 @@ def host_of(url: str) -> Column:
 def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """``host``, its ``wrapper`` and the paths of its main text (``slots``).
 
-    Pages of equal structure count once, so a host with a third of all pages
-    has few streams to align.
+    Pages of equal structure count once. Each task aligns its share of a
+    host's streams first, so the last step for a host with a third of all
+    pages takes one wrapper from each task.
     """
 
     def streams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -124,14 +132,18 @@ def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> Da
             found = [" ".join(fold([path + SLOT for path, _ in read_page(x or "")])) for x in batch["page"]]
             yield pd.DataFrame({"host": batch["host"], "stream": found}).drop_duplicates()
 
+    def align_share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = chain.from_iterable(zip(x["host"], x["stream"], strict=True) for x in batches)
+        for host, share in groupby(rows, itemgetter(0)):
+            yield pd.DataFrame({"host": [host], "stream": [" ".join(reduce(align, (x.split() for _, x in share)))]})
+
     def infer(rows: pd.DataFrame) -> pd.DataFrame:
-        wrapper: list[str] = []
-        for stream in sorted(rows["stream"], key=lambda x: (len(x), x)):
-            wrapper = align(wrapper, stream.split()) if wrapper else stream.split()
+        wrapper = reduce(align, map(str.split, sorted(rows["stream"], key=lambda x: (len(x), x))))
         return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [" ".join(wrapper)], "slots": [article_slots(wrapper)]})
 
     read = pages.select(host_of(url).alias("host"), F.col(page).alias("page")).mapInPandas(streams, "host string, stream string")
-    return read.distinct().groupBy("host").applyInPandas(infer, "host string, wrapper string, slots array<string>")
+    shares = read.distinct().sortWithinPartitions("host", F.length("stream"), "stream").mapInPandas(align_share, read.schema)
+    return shares.groupBy("host").applyInPandas(infer, "host string, wrapper string, slots array<string>")
 
 
 def main_text(page: str, slots: list[str]) -> str:

@@ -30,3 +30,4 @@ def test_main_text(spark):
 def test_repeats_fold_and_mismatches_become_optional():
     assert fold(list("abcbcbcd")) == ["a", "b+", "c+", "d"]
     assert align(["a", "b+", "d"], ["a", "c", "d"]) == ["a", "b+?", "c?", "d"]
+    assert align(["a+", "b"], ["a?", "b"]) == ["a+?", "b"]
