@@ -433,10 +433,9 @@ def streaming_movie_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def streaming_genre_summary(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "stream-genre-summary")
-    movies = load_tables(spark, folder).movies
     for _ in range(2):
-        stream_jobs.run_genre_summary(_table_stream(spark, folder, "ratings"), movies, out)
-    return stream_jobs.streamed_genre_summary(spark, out)
+        stream_jobs.run_movie_totals(_table_stream(spark, folder, "ratings"), out)
+    return stream_jobs.streamed_genre_summary(spark, load_tables(spark, folder).movies, out)
 
 
 def daily_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -447,7 +446,7 @@ def daily_rating_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_top_movie_sliding(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "stream-weekly-top")
-    stream_jobs.run_weekly_movie_counts(_table_stream(spark, folder, "ratings"), out)
+    stream_jobs.run_daily_movie_counts(_table_stream(spark, folder, "ratings"), out)
     return stream_jobs.streamed_weekly_top_movie(spark, out)
 
 

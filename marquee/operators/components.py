@@ -2,8 +2,8 @@
 
 Every right-side node (a movie) starts labelled with its own id. Each round
 gives every left-side node (a user) the smallest label among its neighbours,
-then every right-side node the smallest label among its neighbours; the
-labels only fall, and when a round changes none, each node holds the
+then every right-side node the smallest label among its neighbours, and follows
+that label to the one its node had; the labels only fall, and when a round changes none, each node holds the
 smallest right-side id it can reach. A round is two joins of the edge table
 with one-row-per-node label tables, followed by partially aggregated
 ``min``; hot nodes on either side are salted, and the edge table is stored
@@ -27,6 +27,17 @@ def _spread(stored: DataFrame, key: str, labels: DataFrame, heavy: list, salts:
     return joined.groupBy(to).agg(F.min("label").alias("label"))
 
 
+def _follow(spread: DataFrame, labels: DataFrame, right: str) -> DataFrame:
+    """Replace each label by the label that the node of that name had.
+
+    Labels fall fast along long chains, as every step is twice the last one.
+    Many nodes share a label, so each label is looked up once.
+    """
+    known = labels.select(F.col(right).alias("label"), F.col("label").alias("next"))
+    steps = spread.select("label").distinct().join(known, "label")
+    return spread.join(steps, "label").select(right, F.col("next").alias("label"))
+
+
 def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
     """Component labels ``(right, label)`` and ``(left, label)`` of an edge table.
 
@@ -41,25 +52,26 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataF
     salts = parts = shuffle_partitions(links)
     # The edges never change: store them once per join side, bucketed, so
     # that every round moves only the label tables.
-    by_right = stored_for_joins(links, right, heavy_right, salts, parts)
-    by_left = stored_for_joins(links, left, heavy_left, salts, parts)
-
-    labels = checkpointed(links.select(right).distinct().withColumn("label", F.col(right)))
-    while True:
-        left_labels = _spread(by_right, right, labels, heavy_right, salts, left)
-        new_labels = checkpointed(_spread(by_left, left, left_labels, heavy_left, salts, right))
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), right)
-            .where(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            break
-    left_labels = _spread(by_right, right, labels, heavy_right, salts, left)
-    return labels, left_labels
+    with (
+        stored_for_joins(links, right, heavy_right, salts, parts) as by_right,
+        stored_for_joins(links, left, heavy_left, salts, parts) as by_left,
+    ):
+        labels = checkpointed(links.select(right).distinct().withColumn("label", F.col(right)))
+        while True:
+            left_labels = _spread(by_right, right, labels, heavy_right, salts, left)
+            spread = _spread(by_left, left, left_labels, heavy_left, salts, right)
+            new_labels = checkpointed(_follow(spread, labels, right))
+            changed = (
+                new_labels.alias("n")
+                .join(labels.alias("o"), right)
+                .where(F.col("n.label") != F.col("o.label"))
+                .limit(1)
+                .count()
+            )
+            labels = new_labels
+            if changed == 0:
+                break
+        return labels, checkpointed(_spread(by_right, right, labels, heavy_right, salts, left))
 
 
 def component_sizes(right_labels: DataFrame, left_labels: DataFrame, right: str) -> DataFrame:

@@ -15,7 +15,8 @@ retried task sends every row to the same place again.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,12 +27,15 @@ DEFAULT_SHARE = 0.01
 SALT = "_salt"
 
 
-def heavy_keys(counts: DataFrame, key: str, count_col: str, share: float = DEFAULT_SHARE) -> list:
+def heavy_keys(counts: DataFrame, key: str, count_col: str, share: float | None = None) -> list:
     """Keys holding at least ``share`` of the summed ``count_col``.
 
-    At most ``1 / share`` keys can qualify, so the list brought to the driver
-    has a proven bound.
+    By default that is 1%, or four average shuffle partitions where these are
+    smaller. At most ``1 / share`` keys can qualify, so the list brought to the
+    driver has a proven bound.
     """
+    if share is None:
+        share = min(DEFAULT_SHARE, 4 / shuffle_partitions(counts))
     if not 0 < share <= 1:
         raise ValueError("share must be in (0, 1]")
     total = F.sum(count_col)
@@ -78,7 +82,8 @@ def salt_small_side(small: DataFrame, key: str, heavy: Sequence, salts: int) ->
     return small.withColumn(SALT, F.explode(copies))
 
 
-def stored_for_joins(big: DataFrame, key: str, heavy: Sequence, salts: int, partitions: int) -> DataFrame:
+@contextmanager
+def stored_for_joins(big: DataFrame, key: str, heavy: Sequence, salts: int, partitions: int) -> Iterator[DataFrame]:
     """The large side salted and stored once as a table bucketed on ``(key, salt)``.
 
     Iterative jobs join the same large table with a new small table every
@@ -86,6 +91,7 @@ def stored_for_joins(big: DataFrame, key: str, heavy: Sequence, salts: int, part
     read back, so each round's join on ``[key, "_salt"]`` with
     ``salt_small_side(...)`` shuffles only the small side. The table's files
     go to a new folder below the shared folder, which also cuts the lineage.
+    The catalog forgets the table when the context ends, so checkpoint results first.
     """
     spark = big.sparkSession
     name = f"marquee_{key.lower()}_{uuid.uuid4().hex}"
@@ -96,7 +102,10 @@ def stored_for_joins(big: DataFrame, key: str, heavy: Sequence, salts: int, part
         .bucketBy(partitions, key, SALT)
         .saveAsTable(name)
     )
-    return spark.table(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def shuffle_partitions(df: DataFrame) -> int:

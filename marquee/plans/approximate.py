@@ -10,7 +10,7 @@ cheaper than a streaming summary and has no error at all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import genre_items, has_genre_list
@@ -75,19 +75,28 @@ def stratified_rating_sample(
 ) -> DataFrame:
     """Each (genre item, rating row) pair kept independently with probability ``fraction``.
 
-    Each pair draws a number from a hash of the seed, the rating row and the
-    genre item, so the sample is the same however the input is split. Exact
-    repeats of a rating row are kept or left out together.
+    The genre items of a movie are numbered, and a rating draws for each
+    number before it meets the catalogue, so only ratings with a hit are
+    joined. Draws come from a hash of the seed, the rating row and the number:
+    the sample is the same however the input is split. Exact repeats of a
+    rating row are kept or left out together.
     """
-    drawn = ratings.where(F.col("movieId").isNotNull()).withColumn("_u", F.xxhash64(*ratings.columns))
-    items = movies.where(has_genre_list("genres")).select(
-        "movieId", F.posexplode(genre_items("genres")).alias("_pos", "genre")
-    ).withColumn("_row", F.xxhash64("movieId", "genre", "_pos"))
+    exploded = movies.where(has_genre_list("genres")).select("movieId", F.explode(genre_items("genres")).alias("genre"))
+    items = exploded.withColumn("_item", F.row_number().over(Window.partitionBy("movieId").orderBy("genre")))
+    most = items.agg(F.max("_item")).first()[0] or 1
+
+    def drawn(item: Column) -> Column:
+        bits = F.xxhash64(*ratings.columns, item, F.lit(seed))
+        return F.pmod(bits, F.lit(1 << 52)).cast("double") / float(1 << 52) < fraction
+
+    hits = (
+        ratings.where(F.col("movieId").isNotNull())
+        .withColumn("_hits", F.filter(F.sequence(F.lit(1), F.lit(most)), drawn))
+        .where(F.size("_hits") > 0)
+    )
     heavy = heavy_keys(movie_totals(ratings), "movieId", "rowCount")
-    pairs = salted_join(drawn, items, "movieId", heavy, shuffle_partitions(drawn))
-    bits = F.xxhash64(F.col("_u"), F.col("_row"), F.col("_pos"), F.lit(seed))
-    uniform = F.pmod(bits, F.lit(1 << 52)).cast("double") / float(1 << 52)
-    return pairs.where(uniform < fraction).select("genre", "userId", "movieId", "rating", "timestamp")
+    pairs = salted_join(hits, items, "movieId", heavy, shuffle_partitions(hits))
+    return pairs.where(F.array_contains("_hits", F.col("_item"))).select("genre", "userId", "movieId", "rating", "timestamp")
 
 
 def genre_sample_sizes(movies: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -205,36 +205,34 @@ FROM movies
 
 
 def ratings_quality_report(movies: DataFrame, ratings: DataFrame) -> DataFrame:
-    """One-row profile of the ratings log."""
-    flags = ratings.agg(
-        F.count(F.lit(1)).alias("rows"),
+    """One-row profile of the ratings log.
+
+    Two passes: counts per movie, which meet the catalogue, and counts per
+    whole row, which give the repeats and are then rolled up per rater.
+    """
+    known = _movie_ids(movies).withColumn("known", F.lit(True))
+    flags = ["nullRating", "nullTime", "offScale"]
+    per_movie = ratings.groupBy("movieId").agg(
+        F.count(F.lit(1)).alias("n"),
         _count_if(F.col("rating").isNull()).alias("nullRating"),
-        _count_if(F.col("movieId").isNull()).alias("nullMovie"),
         _count_if(F.col("timestamp").isNull()).alias("nullTime"),
         _count_if(off_scale("rating")).alias("offScale"),
     )
-    repeats = (
-        ratings.groupBy("userId", "movieId", "rating", "timestamp")
-        .count()
-        .agg(F.sum(F.col("count") - 1).alias("repeatedRows"))
-    )
-    orphans = (
-        movie_totals(ratings)
-        .join(_movie_ids(movies), "movieId", "left_anti")
-        .agg(F.sum("rowCount").alias("orphanRows"))
+    no_movie = F.col("movieId").isNull()
+    counts = per_movie.join(known, "movieId", "left").agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(no_movie, F.col("n"))).alias("nullMovie"),
+        F.sum(F.when(~no_movie & F.col("known").isNull(), F.col("n"))).alias("orphanRows"),
+        *[F.sum(c).alias(c) for c in flags],
     )
-    users = ratings.select("userId").distinct().agg(F.count("userId").alias("users"))
-    row = one_row([flags, repeats, orphans, users])
-    return row.select(
-        "rows",
-        F.coalesce("repeatedRows", F.lit(0)).cast("bigint").alias("repeatedRows"),
-        "nullRating",
-        "nullMovie",
-        "nullTime",
-        "offScale",
-        F.coalesce("orphanRows", F.lit(0)).cast("bigint").alias("orphanRows"),
-        "users",
+    whole_rows = ratings.groupBy("userId", "movieId", "rating", "timestamp").agg((F.count(F.lit(1)) - 1).alias("again"))
+    raters = (
+        whole_rows.groupBy("userId")
+        .agg(F.sum("again").alias("again"))
+        .agg(F.sum("again").alias("repeatedRows"), F.count("userId").alias("users"))
     )
+    columns = ["rows", "repeatedRows", "nullRating", "nullMovie", "nullTime", "offScale", "orphanRows", "users"]
+    return one_row([counts, raters]).select(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in columns])
 
 
 RATINGS_QUALITY_REPORT_SQL = """

@@ -19,10 +19,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions import genre_items, has_genre_list
 from marquee.operators.ranking import best_per_group
 from marquee.operators.totals import with_mean
 from marquee.plans import sqlparts
+from marquee.plans.reports import genre_summary
 from marquee.sources.catalogue import classify_catalogue_lines
 from marquee.sources.ratings import RATING_COLUMNS, validated_ratings
 from marquee.streaming.sinks import read_batches, read_latest, run_to_end, write_batch
@@ -34,11 +34,10 @@ FEED_QUARANTINE_SCHEMA = "userId STRING, movieId STRING, rating STRING, timestam
 CATALOGUE_SCHEMA = "movieId INT, title STRING, genres STRING"
 LINE_QUARANTINE_SCHEMA = "line_id BIGINT, value STRING, reason STRING"
 MOVIE_TOTALS_SCHEMA = "movieId BIGINT, ratingSum DOUBLE, ratedCount BIGINT, rowCount BIGINT"
-GENRE_TOTALS_SCHEMA = "genre STRING, ratingSum DOUBLE, ratedCount BIGINT, rowCount BIGINT"
 DAY_USER_SCHEMA = (
     "dayStart TIMESTAMP, userId BIGINT, ratingRows BIGINT, ratingSum DOUBLE, ratedCount BIGINT"
 )
-WEEK_MOVIE_SCHEMA = "windowStart TIMESTAMP, windowEnd TIMESTAMP, movieId BIGINT, ratingRows BIGINT"
+DAY_MOVIE_SCHEMA = "dayStart TIMESTAMP, movieId BIGINT, ratingRows BIGINT"
 HOURLY_SCHEMA = "windowStart TIMESTAMP, windowEnd TIMESTAMP, ratingRows BIGINT"
 
 
@@ -150,27 +149,13 @@ def streamed_movie_totals(spark: SparkSession, out_dir: str) -> DataFrame:
     return with_mean(totals)
 
 
-def run_genre_summary(ratings_stream: DataFrame, movies: DataFrame, out_dir: str) -> None:
-    """Keep per-genre totals: each arriving rating joins the static catalogue's genre items."""
-    items = movies.where(has_genre_list("genres")).select(
-        "movieId", F.explode(genre_items("genres")).alias("genre")
-    )
-    totals = (
-        ratings_stream.where(F.col("movieId").isNotNull())
-        .join(items, "movieId")
-        .groupBy("genre")
-        .agg(
-            F.sum("rating").alias("ratingSum"),
-            F.count("rating").alias("ratedCount"),
-            F.count(F.lit(1)).alias("rowCount"),
-        )
-    )
-    _run_update(totals, out_dir)
+def streamed_genre_summary(spark: SparkSession, movies: DataFrame, out_dir: str) -> DataFrame:
+    """The genre summary of all ratings that ``run_movie_totals`` has seen.
 
-
-def streamed_genre_summary(spark: SparkSession, out_dir: str) -> DataFrame:
-    totals = read_latest(spark, f"{out_dir.rstrip('/')}/state", GENRE_TOTALS_SCHEMA, ["genre"])
-    return with_mean(totals).select("genre", "avgRating", F.col("rowCount").alias("movieCount"))
+    The stream keeps one row for each movie, so a movie with a third of the
+    ratings stays one row, and ratings always meet the newest catalogue.
+    """
+    return genre_summary(movies, totals=streamed_movie_totals(spark, out_dir))
 
 
 def run_daily_counts(ratings_stream: DataFrame, out_dir: str) -> None:
@@ -200,28 +185,27 @@ def streamed_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return with_mean(days).select("dayStart", "ratingRows", "raters", "avgRating")
 
 
-def run_weekly_movie_counts(ratings_stream: DataFrame, out_dir: str) -> None:
-    """Keep per (seven-day window sliding by a day, movie) counts."""
+def run_daily_movie_counts(ratings_stream: DataFrame, out_dir: str) -> None:
+    """Keep per (UTC day, movie) counts, from which longer windows are added up."""
     counts = (
         _with_event_time(ratings_stream)
         .where(F.col("movieId").isNotNull())
-        .groupBy(F.window(EVENT_TIME, "7 days", "1 day").alias("w"), F.col("movieId").cast("bigint"))
+        .groupBy(F.window(EVENT_TIME, "1 day").start.alias("dayStart"), F.col("movieId").cast("bigint"))
         .agg(F.count(F.lit(1)).alias("ratingRows"))
-        .select(
-            F.col("w.start").alias("windowStart"), F.col("w.end").alias("windowEnd"), "movieId", "ratingRows"
-        )
     )
     _run_update(counts, out_dir)
 
 
 def streamed_weekly_top_movie(spark: SparkSession, out_dir: str) -> DataFrame:
-    counts = read_latest(
-        spark, f"{out_dir.rstrip('/')}/state", WEEK_MOVIE_SCHEMA, ["windowStart", "windowEnd", "movieId"]
+    """The most-rated movie of every seven-day window sliding by a day."""
+    days = read_latest(spark, f"{out_dir.rstrip('/')}/state", DAY_MOVIE_SCHEMA, ["dayStart", "movieId"])
+    counts = (
+        days.groupBy(F.window("dayStart", "7 days", "1 day").alias("w"), "movieId")
+        .agg(F.sum("ratingRows").alias("ratingRows"))
+        .select(F.col("w.start").alias("windowStart"), F.col("w.end").alias("windowEnd"), "movieId", "ratingRows")
     )
     order = [F.col("ratingRows").desc(), F.col("movieId").asc()]
-    return best_per_group(counts, ["windowStart"], order).select(
-        "windowStart", "windowEnd", "movieId", "ratingRows"
-    )
+    return best_per_group(counts, ["windowStart", "windowEnd"], order)
 
 
 def run_hourly_counts(ratings_stream: DataFrame, out_dir: str, watermark: str = "1 day") -> None:

@@ -108,3 +108,12 @@ def test_equal_ratings_have_zero_offsets(spark):
     got = baseline_bias_model(equal).collect()
     assert len(got) == 4 and all(r["offset"] == 0 and r["mu"] == 3.0 for r in got)
     assert baseline_bias_model(equal.limit(0)).count() == 0
+
+
+def test_a_long_chain_is_one_component_and_no_table_is_left(spark):
+    # Rater i links films i and i + 1.
+    rows = [(i, i + end, 3.0, 0) for i in range(60) for end in (0, 1)]
+    before = spark.catalog.listTables()
+    got = rating_graph_components(spark.createDataFrame(rows, RATINGS))
+    assert sorted(map(tuple, got.collect())) == [(i, 0, 60, 61) for i in range(61)]
+    assert spark.catalog.listTables() == before

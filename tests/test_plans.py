@@ -7,6 +7,7 @@ import pytest
 
 from marquee import jobs
 from marquee.plans import reports
+from marquee.session import checkpointed
 
 
 def formatted(df) -> str:
@@ -70,9 +71,13 @@ def test_shared_totals_are_reused(spark, folder):
     from marquee.operators.totals import movie_totals
 
     t = load_tables(spark, folder)
-    totals = movie_totals(t.ratings)
-    df = reports.top_genre_by_year(t.movies, totals=totals)
-    assert "ratings.parquet" in formatted(df)
+    df = reports.top_genre_by_year(t.movies, totals=checkpointed(movie_totals(t.ratings)))
+    assert "ratings.parquet" not in formatted(df) and "movies.parquet" in formatted(df)
+
+
+def test_ratings_profile_reads_the_log_twice(spark, folder):
+    scans = [x for x in formatted(jobs.ratings_quality_report(spark, folder)).splitlines() if "Location:" in x and "ratings.parquet" in x]
+    assert len(scans) == 2
 
 
 def test_full_rankings_read_the_ranged_rows_once_without_a_group_window(spark):

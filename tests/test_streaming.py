@@ -106,7 +106,7 @@ def test_weekly_windows_slide_by_a_day(spark, scratch):
     inbox, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
     rows = [(1, 5, 4.0, T0), (2, 5, 4.0, T0 + 1), (3, 6, 4.0, T0 + 2), (4, 6, 4.0, T0 + 3 * DAY)]
     add_file(spark, rows, RATINGS_SCHEMA, inbox, "f")
-    stream_jobs.run_weekly_movie_counts(stream_jobs.file_stream(spark, os.path.join(inbox, "f")), out)
+    stream_jobs.run_daily_movie_counts(stream_jobs.file_stream(spark, os.path.join(inbox, "f")), out)
     got = {int(r["windowStart"].timestamp()): (r["movieId"], r["ratingRows"]) for r in stream_jobs.streamed_weekly_top_movie(spark, out).collect()}
     assert len(got) == 10
     assert got[T0] == (5, 2)
