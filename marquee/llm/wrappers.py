@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 from marquee.llm.textarrays import pieces
 from marquee.session import read_table, run_dir
 
+#: What holds no text of the page, and tags. A head needs no rule of its own, as its end may be left out: all it can hold is here.
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|svg|iframe|head)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*?/>|<title\b(?:(?!</head\s*>|<body\b).)*?(?:</title\s*>|(?=</head\s*>|<body\b)|\Z)"
+    r"|<(script|style|noscript|template|textarea|svg|iframe)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-z][a-z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)",
     re.I | re.S,
 )

@@ -1,6 +1,6 @@
 """Wrappers on small pages made up for the test."""
 
-from marquee.llm.wrappers import align, extract_text, fold, infer_wrappers
+from marquee.llm.wrappers import align, extract_text, fold, infer_wrappers, read_page
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title></head><body><header>Site</header><nav><ul><li>Home</li></ul></nav>
 <div class="cookie-notice">We use cookies</div><article><h1>A &amp; B</h1><p>One
@@ -31,3 +31,10 @@ def test_repeats_fold_and_mismatches_become_optional():
     assert fold(list("abcbcbcd")) == ["a", "b+", "c+", "d"]
     assert align(["a", "b+", "d"], ["a", "c", "d"]) == ["a", "b+?", "c?", "d"]
     assert align(["a+", "b"], ["a?", "b"]) == ["a+?", "b"]
+
+
+def test_text_after_an_open_head_or_an_empty_drawing_stays():
+    head = "<html><head><meta charset=utf-8><title>T</title><style>p{}</style>"
+    for start in (head + "<body>", head, head + "</head><body>", "<head><title>T</head><body>", "<head><title>T<body>"):
+        assert [text for _, text in read_page(start + "<article><p>one</p></article>")] == ["one"]
+    assert [text for _, text in read_page('<p>a <svg class="x>y" /> b <svg><path d="M0"/><text>no</text></svg> c</p>')] == ["a b c"]
