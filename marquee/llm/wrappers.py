@@ -3,19 +3,23 @@
 A page is a stream of container tags and text slots. The streams of one host
 are aligned one after another into a union-free regular expression: runs that
 follow themselves become repeated groups, parts that some pages lack become
-optional, and texts become slots. The wrapper knows which of its slots lie in
-the article of the host's pages, also for pages that lack some of the tags.
+optional, and texts become slots. Each page is then matched against the wrapper
+of its host. Text that most pages repeat in the same slot belongs to the
+template; text that varies is content.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
-from functools import reduce
+from functools import lru_cache, reduce
+from hashlib import blake2b
 from itertools import chain, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import pandas as pd
 import pyarrow as pa
@@ -23,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.textarrays import pieces
-from marquee.session import read_table, run_dir
+from marquee.session import checkpointed, read_table, run_dir
 
 #: What holds no text of the page, and tags. A head needs no rule of its own, as its end may be left out: all it can hold is here.
 _MARKUP = re.compile(
@@ -44,20 +48,33 @@ ASIDE_NAMES = re.compile(
     r"|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)(?=$|[\s_-])",
     re.I,
 )
+#: Of these, only one that holds an article can turn out not to be aside.
+STRICT_TAGS = ASIDE_TAGS - {"form"} | {"header"}
 ARTICLE = re.compile(r"(?:^|/)(?:article|main)\b")
 #: A text slot in a stream.
 SLOT = "#"
+#: Streams of a host are dealt into so many shares, which are aligned first.
+SHARES = 256
 
 
-def read_page(page: str) -> Iterator[tuple[str, str]]:
-    """Blocks of text with the path of containers around each; aside containers start with ``!``."""
+class Block(NamedTuple):
+    """A block of text, the path of containers around it, and the numbers of the aside ones, which start with ``!``."""
+
+    path: str
+    text: str
+    asides: tuple[int, ...]
+
+
+def read_page(page: str) -> Iterator[Block]:
+    """Blocks of text in order; aside containers are numbered as they open."""
     path, text, at = [], [], 0
+    asides, opened = [], 0
 
-    def block() -> Iterator[tuple[str, str]]:
+    def block() -> Iterator[Block]:
         found = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if found:
-            yield "/".join(path), found
+            yield Block("/".join(path), found, tuple(asides))
 
     for tag in _MARKUP.finditer(page):
         text.append(page[at : tag.start()])
@@ -74,25 +91,43 @@ def read_page(page: str) -> Iterator[tuple[str, str]]:
             names = " ".join(filter(None, (x for each in _NAMES.findall(tag[4]) for x in each)))
             inside = any(ARTICLE.search(x) for x in path)
             aside = name in ASIDE_TAGS or bool(ASIDE_NAMES.search(names)) or (name == "header" and not inside)
-            path.append(("!" if aside and name not in ("body", "main", "article") else "") + name)
+            aside = aside and name not in ("body", "main", "article")
+            path.append("!" * aside + name)
+            if aside:
+                opened += 1
+                asides.append(opened)
         elif any(x.lstrip("!") == name for x in path):
-            while path.pop().lstrip("!") != name:
-                pass
+            last = ""
+            while last.lstrip("!") != name:
+                last = path.pop()
+                if last[0] == "!":
+                    asides.pop()
     text.append(page[at:])
     yield from block()
 
 
 def fold(stream: list[str]) -> list[str]:
     """The stream with runs that follow themselves written once, as a group with ``+``."""
+    return _fold(stream)[0]
+
+
+def _fold(stream: list[str]) -> tuple[list[str], list[int]]:
+    """The folded stream, and the place in it of each item."""
     out: list[str] = []
+    places: list[int] = []
     for item in stream:
+        places.append(len(out))
         out.append(item)
         for size in range(1, len(out) // 2 + 1):
             last = [x.rstrip("+") for x in out[-size:]]
             if last == [x.rstrip("+") for x in out[-2 * size : -size]]:
+                cut, i = len(out) - size, len(places) - 1
+                while i >= 0 and places[i] >= cut:
+                    places[i] -= size
+                    i -= 1
                 out[-2 * size :] = [x + "+" for x in last]
                 break
-    return out
+    return out, places
 
 
 def align(wrapper: list[str], stream: list[str]) -> list[str]:
@@ -111,10 +146,32 @@ def align(wrapper: list[str], stream: list[str]) -> list[str]:
     return out
 
 
-def article_slots(wrapper: list[str]) -> list[str]:
-    """Paths of the slots that hold main text: those in an article, or all if the host has none."""
-    paths = {x.rstrip("+?").removesuffix(SLOT) for x in wrapper if "!" not in x}
-    return sorted({x for x in paths if ARTICLE.search(x)} or paths)
+@lru_cache(maxsize=256)
+def _plain(wrapper: str) -> list[str]:
+    return [x.rstrip("+?") for x in wrapper.split()]
+
+
+def match(wrapper: str, blocks: list[Block]) -> list[int]:
+    """The slot of the wrapper in which each block of a page stands.
+
+    The page must be one of those the wrapper was inferred from: all its slots
+    then stand in the wrapper in order.
+    """
+    stream, places = _fold([x.path + SLOT for x in blocks])
+    slots, at = [], -1
+    for item in stream:
+        at = _plain(wrapper).index(item.rstrip("+"), at + 1)
+        slots.append(at)
+    return [slots[x] for x in places]
+
+
+def _number(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def slot_texts(wrapper: str, blocks: list[Block]) -> list[tuple[int, int]]:
+    """For each block its slot, and a number that stands for its text in this slot."""
+    return [(slot, _number(f"{slot} {x.text}")) for slot, x in zip(match(wrapper, blocks), blocks, strict=True)]
 
 
 def host_of(url: str) -> Column:
@@ -122,36 +179,91 @@ def host_of(url: str) -> Column:
 
 
 def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
-    """``host``, its ``wrapper`` and the paths of its main text (``slots``).
+    """``host`` and its ``wrapper``.
 
-    Pages of equal structure count once. Each task aligns its share of a
-    host's streams first, so the last step for a host with a third of all
-    pages takes one wrapper from each task.
+    Pages of equal structure count once. The streams of a host are dealt into
+    shares that are aligned first, so the last step for a host with a third of
+    all pages takes one wrapper from each share. Shares depend on the streams
+    alone, so a wrapper does not depend on how the pages are stored.
     """
 
     def streams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [" ".join(fold([path + SLOT for path, _ in read_page(x or "")])) for x in batch["page"]]
+            found = [" ".join(fold([block.path + SLOT for block in read_page(x or "")])) for x in batch["page"]]
             yield pd.DataFrame({"host": batch["host"], "stream": found}).drop_duplicates()
 
     def align_share(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = chain.from_iterable(zip(x["host"], x["stream"], strict=True) for x in batches)
-        for host, share in groupby(rows, itemgetter(0)):
-            yield pd.DataFrame({"host": [host], "stream": [" ".join(reduce(align, (x.split() for _, x in share)))]})
+        rows = chain.from_iterable(zip(x["host"], x["share"], x["stream"], strict=True) for x in batches)
+        for (host, _), share in groupby(rows, itemgetter(0, 1)):
+            yield pd.DataFrame({"host": [host], "stream": [" ".join(reduce(align, (x.split() for *_, x in share)))]})
 
     def infer(rows: pd.DataFrame) -> pd.DataFrame:
         wrapper = reduce(align, map(str.split, sorted(rows["stream"], key=lambda x: (len(x), x))))
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [" ".join(wrapper)], "slots": [article_slots(wrapper)]})
+        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [" ".join(wrapper)]})
 
     read = pages.select(host_of(url).alias("host"), F.col(page).alias("page")).mapInPandas(streams, "host string, stream string")
-    shares = read.distinct().sortWithinPartitions("host", F.length("stream"), "stream").mapInPandas(align_share, read.schema)
-    return shares.groupBy("host").applyInPandas(infer, "host string, wrapper string, slots array<string>")
+    dealt = read.distinct().withColumn("share", F.pmod(F.xxhash64("stream"), F.lit(SHARES))).repartition("host", "share")
+    shares = dealt.sortWithinPartitions("host", "share", F.length("stream"), "stream").mapInPandas(align_share, read.schema)
+    return shares.groupBy("host").applyInPandas(infer, "host string, wrapper string")
 
 
-def main_text(page: str, slots: list[str]) -> str:
-    """Blocks of the page that stand in the given slots, one a line."""
-    wanted = set(slots)
-    return "\n".join(text for path, text in read_page(page) if path in wanted)
+def template_texts(pages: DataFrame, wrappers: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
+    """``host`` and ``template``: the numbers of texts that at least half of the pages with their slot repeat.
+
+    Pages of equal text count once. As half of the pages must hold a text, a
+    host has few of them, however many pages it has.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch, "page"):
+                rows = []
+                for host, text, wrapper in zip(*(piece.column(c).to_pylist() for c in ("host", "page", "wrapper")), strict=True):
+                    found = slot_texts(wrapper, list(read_page(text or "")))
+                    whole = _number(repr(found))
+                    rows += [(host, slot, number, whole) for slot, number in set(found)]
+                    rows += [(host, slot, None, whole) for slot in {slot for slot, _ in found}]
+                columns = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate((pa.string(), pa.int32(), pa.int64(), pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["host", "slot", "text", "whole"])
+
+    own = pages.select(host_of(url).alias("host"), F.col(page).alias("page")).join(wrappers, "host")
+    seen = own.mapInArrow(read, "host string, slot int, text long, whole long")
+    counts = checkpointed(seen.groupBy("host", "slot", "text").agg(F.count_distinct("whole").alias("n")).where("n > 1"))
+    slots = counts.where("text IS NULL").select("host", "slot", F.col("n").alias("pages"))
+    fixed = counts.where("text IS NOT NULL").join(slots, ["host", "slot"]).where("2 * n >= pages")
+    return fixed.groupBy("host").agg(F.collect_list("text").alias("template"))
+
+
+def main_text(page: str, wrapper: str, template: list[int]) -> str:
+    """Blocks of the page that are its content, one a line.
+
+    That is the text in its article, or what varies if it has none, or if its
+    articles only repeat and more text varies around them. Aside containers are
+    left out, but one around most of the varying text is not aside when no
+    article stands outside it.
+    """
+    blocks, fixed = list(read_page(page)), set(template)
+    varying = [0 if number in fixed else len(x.text) for x, (_, number) in zip(blocks, slot_texts(wrapper, blocks), strict=True)]
+    if not any(varying):
+        varying = [len(x.text) for x in blocks]
+    inside = [bool(ARTICLE.search(x.path)) for x in blocks]
+    held, strict = Counter(), {}
+    for block, size, article in zip(blocks, varying, inside, strict=True):
+        names = [x[1:] for x in block.path.split("/") if x[:1] == "!"]
+        for number, name in zip(block.asides, names, strict=True):
+            held[number] += size
+            strict[number] = strict.get(number, True) and not article and name in STRICT_TAGS
+    opened: set[int] = set()
+    for number in sorted(held):
+        if any(article and opened.issuperset(x.asides) for x, article in zip(blocks, inside, strict=True)):
+            break
+        if 2 * held[number] > sum(varying) and not strict[number]:
+            opened.add(number)
+    free = [(x.text, size, article) for x, size, article in zip(blocks, varying, inside, strict=True) if opened.issuperset(x.asides)]
+    main, around = [x for x in free if x[2]], [x for x in free if not x[2] and x[1]]
+    if not main or (not any(size for _, size, _ in main) and sum(size for _, size, _ in around) > sum(len(text) for text, *_ in main)):
+        main = around or free
+    return "\n".join(text for text, *_ in main)
 
 
 def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
@@ -160,13 +272,15 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> Data
     Character references are decoded, white space inside a block becomes one
     space, and blocks are joined by line feeds. A null or empty page has an
     empty text. Pages without a host are taken as one host's. Input columns
-    named like a new one are replaced. The wrappers, one small row for each
-    host, are written to the shared folder, so that Spark knows their size
-    when it chooses how to join them.
+    named like a new one are replaced. The wrappers and template texts, one
+    small row for each host, are written to the shared folder, so that Spark
+    knows their size when it chooses how to join them.
     """
-    path = run_dir(pages.sparkSession, "wrappers")
-    infer_wrappers(pages, url, page).write.parquet(path)
-    wrappers = pages.sparkSession.read.parquet(path).select(F.col("host").alias("_host"), F.col("slots").alias("_slots"))
+    spark, path = pages.sparkSession, run_dir(pages.sparkSession, "wrappers")
+    infer_wrappers(pages, url, page).write.parquet(f"{path}/inferred")
+    inferred = spark.read.parquet(f"{path}/inferred")
+    inferred.join(template_texts(pages, inferred, url, page), "host", "left").write.parquet(f"{path}/matched")
+    wrappers = spark.read.parquet(f"{path}/matched").toDF("_host", "_wrapper", "_template")
     own = pages.drop("text", "n_chars")
     kept = own.columns
     joined = own.withColumn("_host", host_of(url)).join(wrappers, "_host", "left").drop("_host")
@@ -174,8 +288,8 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> Data
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, page):
-                rows = zip(piece.column(page).to_pylist(), piece.column("_slots").to_pylist(), strict=True)
-                texts = [main_text(x or "", slots or []) for x, slots in rows]
+                rows = zip(*(piece.column(c).to_pylist() for c in (page, "_wrapper", "_template")), strict=True)
+                texts = [main_text(x or "", wrapper, template or []) for x, wrapper, template in rows]
                 columns = [piece.column(c) for c in kept]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string()), pa.array([len(x) for x in texts], pa.int64())], names=names)
 

@@ -36,5 +36,14 @@ def test_repeats_fold_and_mismatches_become_optional():
 def test_text_after_an_open_head_or_an_empty_drawing_stays():
     head = "<html><head><meta charset=utf-8><title>T</title><style>p{}</style>"
     for start in (head + "<body>", head, head + "</head><body>", "<head><title>T</head><body>", "<head><title>T<body>"):
-        assert [text for _, text in read_page(start + "<article><p>one</p></article>")] == ["one"]
-    assert [text for _, text in read_page('<p>a <svg class="x>y" /> b <svg><path d="M0"/><text>no</text></svg> c</p>')] == ["a b c"]
+        assert [x.text for x in read_page(start + "<article><p>one</p></article>")] == ["one"]
+    assert [x.text for x in read_page('<p>a <svg class="x>y" /> b <svg><path d="M0"/><text>no</text></svg> c</p>')] == ["a b c"]
+
+
+def test_pages_without_an_article_keep_what_varies(spark):
+    plain = "<body><div><div>Home</div><div>Shop</div></div><div>Sale ends soon</div><div><p>{0} one</p><p>{0} two</p></div></body>"
+    rows = [(i, "http://d.org/", plain.format(f"text {i}"), f"text {i} one\ntext {i} two") for i in range(4)]
+    rows += [(9, "http://d.org/9", "<body><div>Home</div><article><p>news</p></article></body>", "news")]
+    rows += [(i, "http://e.org/", f"<body><form><div>Menu</div><div>long text {i}</div></form></body>", f"long text {i}") for i in (10, 11)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame([r[:3] for r in rows], "page_id long, url string, html string")).collect()}
+    assert got == {i: text for i, _, _, text in rows}
