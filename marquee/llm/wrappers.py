@@ -41,14 +41,19 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 CONTAINERS = frozenset("body main article section div nav header footer aside form ul ol dl table menu dialog figure details".split())
 #: Tags that end a block of text.
 BLOCKS = CONTAINERS | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption pre blockquote hr address figcaption summary option".split())
-#: Containers that never hold main text, by tag and by a word of their class, id or role.
+#: Containers beside the main text, by tag and by a whole name in their class, id or role.
 ASIDE_TAGS = frozenset("nav footer aside form menu dialog".split())
 ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav\w*|newsletter|notices?|popup"
-    r"|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)(?=$|[\s_-])",
+    r"(?<!\S)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|menu|modal|nav(?:bar|igation)?|newsletter|notices?|popup"
+    r"|promo(?:tions?)?|related|replies|share|sharing|sidebar|social|sponsor(?:s|ed)?|subscribe|toolbar|widgets?"
+    r"|(?:ad|ads|advert)[_-](?:banner|box|container|slot|unit|wrapper)|(?:cookie|consent|gdpr)s?[_-](?:banner|bar|consent|notice|popup)"
+    r"|comments?[_-](?:area|form|list|section|thread)|disqus_thread|(?:site|page|main)[_-](?:footer|menu|nav|navigation|sidebar)"
+    r"|(?:nav|footer|sidebar)[_-](?:bar|left|links|menu|right)|(?:left|right|primary|secondary)[_-](?:menu|nav|navigation|sidebar)"
+    r"|related[_-](?:articles|content|links|posts|stories)|(?:share|sharing|social)[_-](?:bar|buttons|icons|links|media)"
+    r"|(?:newsletter|subscribe)[_-](?:box|form|signup)|widget[_-]area)(?!\S)",
     re.I,
 )
-#: Of these, only one that holds an article can turn out not to be aside.
+#: Tags that count as main text only if they hold an article.
 STRICT_TAGS = ASIDE_TAGS - {"form"} | {"header"}
 ARTICLE = re.compile(r"(?:^|/)(?:article|main)\b")
 #: A text slot in a stream.

@@ -47,3 +47,15 @@ def test_pages_without_an_article_keep_what_varies(spark):
     rows += [(i, "http://e.org/", f"<body><form><div>Menu</div><div>long text {i}</div></form></body>", f"long text {i}") for i in (10, 11)]
     got = {r.page_id: r.text for r in extract_text(spark.createDataFrame([r[:3] for r in rows], "page_id long, url string, html string")).collect()}
     assert got == {i: text for i, _, _, text in rows}
+
+
+def test_layout_names_do_not_hide_the_article(spark):
+    bodies = [
+        '<div class="site has-sidebar"><article><p>text</p></article><div class="sidebar">Also</div></div>',
+        '<div class="no-sidebar"><p>text</p></div>',
+        '<article><section id="related-work"><p>text</p></section><div class="wide related-posts">More</div></article>',
+        '<div class="sidebar"><article><p>text</p></article></div><div id="comments"><article>Hi</article></div>',
+    ]
+    rows = [(i, f"http://h{i}.org/", f"<body>{x}</body>") for i, x in enumerate(bodies)]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == dict.fromkeys(range(4), "text")
