@@ -104,9 +104,14 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", owner: str = "source", mark: str = "[secret]") -> DataFrame:
-    """``docs`` with every reported secret replaced by ``mark``; all rows and columns stay."""
-    found = scan_secrets(docs, key, text, owner).where(F.size("_found") > 0)
-    spans = found.select(key, _reported(F.col("_found"), F.col("_live")).alias("_spans")).dropDuplicates([key])
+    """``docs`` with every reported secret replaced by ``mark``; all rows and columns stay.
+
+    Spans return to their rows by a key made of the text's hash and ``key``, so
+    rows may repeat a key or have none.
+    """
+    keyed = docs.withColumn("_row", F.concat_ws(":", F.sha2(text, 256), F.col(key).cast("string")))
+    found = scan_secrets(keyed, "_row", text, owner).where(F.size("_found") > 0)
+    spans = found.select("_row", _reported(F.col("_found"), F.col("_live")).alias("_spans")).dropDuplicates(["_row"])
     whole = F.col(text)
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
@@ -119,4 +124,4 @@ def without_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", ow
         return F.concat(F.array_join(done["parts"], ""), F.substr(whole, done["at"] + 1))
 
     clean = F.when(F.col("_spans").isNull(), whole).otherwise(F.aggregate("_spans", start, step, finish))
-    return docs.join(spans, key, "left").withColumn(text, clean).select(docs.columns)
+    return keyed.join(spans, "_row", "left").withColumn(text, clean).select(docs.columns)
