@@ -1,6 +1,6 @@
 """Questions from blocks of documents about the whole collection, and their answers.
 
-Documents are dealt into blocks by a hash of their id. A block asks about
+Documents are dealt into blocks by a hash of their id, or of their text if they have none. A block asks about
 distinct 64-bit keys, such as hashes of windows. Ranges of keys form buckets; a
 bucket sees what all blocks say about its keys and answers each block in the
 order of its questions, so answers carry no keys. A key that a third of all
@@ -43,7 +43,8 @@ class Blocks:
 
     def __init__(self, docs: DataFrame, key: str, text: str, per_block: int = DOCUMENTS_PER_BLOCK):
         self.count = docs.count() // per_block + 1
-        self.docs = docs.select(F.pmod(F.xxhash64(key), F.lit(self.count)).alias("block"), F.col(key).alias("id"), F.col(text).alias("text"))
+        dealt = F.when(F.col(key).isNull(), F.xxhash64(text)).otherwise(F.xxhash64(key))
+        self.docs = docs.select(F.pmod(dealt, F.lit(self.count)).alias("block"), F.col(key).alias("id"), F.col(text).alias("text"))
         self.buckets = max(self.count, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         self.rounds, self.replies, self.answers = 0, [], None
 

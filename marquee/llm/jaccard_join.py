@@ -10,9 +10,11 @@ of a similar set before it, by visiting only the lists in which the two differ.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.exchange import Blocks
@@ -105,7 +107,7 @@ def _rare_shingles(docs: DataFrame, key: str, text: str) -> DataFrame:
 
     def ask(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         keys, counts = np.unique(shingle_sets(table["text"])[0], return_counts=True)
-        return keys, counts
+        return keys, np.minimum(counts, 2**16 - 1)
 
     def frequency(columns: list[np.ndarray], _: np.ndarray) -> np.ndarray:
         _, which = np.unique(columns[0], return_inverse=True)
@@ -127,10 +129,11 @@ def _rare_shingles(docs: DataFrame, key: str, text: str) -> DataFrame:
             sets.append(hashes[a:b].tobytes())
             first = np.lexsort((hashes[a:b], own))[: n - least + 1]
             rare.append(hashes[a:b][first[own[first] > 1]].view(np.int64))
-        columns = [table["id"], sizes, pa.array(sets, pa.binary()), pa.array(rare, pa.list_(pa.int64()))]
-        return pa.table(columns, names=["id", "n_shingles", "shingles", "rare"])
+        texts = pa.array([sha256((x or "").encode()).digest() for x in table["text"].to_pylist()], pa.binary())
+        columns = [table["id"], texts, sizes, pa.array(sets, pa.binary()), pa.array(rare, pa.list_(pa.int64()))]
+        return pa.table(columns, names=["id", "text", "n_shingles", "shingles", "rare"])
 
-    return blocks.map(choose, "id long, n_shingles long, shingles binary, rare array<long>")
+    return blocks.map(choose, "id long, text binary, n_shingles long, shingles binary, rare array<long>")
 
 
 def _links(sets: DataFrame) -> DataFrame:
@@ -161,25 +164,39 @@ def _links(sets: DataFrame) -> DataFrame:
     return cells.groupBy("task").applyInArrow(join, "a long, b long")
 
 
+def _firsts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``id``, hash of the ``text`` and ``n_shingles`` of each row, its ``own`` place in order of id, and the ``first`` place of its group.
+
+    Sets are joined by their own hash, so rows may repeat an id or have none;
+    rows without an id come last.
+    """
+    path = run_dir(docs.sparkSession, "shingle-sets")
+    sets = F.when(F.col("shingles").isNotNull(), F.xxhash64("shingles")).alias("set")
+    _rare_shingles(docs, key, text).select("*", sets).write.option("compression", "zstd").parquet(path)
+    found = docs.sparkSession.read.parquet(path)
+    own = F.struct(F.col("id").isNull().alias("without"), "id", "text").alias("own")
+    rows = found.select("id", "text", "n_shingles", "set", own)
+    possible = rows.where("set IS NOT NULL")
+    distinct = found.where("set IS NOT NULL").select(F.col("set").alias("id"), "shingles", "rare").dropDuplicates(["id"])
+    groups = components(_links(distinct)).toDF("set", "group")
+    firsts = possible.groupBy("set").agg(F.min("own").alias("first")).join(groups, "set", "left")
+    firsts = checkpointed(firsts.select("set", F.coalesce("group", "set").alias("group"), "first"))
+    least = firsts.groupBy("group").agg(F.min("first").alias("first"))
+    labels = firsts.select("set", "group").join(least, "group").select("set", "first")
+    alone = rows.where("set IS NULL").withColumn("first", F.col("own"))
+    return possible.join(labels, "set").unionByName(alone).drop("set")
+
+
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of documents connected by links of similar shingle sets.
 
     Returns ``key`` (a whole number), ``n_shingles`` and ``component_id``, the
     smallest key reachable by links. Words are compared with A-Z in lower case.
     Texts without words link with nothing, also not with each other. Equal
-    sets are one set in the join. Rows that repeat a key get equal components.
+    sets are one set in the join. Rows that repeat a key or have none are
+    documents of their own.
     """
-    path = run_dir(docs.sparkSession, "shingle-sets")
-    _rare_shingles(docs, key, text).write.option("compression", "zstd").parquet(path)
-    found = docs.sparkSession.read.parquet(path)
-    possible = found.where("shingles IS NOT NULL")
-    copies = checkpointed(possible.groupBy(F.sha2("shingles", 256).alias("same")).agg(F.min("id").alias("first")))
-    same = possible.select("id", F.sha2("shingles", 256).alias("same")).join(copies, "same").select("id", "first")
-    distinct = possible.join(copies.select(F.col("first").alias("id")), "id", "left_semi").dropDuplicates(["id"])
-    links = _links(distinct).union(same.where("id > first"))
-    groups = components(links).toDF("id", "component")
-    component = F.coalesce("component", "id").alias("component_id")
-    return found.join(groups, "id", "left").select(F.col("id").alias(key), "n_shingles", component)
+    return _firsts(docs, key, text).select(F.col("id").alias(key), "n_shingles", F.col("first.id").alias("component_id"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,6 +205,20 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_of_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The document with the smallest ``key`` of each group, with its own columns."""
-    others = similar_groups(docs, key, text).where(F.col(key) != F.col("component_id")).select(key)
-    return docs.join(others, key, "left_anti").select(docs.columns)
+    """The document with the smallest ``key`` of each group, with its own columns.
+
+    Of rows that repeat both key and text, one stays. Rows without a key come
+    after all others of their group.
+    """
+    rows = checkpointed(_firsts(docs, key, text).groupBy("id", "text").agg(F.bool_or(F.col("own") != F.col("first")).alias("later"), F.count("*").alias("n")))
+    others = rows.where("later OR n > 1").select("id", F.col("text").alias("_hash"))
+    repeated = rows.where("NOT later AND n > 1").select("id", F.col("text").alias("_hash"))
+    hashed = docs.withColumn("_text", F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)))
+
+    def same(few: DataFrame) -> Column:
+        return hashed[key].eqNullSafe(few["id"]) & (hashed["_text"] == few["_hash"])
+
+    once = hashed.join(others, same(others), "left_anti")
+    if not repeated.isEmpty():
+        once = once.union(hashed.join(repeated, same(repeated), "left_semi").dropDuplicates([key, "_text"]))
+    return once.select(docs.columns)

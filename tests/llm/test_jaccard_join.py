@@ -60,3 +60,14 @@ def test_components_of_a_long_chain(spark):
 
 def test_links_join_equal_sets():
     assert linked([np.arange(9, dtype=np.uint64)] * 2) in ([(0, 1)], [(1, 0)])
+
+
+def test_rows_that_share_a_key_or_have_none(spark):
+    text = [" ".join(f"{c}{i}" for i in range(60)) for c in "abcd"]
+    rows = [(1, text[0]), (1, text[1]), (2, text[0] + " end"), (3, text[1] + " end"), (4, text[2]), (4, text[2]), (None, text[2] + " end")]
+    rows += [(None, text[3]), (None, text[3]), (None, text[3] + " end"), (5, None), (5, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = sorted((r.doc_id or 0, r.component_id or 0) for r in similar_groups(docs).collect())
+    assert groups == [(0, 0)] * 3 + [(0, 4), (1, 1), (1, 1), (2, 1), (3, 1), (4, 4), (4, 4), (5, 5), (5, 5), (6, 6)]
+    kept = [tuple(r) for r in first_of_groups(docs).collect()]
+    assert len(kept) == 6 and set(kept) - {(None, text[3]), (None, text[3] + " end")} == {(1, text[0]), (1, text[1]), (4, text[2]), (5, None), (6, "")}
