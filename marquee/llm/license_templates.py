@@ -5,12 +5,20 @@ Words stand for themselves. ``<<optional>> ... <<end>>`` may be left out, and
 published license texts.
 """
 
+from marquee.llm.gpl_terms import GPL_2, GPL_3
+
 TEMPLATES = {
     "apache-2.0": "licensed under the apache license version 2 0",
     "gpl-2.0": """<<optional>>this <<any 3>><<end>> is licensed under the <<optional>>terms of the<<end>> gnu general public
         license <<optional>>as published by the free software foundation<<end>> version 2""",
     "gpl-3.0": """<<optional>>this <<any 3>><<end>> is licensed under the <<optional>>terms of the<<end>> gnu general public
         license <<optional>>as published by the free software foundation<<end>> version 3""",
+    "gpl-2.0-notice": """modify it under the terms of the gnu general public license as published by the free software foundation
+        <<optional>>either<<end>> version 2 <<optional>>of the license<<end>> <<optional>>or at your option any later version<<end>>""",
+    "gpl-3.0-notice": """modify it under the terms of the gnu general public license as published by the free software foundation
+        <<optional>>either<<end>> version 3 <<optional>>of the license<<end>> <<optional>>or at your option any later version<<end>>""",
+    "gpl-2.0-text": GPL_2,
+    "gpl-3.0-text": GPL_3,
     "mit-notice": "released under the mit license",
     "cc-by-4.0": "licensed under <<optional>>a<<end>> cc by 4 0 <<optional>>license<<end>>",
     "cc-by-nc-4.0": "licensed under <<optional>>a<<end>> cc by nc 4 0 <<optional>>license<<end>>",

@@ -1,6 +1,9 @@
 """License names against a brute-force version, and templates on their own wording."""
 
 import re
+from pathlib import Path
+
+import pytest
 
 from marquee.llm.license_scan import PHRASES, Automaton, scan_licenses, scan_text
 from marquee.llm.license_templates import TEMPLATES
@@ -47,3 +50,18 @@ def test_templates_accept_their_wording_only():
 def test_replaceable_region_is_bounded():
     automaton = Automaton("a <<any 2>> b")
     assert [automaton.match(t.split(), 0) for t in (b"a b", b"a x b", b"a x y b", b"a x y z b", b"a x")] == [2, 3, 4, None, None]
+
+
+@pytest.mark.parametrize("version", [2, 3])
+def test_published_gpl_wording(version):
+    notice = f"""This program is free software; you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation; either version {version} of the License, or
+    (at your option) any later version."""
+    for text in (notice, notice.replace("either ", "").replace(""", or
+    (at your option) any later version""", "")):
+        assert scan_text(text.encode())[5:] == (f"gpl,gpl-{version}.0-notice", 1.0)
+    published = Path(f"/usr/share/common-licenses/GPL-{version}")
+    if not published.exists():
+        pytest.skip("the full text is not installed")
+    assert f"gpl-{version}.0-text" in scan_text(published.read_bytes())[5].split(",")
