@@ -46,7 +46,7 @@ class RadixTrie:
         return node
 
 
-def range_starts(texts: DataFrame, text: str, ranges: int, per_range: int = 8) -> list[bytes]:
+def range_starts(texts: DataFrame, text: str, ranges: int, per_range: int = 4) -> list[bytes]:
     """Prefixes that cut all texts into at most ``ranges`` ranges of similar size.
 
     A prefix is as long as it takes to part a text from its neighbour, so a
