@@ -10,6 +10,8 @@ cheaper than a streaming summary and has no error at all.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,19 +19,19 @@ from marquee.functions import genre_items, has_genre_list
 from marquee.operators.skew import heavy_keys, salted_join, shuffle_partitions
 from marquee.operators.totals import movie_totals
 
-# Relative standard error 0.02 for per-movie distinct counts (about 2.5
-# standard errors inside a 5% bound).
-MOVIE_RSD = 0.02
+# log2 of the HLL sketch size for movie raters: about 1.3% relative error. Up to
+# some hundred raters a sketch holds each of them and is as good as exact.
+MOVIE_SKETCH_LG_K = 12
 # log2 of the HLL sketch size for genre raters: about 0.8% relative error.
 GENRE_SKETCH_LG_K = 14
 
 
-def approx_distinct_raters_per_movie(ratings: DataFrame, rsd: float = MOVIE_RSD) -> DataFrame:
+def approx_distinct_raters_per_movie(ratings: DataFrame, lg_k: int = MOVIE_SKETCH_LG_K) -> DataFrame:
     """``movieId, raters``: HyperLogLog estimate of distinct users per movie."""
     return (
         ratings.where(F.col("movieId").isNotNull())
         .groupBy("movieId")
-        .agg(F.approx_count_distinct("userId", rsd).alias("raters"))
+        .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("userId", lg_k)), F.lit(0)).alias("raters"))
     )
 
 
@@ -75,28 +77,34 @@ def stratified_rating_sample(
 ) -> DataFrame:
     """Each (genre item, rating row) pair kept independently with probability ``fraction``.
 
-    The genre items of a movie are numbered, and a rating draws for each
-    number before it meets the catalogue, so only ratings with a hit are
-    joined. Draws come from a hash of the seed, the rating row and the number:
-    the sample is the same however the input is split. Exact repeats of a
-    rating row are kept or left out together.
+    Equal rating rows are counted first. With ``n`` genre items in its movie, a
+    row that occurs ``c`` times has ``c * n`` pairs in a fixed order. One number
+    for each row says which of them is the first to be kept; only rows where
+    that pair can exist meet the catalogue, and the pairs after it are drawn one
+    by one there. Numbers come from a hash of the seed, the row and the pair, so
+    the sample is the same however the input is split.
     """
     exploded = movies.where(has_genre_list("genres")).select("movieId", F.explode(genre_items("genres")).alias("genre"))
-    items = exploded.withColumn("_item", F.row_number().over(Window.partitionBy("movieId").orderBy("genre")))
-    most = items.agg(F.max("_item")).first()[0] or 1
+    movie = Window.partitionBy("movieId")
+    items = exploded.withColumns({"_item": F.row_number().over(movie.orderBy("genre")), "_items": F.count("*").over(movie)})
+    most = items.agg(F.max("_items")).first()[0] or 0
 
-    def drawn(item: Column) -> Column:
-        bits = F.xxhash64(*ratings.columns, item, F.lit(seed))
-        return F.pmod(bits, F.lit(1 << 52)).cast("double") / float(1 << 52) < fraction
+    def number(*of: Column) -> Column:
+        """A number above 0 and up to 1."""
+        return (F.pmod(F.xxhash64(*ratings.columns, *of, F.lit(seed)), F.lit(1 << 52)) + 1).cast("double") / float(1 << 52)
+
+    first = F.ceil(F.ln(number(F.lit(0))) / math.log1p(-fraction)) if fraction < 1 else F.lit(1)
+    rows = ratings.where(F.col("movieId").isNotNull()).groupBy(*ratings.columns).agg(F.count("*").alias("_copies"))
+    hits = rows.withColumn("_first", F.greatest(first, F.lit(1))).where(F.col("_first") <= F.col("_copies") * most)
+
+    def kept(copy: Column) -> Column:
+        pair = (copy - 1) * F.col("_items") + F.col("_item")
+        return (pair == F.col("_first")) | ((pair > F.col("_first")) & (number(pair) <= fraction))
 
-    hits = (
-        ratings.where(F.col("movieId").isNotNull())
-        .withColumn("_hits", F.filter(F.sequence(F.lit(1), F.lit(most)), drawn))
-        .where(F.size("_hits") > 0)
-    )
     heavy = heavy_keys(movie_totals(ratings), "movieId", "rowCount")
     pairs = salted_join(hits, items, "movieId", heavy, shuffle_partitions(hits))
-    return pairs.where(F.array_contains("_hits", F.col("_item"))).select("genre", "userId", "movieId", "rating", "timestamp")
+    copies = F.filter(F.sequence(F.lit(1).cast("long"), F.col("_copies")), kept)
+    return pairs.select("genre", *ratings.columns, F.explode(copies)).select("genre", "userId", "movieId", "rating", "timestamp")
 
 
 def genre_sample_sizes(movies: DataFrame, ratings: DataFrame) -> DataFrame:

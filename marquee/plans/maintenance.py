@@ -152,18 +152,19 @@ def _year_start(year: int) -> int:
 def rating_batches(ratings: DataFrame, first_year: int = 2020) -> list[tuple[str, DataFrame]]:
     """Split the log by time into an initial load and one batch per calendar year.
 
-    Rows before ``first_year`` (UTC) and rows without a time form ``initial``;
-    each later year is its own batch. The list of years is read from the data
-    (one small aggregate). Batches are ranges of times, which Parquet readers
-    use to skip row groups.
+    Rows before ``first_year`` (UTC) form ``initial``; each later year is its
+    own batch, and rows without a time come last as ``untimed``. The list of
+    years is read from the data (one small aggregate). Batches are ranges of
+    times, which Parquet readers use to skip row groups.
     """
     time = F.col("timestamp")
     year = F.year(utc_date("timestamp"))
-    years = sorted(r[0] for r in ratings.where(time >= _year_start(first_year)).select(year).distinct().collect())
-    initial = ratings.where((time < _year_start(first_year)) | time.isNull())
-    return [("initial", initial)] + [
-        (str(y), ratings.where((time >= _year_start(y)) & (time < _year_start(y + 1)))) for y in years
+    later = ratings.where((time >= _year_start(first_year)) | time.isNull())
+    found = {r[0] for r in later.select(year).distinct().collect()}
+    batches = [("initial", ratings.where(time < _year_start(first_year)))] + [
+        (str(y), ratings.where((time >= _year_start(y)) & (time < _year_start(y + 1)))) for y in sorted(found - {None})
     ]
+    return batches + [("untimed", ratings.where(time.isNull()))] * (None in found)
 
 
 def movie_totals_merge(ratings: DataFrame, path: str, replay: bool = True) -> DataFrame:

@@ -2,27 +2,23 @@
 
 Each export is a folder of CSV parts written by the executors in parallel,
 with one header line per part. Quotes inside values are doubled, values are
-never trimmed, and the folder is replaced when it exists. A NULL mean is
-written as ``\\N`` (the Hive convention), so an empty genre stays an empty
-string when read back; a text value spelled exactly ``\\N`` would read back
-as NULL.
+never trimmed, and the folder is replaced when it exists. A NULL is an empty
+field and an empty text is ``""``, so every text reads back as it was.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from marquee.errors import MarqueeError, require_path
 
-# Marks a NULL value in the files, so that an empty string reads back as ''.
-NULL_MARK = "\\N"
-
 _CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": NULL_MARK,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
@@ -46,7 +42,10 @@ def write_csv_report(df: DataFrame, path: str, header: list[str]) -> None:
 def read_csv_report(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read an exported folder back with its schema."""
     path = require_path(path, "export")
-    return spark.read.schema(schema).options(**_CSV_OPTIONS).csv(path)
+    # The reader turns an empty field into this value, and this value into NULL. As it
+    # is new each time, no text in the files can be equal to it; "" stays a text.
+    missing = uuid.uuid4().hex
+    return spark.read.schema(schema).options(**_CSV_OPTIONS, nullValue=missing).csv(path)
 
 
 def export_genre_summary(summary: DataFrame, path: str) -> DataFrame:

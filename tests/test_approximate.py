@@ -28,6 +28,16 @@ def test_distinct_raters_per_movie_within_bounds(tables, data_root):
     assert max(errors) <= 0.15
 
 
+def test_movies_with_few_raters_are_counted_exactly(spark):
+    ratings = spark.range(200_000).select(
+        F.col("id").alias("movieId"), F.explode(F.array(*(F.xxhash64("id", F.lit(k)) for k in (1, 2, 3)))).alias("userId")
+    )
+    got = approximate.approx_distinct_raters_per_movie(ratings)
+    assert got.where("raters <> 3").count() == 0
+    nobody = spark.createDataFrame([(1, None)], "movieId long, userId long")
+    assert [tuple(r) for r in approximate.approx_distinct_raters_per_movie(nobody).collect()] == [(1, 0)]
+
+
 def test_distinct_raters_per_genre_within_bounds(tables, data_root):
     got = {r["genre"]: r["raters"] for r in approximate.approx_distinct_raters_per_genre(tables.movies, tables.ratings).collect()}
     exact = dict(
@@ -91,3 +101,17 @@ def test_stratified_sample_keeps_each_genres_share_and_repeats(tables):
         assert abs(kept.get(genre, 0) - n * f) <= 4 * math.sqrt(n * f * (1 - f)) + 1e-9, genre
     again = approximate.stratified_rating_sample(tables.movies, tables.ratings, fraction=f, seed=7)
     assert sorted(map(tuple, sample.collect()), key=str) == sorted(map(tuple, again.collect()), key=str)
+
+
+def test_repeated_rating_rows_are_drawn_one_by_one(spark):
+    movies = spark.createDataFrame([(1, "a", "Drama|War|Drama"), (2, "b", "Noir"), (3, "c", None)], "movieId long, title string, genres string")
+    copies, rows, f = 40, 500, 0.2
+    ratings = spark.range(rows * copies).selectExpr(f"id % {rows} AS userId", f"id % {rows} % 3 + 1 AS movieId", "4.0D AS rating", "7L AS timestamp")
+    kept = approximate.stratified_rating_sample(movies, ratings, fraction=f, seed=3).groupBy("userId", "movieId", "genre").count().collect()
+    pairs = {1: {"Drama": 2 * copies, "War": copies}, 2: {"Noir": copies}}
+    assert {r.movieId for r in kept} == {1, 2}
+    spread = [(r["count"] - f * pairs[r.movieId][r.genre]) / math.sqrt(f * (1 - f) * pairs[r.movieId][r.genre]) for r in kept]
+    assert len(spread) == 2 * 167 + 167
+    assert abs(sum(spread) / len(spread)) < 0.2 and 0.8 < sum(x * x for x in spread) / len(spread) < 1.2
+    everything = approximate.stratified_rating_sample(movies, ratings, fraction=1.0, seed=3).count()
+    assert everything == copies * sum({1: 3, 2: 1, 3: 0}[i % 3 + 1] for i in range(rows))

@@ -11,6 +11,10 @@ def test_movie_export_round_trips_awkward_titles(spark, scratch):
         ('Gum "Tree" (1995)', 3.5, 2),
         ("  padded  ", 1.03, 20),
         ("", None, 1),
+        ("\\N", 3.0, 4),
+        ("\\N", None, 5),
+        ("null", None, 6),
+        ('""', 4.5, 7),
         ("Line\rbreak", 2.0, 1),
         ("two\nlines", 1.0, 1),
         ('quote " and\r\nend', 2.5, 2),

@@ -47,7 +47,8 @@ def test_merging_batches_equals_totals_over_everything(spark, scratch):
     assert got == sorted(map(tuple, movie_totals(ratings).collect()))
     table = MovieTotalsTable(spark, scratch)
     batches = table.merged_batches()
-    assert batches == {"initial", "2020", "2021", "2022"}
+    assert batches == {"initial", "2020", "2021", "2022", "untimed"}
+    assert max(table.ledger(), key=lambda row: row[1])[0] == "untimed"
     assert table.merge("2022", ratings) is False
     assert sorted(map(tuple, table.read().collect())) == got
 
