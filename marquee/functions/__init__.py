@@ -10,6 +10,7 @@ from marquee.functions.catalogue import (
     genre_items,
     has_genre_list,
     release_year,
+    tidy_genre_items,
     year_candidates,
 )
 from marquee.functions.numbers import mean_rounded, round2
@@ -32,5 +33,6 @@ __all__ = [
     "round2",
     "strict_int32",
     "strip_quotes",
+    "tidy_genre_items",
     "year_candidates",
 ]

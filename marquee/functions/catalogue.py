@@ -54,3 +54,9 @@ def has_genre_list(genres: Column | str) -> Column:
 def genre_items(genres: Column | str) -> Column:
     """The list split on ``|``; empty items, case, spaces and quotes are kept."""
     return F.split(_col(genres), r"\|", -1)
+
+
+def tidy_genre_items(genres: Column | str) -> Column:
+    """The items trimmed and lower-cased, each once, without empty ones and the no-genres sentinel."""
+    trimmed = F.transform(genre_items(genres), lambda g: F.lower(F.regexp_replace(g, r"^\s+|\s+\z", "")))
+    return F.array_distinct(F.filter(trimmed, lambda g: (g != "") & (g != NO_GENRES)))

@@ -21,6 +21,8 @@ from marquee.plans import (
     quality,
     refresh,
     reports,
+    segments,
+    similar,
     trends,
     users,
 )
@@ -324,6 +326,11 @@ def user_top_genre(spark: SparkSession, folder: str) -> DataFrame:
     return users.user_top_genre(t.movies, t.ratings)
 
 
+def rater_taste_segments(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return segments.rater_taste_segments(t.movies, t.ratings, run_dir(spark, "taste-segments"))
+
+
 def user_rating_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return users.user_rating_sessions(load_tables(spark, folder).ratings)
 
@@ -461,5 +468,9 @@ def baseline_bias_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.baseline_bias_model(load_tables(spark, folder).ratings)
 
 
+def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
+    return similar.similar_movies(load_tables(spark, folder).ratings)
+
+
 def rating_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.rating_prediction_model(load_tables(spark, folder).ratings)

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions import genre_items, has_genre_list
-from marquee.functions.catalogue import NO_GENRES
+from marquee.functions import genre_items, has_genre_list, tidy_genre_items
 from marquee.operators.ranking import best_per_group, top_k_per_group
 from marquee.operators.totals import TOTAL_COLUMNS, movie_totals, roll_up, with_mean
 from marquee.plans import sqlparts
@@ -314,15 +313,9 @@ FROM ratings WHERE movieId IS NOT NULL GROUP BY movieId HAVING count(rating) >=
 
 def genre_summary_normalised(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Genre summary over tidied names: trimmed, lower-cased, non-empty, once per row."""
-    tidy = F.array_distinct(
-        F.filter(
-            F.transform(genre_items("genres"), lambda g: F.lower(F.regexp_replace(g, r"^\s+|\s+\z", ""))),
-            lambda g: (g != "") & (g != NO_GENRES),
-        )
-    )
     rows = (
         movies.where(F.col("genres").isNotNull())
-        .select("movieId", tidy.alias("items"))
+        .select("movieId", tidy_genre_items("genres").alias("items"))
         .join(movie_totals(ratings), "movieId")
     )
     items = rows.select(F.explode("items").alias("genre"), *TOTAL_COLUMNS)

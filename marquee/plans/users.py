@@ -8,7 +8,9 @@ hold a large share of all ratings (``marquee.operators.skew``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import genre_items, has_genre_list, mean_rounded
@@ -39,7 +41,9 @@ FROM ratings GROUP BY userId
 """
 
 
-def user_genre_totals(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+def user_genre_totals(
+    movies: DataFrame, ratings: DataFrame, items_of: Callable[[str], Column] = genre_items
+) -> DataFrame:
     """``userId, genre, ratingSum, ratedCount, rowCount`` over every (rating, genre item) pair."""
     per_pair = (
         ratings.where(F.col("movieId").isNotNull())
@@ -54,7 +58,7 @@ def user_genre_totals(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     heavy = heavy_keys(movie_totals(ratings), "movieId", "rowCount")
     joined = salted_join(per_pair, lists, "movieId", heavy, shuffle_partitions(per_pair))
     items = joined.select(
-        "userId", F.explode(genre_items("genres")).alias("genre"), "ratingSum", "ratedCount", "rowCount"
+        "userId", F.explode(items_of("genres")).alias("genre"), "ratingSum", "ratedCount", "rowCount"
     )
     return items.groupBy("userId", "genre").agg(
         F.sum("ratingSum").alias("ratingSum"),

@@ -7,9 +7,11 @@ anything but plain integers, to a quarantine.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -64,32 +66,46 @@ def type_ratings(feed: DataFrame) -> DataFrame:
     )
 
 
-def _headers(spark: SparkSession, path: str) -> list[tuple[str, list[str]]]:
-    """Each distinct header line of the files at ``path``, with the files that have it."""
-    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
-    first = lines.where("file_block_start = 0").withColumn("place", F.monotonically_increasing_id())
-    files = first.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
-    headers = files.select("header").distinct().collect()
-    if len(headers) == 1:
-        return [(headers[0][0], [path])]
-    return [(r[0], r[1]) for r in files.groupBy("header").agg(F.collect_list("file_path")).collect()]
+def _by_header(reader: DataFrameReader, files: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """The files that share each header. Spark reads only the start of a file to name its columns."""
+    with ThreadPoolExecutor(16) as pool:
+        headers = pool.map(lambda file: tuple(reader.csv(file).columns), files)
+        found: dict[tuple[str, ...], list[str]] = {}
+        for file, header in zip(files, headers, strict=True):
+            found.setdefault(header, []).append(file)
+    return found
 
 
-def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A folder of ratings CSV files with headers, every column read as text.
+def _with_line_breaks(spark: SparkSession, files: list[str]) -> set[str]:
+    """Files where a record may go on in the next line: a line of theirs has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    odd = spark.read.text(files).where(quotes % 2 == 1).select(F.input_file_name()).distinct()
+    return {unquote(row[0]) for row in odd.collect()}
+
+
+def read_ratings_csv(spark: SparkSession, path: str, line_breaks: bool | None = None) -> DataFrame:
+    """A file or folder of ratings CSV files with headers, every column read as text.
 
     Columns bind by the header names of their own file: files with the same
-    header are read together. Quotes inside quoted fields are doubled, and
-    fields may hold line breaks, so a file is read by one task; deliver large
-    feeds as many files.
+    header are read together. Quotes inside quoted fields are doubled. A file
+    whose fields hold no line breaks is split over many tasks; one with line
+    breaks is read by a single task. ``line_breaks`` says whether fields may hold
+    some. If it is not given, a light scan for open quotes finds the files that
+    do; with False the text is read only once.
     """
     path = require_path(path, "ratings")
     reader = spark.read.options(
-        header=True, inferSchema=False, enforceSchema=False, multiLine=True, escape='"',
+        header=True, inferSchema=False, enforceSchema=False, escape='"',
         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
     )
     try:
-        feeds = [reader.csv(files) for _, files in _headers(spark, path)] or [reader.csv(path)]
+        files = [unquote(file) for file in spark.read.text(path).inputFiles()]
+        whole = set(files) if line_breaks else set() if line_breaks is False or not files else _with_line_breaks(spark, files)
+        feeds = []
+        for multi_line in (False, True):
+            reader = reader.option("multiLine", multi_line)
+            feeds += [reader.csv(same) for same in _by_header(reader, [f for f in files if (f in whole) == multi_line]).values()]
+        feeds = feeds or [reader.csv(path)]
     except AnalysisException as err:
         raise MarqueeError(f"ratings: cannot read {path}") from err
     for feed in feeds:
@@ -99,9 +115,9 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     return reduce(DataFrame.union, [feed.select(*RATING_COLUMNS) for feed in feeds])
 
 
-def load_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read and type a ratings CSV delivery."""
-    return type_ratings(read_ratings_csv(spark, path))
+def load_ratings_csv(spark: SparkSession, path: str, line_breaks: bool | None = None) -> DataFrame:
+    """Read and type a ratings CSV delivery; see ``read_ratings_csv`` for ``line_breaks``."""
+    return type_ratings(read_ratings_csv(spark, path, line_breaks))
 
 
 def _plain_int(name: str, type_name: str) -> Column:

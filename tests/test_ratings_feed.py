@@ -112,3 +112,18 @@ def test_only_decimal_notation_is_a_rating(spark):
     texts = ["4.5d", "4f", "0x1p1", "Infinity", "4.5", "4e0", "NaN"]
     feed = spark.createDataFrame([("1", "2", x, "3") for x in texts], "userId string, movieId string, rating string, timestamp string")
     assert [str(r.rating) for r in type_ratings(feed).collect()] == ["None"] * 4 + ["4.5", "4.0", "nan"]
+
+
+def test_a_large_file_is_read_by_many_tasks(spark, scratch):
+    path = write(f"{scratch}/one file", "userId,movieId,rating,timestamp\n" + "".join(f'{i},"7",4.5,9\n' for i in range(60_000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 100_000)
+    try:
+        for line_breaks in (None, False):
+            got = load_ratings_csv(spark, path, line_breaks)
+            assert got.rdd.getNumPartitions() > 4
+            assert tuple(got.selectExpr("sum(userId)", "min(movieId)", "count(rating)").first()) == (60_000 * 59_999 // 2, 7, 60_000)
+        with open(f"{path}/broken.csv", "w") as out:  # made up for the test: a line break in an extra column
+            out.write('note,userId,movieId,rating,timestamp\n"a\nb",1,7,4.5,9\n')
+        assert load_ratings_csv(spark, path).count() == 60_001
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
