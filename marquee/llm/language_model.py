@@ -51,7 +51,7 @@ class Tokens:
 def _total(columns: list[np.ndarray], _: np.ndarray) -> np.ndarray:
     keys, counts = columns
     _, which = np.unique(keys, return_inverse=True)
-    return np.minimum(np.bincount(which, counts)[which], 2**32 - 1)
+    return np.bincount(which, counts)[which]
 
 
 def count_tokens(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -65,7 +65,8 @@ def count_tokens(docs: DataFrame, key: str, text: str) -> DataFrame:
         tokens = Tokens(table["text"])
         return tokens.keys, tokens.counts(~held_out(table["id"]))
 
-    blocks.ask(ask, _total, ("u8", "u4"), "u4")
+    # A block's own counts fit into 32 bits, the totals of the collection may not.
+    blocks.ask(ask, _total, ("u8", "u4"), "u8")
 
     def counted(_: int, table: pa.Table, totals: np.ndarray) -> pa.Table:
         tokens = Tokens(table["text"])
@@ -87,10 +88,10 @@ def _parts(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.Re
 def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Counts of each token, its pair and its context, and where each document starts."""
     single, pair = (
-        np.concatenate([np.zeros(0, "u4"), *(from_planes(x, "u4") for x in batch.column(c).to_pylist())]).astype(np.int64)
+        np.concatenate([np.zeros(0, "u8"), *(from_planes(x, "u8") for x in batch.column(c).to_pylist())]).astype(np.int64)
         for c in ("single", "pair")
     )
-    first = np.cumsum([0, *(len(x) // 4 for x in batch.column("single").to_pylist())])
+    first = np.cumsum([0, *(len(x) // 8 for x in batch.column("single").to_pylist())])
     context = np.append(0, single[:-1])
     context[first[:-1]] = single[first[1:] - 1]
     return single, pair, context, first
