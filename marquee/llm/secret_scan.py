@@ -1,8 +1,9 @@
 """Secrets in texts, told apart by who holds them.
 
-Candidate credentials are found with regular expressions. A value that turns
-up with many owners is a copied example; one that a single owner holds looks
-live. Everything here is column expressions, joins and aggregates.
+Candidate credentials are found with regular expressions. A value that turns up
+with several owners, or in many repositories of one, is a copied example; one that
+a single owner holds in a few places looks live. Everything here is column
+expressions, joins and aggregates.
 """
 
 from __future__ import annotations
@@ -55,26 +56,29 @@ def value_owners(candidates: DataFrame, repository: str, owner: str) -> DataFram
     that a third of all texts hold stays small.
     """
     values = candidates.select(F.explode(F.array_distinct("_found.value")).alias("value"), repository, owner)
-    held = values.groupBy("value", owner).agg(F.count_distinct(repository).alias("n"))
+    named = F.coalesce(F.col(repository).cast("string"), F.lit(""))
+    held = values.groupBy("value", owner).agg(F.count_distinct(named).alias("n"))
     return held.groupBy("value").agg(F.sum("n").alias("repositories"), F.count("*").alias("owners"))
 
 
-def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", owner: str = "source", max_owners: int = 1) -> DataFrame:
+def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", owner: str = "source", max_owners: int = 1, max_repositories: int = 3) -> DataFrame:
     """Candidate secrets of each row, with the corpus-wide verdict on their values.
 
     Returns ``key``, ``_found`` (every candidate span) and ``_live``: hashes of
-    values that at most ``max_owners`` distinct owners hold. Each row counts as
-    a repository of its owner; a null owner counts as one owner. A null or
-    empty text has no candidates. The spans are written to the shared folder
-    once, so the patterns run over each text once.
+    values that at most ``max_owners`` distinct owners hold, in at most
+    ``max_repositories`` repositories. Each ``key`` counts as a repository of its
+    owner, and so do all rows without a key; a null owner counts as one owner. A
+    null or empty text has no candidates. The spans are written to the shared
+    folder once, so the patterns run over each text once.
     """
     found = checkpointed(docs.select(F.col(key), F.col(owner).alias("_owner"), find_candidates(F.col(text)).alias("_found")))
     owners = value_owners(found.where(F.size("_found") > 0), key, "_owner")
-    live = owners.where(F.col("owners") <= max_owners).select("value")
-    held = found.select(F.col(key), F.explode("_found.value").alias("value")).distinct()
-    verdicts = held.join(live, "value").groupBy(key).agg(F.collect_set("value").alias("_live"))
+    live = owners.where((F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)).select("value")
+    held = found.select(F.col(key).alias("_holder"), F.explode("_found.value").alias("value")).distinct()
+    verdicts = held.join(live, "value").groupBy("_holder").agg(F.collect_set("value").alias("_live"))
     nothing = F.array().cast("array<bigint>")
-    return found.join(verdicts, key, "left").select(key, "_found", F.coalesce("_live", nothing).alias("_live"))
+    same = F.col(key).eqNullSafe(F.col("_holder"))
+    return found.join(verdicts, same, "left").select(key, "_found", F.coalesce("_live", nothing).alias("_live"))
 
 
 def _reported(found: Column, live: Column) -> Column:
@@ -109,10 +113,11 @@ def without_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", ow
     Spans return to their rows by a key made of the text's hash and ``key``, so
     rows may repeat a key or have none.
     """
-    keyed = docs.withColumn("_row", F.concat_ws(":", F.sha2(text, 256), F.col(key).cast("string")))
-    found = scan_secrets(keyed, "_row", text, owner).where(F.size("_found") > 0)
+    row = F.concat_ws(":", F.sha2(text, 256), F.col(key).cast("string"))
+    keyed = docs.select(F.struct("*").alias("_document"), row.alias("_row"), F.col(text).alias("_text"), F.col(owner).alias("_source"))
+    found = scan_secrets(keyed, "_row", "_text", "_source").where(F.size("_found") > 0)
     spans = found.select("_row", _reported(F.col("_found"), F.col("_live")).alias("_spans")).dropDuplicates(["_row"])
-    whole = F.col(text)
+    whole = F.col("_text")
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(done: Column, span: Column) -> Column:
@@ -124,4 +129,4 @@ def without_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", ow
         return F.concat(F.array_join(done["parts"], ""), F.substr(whole, done["at"] + 1))
 
     clean = F.when(F.col("_spans").isNull(), whole).otherwise(F.aggregate("_spans", start, step, finish))
-    return keyed.join(spans, "_row", "left").withColumn(text, clean).select(docs.columns)
+    return keyed.join(spans, "_row", "left").select(F.col("_document").withField(text, clean).alias("_document")).select("_document.*")
