@@ -4,8 +4,9 @@ A page is a stream of container tags and text slots. The streams of one host
 are aligned one after another into a union-free regular expression: runs that
 follow themselves become repeated groups, parts that some pages lack become
 optional, and texts become slots. Each page is then matched against the wrapper
-of its host. Text that most pages repeat in the same slot belongs to the
-template; text that varies is content.
+of its host. Text that pages repeat in the same slot belongs to the template,
+inside an article too; text that varies is content. Names of tags and classes
+decide where a host has too few pages to tell.
 """
 
 from __future__ import annotations
@@ -58,6 +59,11 @@ STRICT_TAGS = ASIDE_TAGS - {"form"} | {"header"}
 ARTICLE = re.compile(r"(?:^|/)(?:article|main)\b")
 #: A text slot in a stream.
 SLOT = "#"
+#: Longest group of slots that is told to repeat; longer ones are written out.
+GROUP = 64
+#: How surely a text belongs to the template of its host: half of few pages repeat it, half of enough pages, nearly all of enough pages.
+MAYBE, OFTEN, ALWAYS = 1, 2, 3
+ENOUGH_PAGES = 4
 #: Streams of a host are dealt into so many shares, which are aligned first.
 SHARES = 256
 
@@ -118,21 +124,23 @@ def fold(stream: list[str]) -> list[str]:
 
 def _fold(stream: list[str]) -> tuple[list[str], list[int]]:
     """The folded stream, and the place in it of each item."""
-    out: list[str] = []
+    plain: list[str] = []
+    repeated: list[bool] = []
     places: list[int] = []
     for item in stream:
-        places.append(len(out))
-        out.append(item)
-        for size in range(1, len(out) // 2 + 1):
-            last = [x.rstrip("+") for x in out[-size:]]
-            if last == [x.rstrip("+") for x in out[-2 * size : -size]]:
-                cut, i = len(out) - size, len(places) - 1
+        places.append(len(plain))
+        plain.append(item)
+        repeated.append(False)
+        for size in range(1, min(GROUP, len(plain) // 2) + 1):
+            if item == plain[-1 - size] and plain[-size:] == plain[-2 * size : -size]:
+                cut, i = len(plain) - size, len(places) - 1
                 while i >= 0 and places[i] >= cut:
                     places[i] -= size
                     i -= 1
-                out[-2 * size :] = [x + "+" for x in last]
+                del plain[-size:]
+                repeated[-2 * size :] = [True] * size
                 break
-    return out, places
+    return [x + "+" * again for x, again in zip(plain, repeated, strict=True)], places
 
 
 def align(wrapper: list[str], stream: list[str]) -> list[str]:
@@ -213,7 +221,7 @@ def infer_wrappers(pages: DataFrame, url: str = "url", page: str = "html") -> Da
 
 
 def template_texts(pages: DataFrame, wrappers: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
-    """``host`` and ``template``: the numbers of texts that at least half of the pages with their slot repeat.
+    """``host`` and ``template``: the numbers of texts that at least half of the pages with their slot repeat, and how surely.
 
     Pages of equal text count once. As half of the pages must hold a text, a
     host has few of them, however many pages it has.
@@ -236,22 +244,31 @@ def template_texts(pages: DataFrame, wrappers: DataFrame, url: str = "url", page
     counts = checkpointed(seen.groupBy("host", "slot", "text").agg(F.count_distinct("whole").alias("n")).where("n > 1"))
     slots = counts.where("text IS NULL").select("host", "slot", F.col("n").alias("pages"))
     fixed = counts.where("text IS NOT NULL").join(slots, ["host", "slot"]).where("2 * n >= pages")
-    return fixed.groupBy("host").agg(F.collect_list("text").alias("template"))
+    sure = F.when(F.col("pages") < ENOUGH_PAGES, MAYBE).when(10 * F.col("n") < 9 * F.col("pages"), OFTEN).otherwise(ALWAYS)
+    return fixed.groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("text", sure))).alias("template"))
 
 
-def main_text(page: str, wrapper: str, template: list[int]) -> str:
+def main_text(page: str, wrapper: str, template: dict[int, int]) -> str:
     """Blocks of the page that are its content, one a line.
 
-    That is the text in its article, or what varies if it has none, or if its
-    articles only repeat and more text varies around them. Aside containers are
-    left out, but one around most of the varying text is not aside when no
-    article stands outside it.
+    That is what varies in its article, or on the page if it has none, or if its
+    articles only repeat and more text varies around them. In an article a text
+    is taken for template only if nearly all pages repeat it, and on a host with
+    few pages only if it stands in an aside container. Aside containers are left
+    out, but one around most of the varying text is not aside when no article
+    stands outside it.
     """
-    blocks, fixed = list(read_page(page)), set(template)
-    varying = [0 if number in fixed else len(x.text) for x, (_, number) in zip(blocks, slot_texts(wrapper, blocks), strict=True)]
+    blocks = list(read_page(page))
+    inside = [bool(ARTICLE.search(x.path)) for x in blocks]
+
+    def varies(block: Block, number: int, article: bool) -> bool:
+        sure = template.get(number, 0)
+        return sure < (ALWAYS if article else MAYBE if block.asides else OFTEN)
+
+    slots = slot_texts(wrapper, blocks)
+    varying = [len(x.text) * varies(x, number, article) for x, (_, number), article in zip(blocks, slots, inside, strict=True)]
     if not any(varying):
         varying = [len(x.text) for x in blocks]
-    inside = [bool(ARTICLE.search(x.path)) for x in blocks]
     held, strict = Counter(), {}
     for block, size, article in zip(blocks, varying, inside, strict=True):
         names = [x[1:] for x in block.path.split("/") if x[:1] == "!"]
@@ -265,8 +282,9 @@ def main_text(page: str, wrapper: str, template: list[int]) -> str:
         if 2 * held[number] > sum(varying) and not strict[number]:
             opened.add(number)
     free = [(x.text, size, article) for x, size, article in zip(blocks, varying, inside, strict=True) if opened.issuperset(x.asides)]
-    main, around = [x for x in free if x[2]], [x for x in free if not x[2] and x[1]]
-    if not main or (not any(size for _, size, _ in main) and sum(size for _, size, _ in around) > sum(len(text) for text, *_ in main)):
+    article, around = [x for x in free if x[2]], [x for x in free if not x[2] and x[1]]
+    main = [x for x in article if x[1]] or article
+    if not main or (not main[0][1] and sum(size for _, size, _ in around) > sum(len(text) for text, *_ in main)):
         main = around or free
     return "\n".join(text for text, *_ in main)
 
@@ -294,7 +312,7 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html") -> Data
         for batch in batches:
             for piece in pieces(batch, page):
                 rows = zip(*(piece.column(c).to_pylist() for c in (page, "_wrapper", "_template")), strict=True)
-                texts = [main_text(x or "", wrapper, template or []) for x, wrapper, template in rows]
+                texts = [main_text(x or "", wrapper, dict(template or ())) for x, wrapper, template in rows]
                 columns = [piece.column(c) for c in kept]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(texts, pa.string()), pa.array([len(x) for x in texts], pa.int64())], names=names)
 

@@ -1,5 +1,8 @@
 """Wrappers on small pages made up for the test."""
 
+import random
+import time
+
 from marquee.llm.wrappers import align, extract_text, fold, infer_wrappers, read_page
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title></head><body><header>Site</header><nav><ul><li>Home</li></ul></nav>
@@ -59,3 +62,51 @@ def test_layout_names_do_not_hide_the_article(spark):
     rows = [(i, f"http://h{i}.org/", f"<body>{x}</body>") for i, x in enumerate(bodies)]
     got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in got} == dict.fromkeys(range(4), "text")
+
+
+def plain_fold(stream):
+    """Folding that compares every run with the one before it."""
+    out = []
+    for item in stream:
+        out.append(item)
+        for size in range(1, len(out) // 2 + 1):
+            last = [x.rstrip("+") for x in out[-size:]]
+            if last == [x.rstrip("+") for x in out[-2 * size : -size]]:
+                out[-2 * size :] = [x + "+" for x in last]
+                break
+    return out
+
+
+def test_long_irregular_pages_fold_fast():
+    random.seed(5)
+    for n in range(60):
+        stream = random.choices("abc"[: 1 + n % 3], k=n)
+        assert fold(stream) == plain_fold(stream)
+    stream, start = [f"{random.randrange(40)}" for _ in range(20_000)], time.process_time()
+    fold(stream)
+    assert time.process_time() - start < 5
+
+
+def test_the_wrapper_finds_content_on_generated_hosts(spark):
+    random.seed(8)
+
+    def words(n):
+        return " ".join("".join(random.choices("abcdefgh", k=5)) for _ in range(n))
+
+    layouts = {
+        "main": '<body><main><div>{menu}</div><div>{sale}</div><div>{text}</div><div>{foot}</div></main></body>',
+        "article": '<body><div>{menu}</div><article><div>{sale}</div>{text}</article><div>{foot}</div></body>',
+        "plain": '<body><div><div>{menu}</div><div>{sale}</div></div><div>{text}</div><div>{foot}</div></body>',
+    }
+    rows = []
+    for host, layout in layouts.items():
+        own = {x: words(3) for x in ("menu", "sale", "foot")}
+        shared = words(12)
+        for i in range(12):
+            texts = [words(random.randrange(4, 12)) for _ in range(random.randrange(1, 5))] + [shared] * (i < 2)
+            rows.append((len(rows), f"http://{host}.org/{i}", layout.format(text="".join(f"<p>{x}</p>" for x in texts), **own), "\n".join(texts)))
+    two = words(9)
+    for i in range(2):  # two pages are too few to call what they share a template
+        rows.append((len(rows), f"http://two.org/{i}", f"<body><div><p>{two}</p><p>text {i}</p></div></body>", f"{two}\ntext {i}"))
+    pages = spark.createDataFrame([r[:3] for r in rows], "page_id long, url string, html string").repartition(5)
+    assert {r.page_id: r.text for r in extract_text(pages).collect()} == {i: text for i, _, _, text in rows}
