@@ -17,18 +17,24 @@ from marquee.plans import (
     ingest,
     maintenance,
     models,
+    newcomers,
     pipeline,
     quality,
+    recommend,
     refresh,
     reports,
+    revisions,
     segments,
+    sharing,
     similar,
+    standing,
+    together,
     trends,
     users,
 )
 from marquee.plans.catalogue import catalogue_genres as _catalogue_genres
 from marquee.plans.catalogue import catalogue_years as _catalogue_years
-from marquee.session import run_dir
+from marquee.session import read_table, run_dir
 from marquee.sources import catalogue as catalogue_source
 from marquee.sources import exports
 from marquee.sources import ratings as ratings_source
@@ -331,6 +337,14 @@ def rater_taste_segments(spark: SparkSession, folder: str) -> DataFrame:
     return segments.rater_taste_segments(t.movies, t.ratings, run_dir(spark, "taste-segments"))
 
 
+def rater_departure_from_standing(spark: SparkSession, folder: str) -> DataFrame:
+    return standing.rater_departure_from_standing(load_tables(spark, folder).ratings)
+
+
+def shareable_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return sharing.shareable_ratings(load_tables(spark, folder).ratings, run_dir(spark, "shareable-ratings"))
+
+
 def user_rating_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return users.user_rating_sessions(load_tables(spark, folder).ratings)
 
@@ -383,6 +397,11 @@ def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.nightly_refresh(t.movies, t.ratings, t.movie_lines, t.rating_feed, run_dir(spark, "refresh"))
 
 
+def rating_week_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Applies all deliveries to a new log and returns the figures of every week."""
+    return revisions.rating_week_revisions(read_table(spark, folder, "rating_arrivals"), run_dir(spark, "rating-log"))
+
+
 def film_summary_merged_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings per film over all its catalogue ids; the id table goes to a new run folder."""
     t = load_tables(spark, folder)
@@ -472,5 +491,19 @@ def similar_movies(spark: SparkSession, folder: str) -> DataFrame:
     return similar.similar_movies(load_tables(spark, folder).ratings)
 
 
+def films_liked_together(spark: SparkSession, folder: str) -> DataFrame:
+    return together.films_liked_together(load_tables(spark, folder).ratings)
+
+
+def newcomer_movie_list(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return newcomers.newcomer_movie_list(t.movies, t.ratings)
+
+
+def movie_recommendations_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return recommend.movie_recommendations_per_user(t.movies, t.ratings)
+
+
 def rating_prediction_model(spark: SparkSession, folder: str) -> DataFrame:
     return models.rating_prediction_model(load_tables(spark, folder).ratings)
