@@ -8,7 +8,8 @@ documents hold reaches its bucket once for each block, however often it occurs.
 
 Keys and answers travel as packed arrays, one row for each block and bucket.
 Larger blocks mean fewer rows; a block and its arrays must fit into a worker,
-at about ten times the size of its text.
+at about ten times the size of its text. So blocks are counted by documents and
+by bytes, and a collection of long texts has more of them.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DOCUMENTS_PER_BLOCK = 2048
+#: A block holds at most about so many documents and bytes of text.
+DOCUMENTS_PER_BLOCK, BYTES_PER_BLOCK = 2048, 1 << 24
 _QUESTIONS = "bucket long, block long, round int, columns array<binary>"
 _ANSWERS = "block long, round int, bucket long, answer binary"
 
@@ -42,7 +44,8 @@ class Blocks:
     """``docs`` (``key`` and ``text`` only) dealt into blocks, and the answers they have so far."""
 
     def __init__(self, docs: DataFrame, key: str, text: str, per_block: int = DOCUMENTS_PER_BLOCK):
-        self.count = docs.count() // per_block + 1
+        rows, size = docs.agg(F.count("*"), F.sum(F.octet_length(text))).first()
+        self.count = max(rows // per_block, (size or 0) // BYTES_PER_BLOCK) + 1
         dealt = F.when(F.col(key).isNull(), F.xxhash64(text)).otherwise(F.xxhash64(key))
         self.docs = docs.select(F.pmod(dealt, F.lit(self.count)).alias("block"), F.col(key).alias("id"), F.col(text).alias("text"))
         self.buckets = max(self.count, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
