@@ -10,6 +10,7 @@ of a similar set before it, by visiting only the lists in which the two differ.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from hashlib import sha256
 
 import numpy as np
@@ -25,7 +26,9 @@ from marquee.session import checkpointed, read_table, run_dir
 SHINGLE = 5
 #: Two documents link when their shingle sets share at least this many hundredths of their union.
 PERCENT = 75
-#: Groups of more sets are joined in square cells of this many sets a side.
+#: Larger groups are first joined in random parts of about this many sets.
+PART = 256
+#: What the parts leave apart is joined in cells of this many sets a side.
 CELL = 1500
 
 
@@ -136,20 +139,20 @@ def _rare_shingles(docs: DataFrame, key: str, text: str) -> DataFrame:
     return blocks.map(choose, "id long, text binary, n_shingles long, shingles binary, rare array<long>")
 
 
-def _links(sets: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) between the distinct ``sets`` (``id``, ``shingles``, ``rare``)."""
-    shared = sets.select("id", F.explode("rare").alias("shingle"))
+def _sharing(shared: DataFrame) -> DataFrame:
+    """The sets (``id``) connected by equal values of ``shingle``, as ``group``, and the number ``n`` of sets in it."""
     least = shared.groupBy("shingle").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
     groups = components(shared.join(least, "shingle").select(F.col("id").alias("a"), "b"))
     groups = groups.union(groups.select("component", "component").distinct()).toDF("id", "group")
-    sides = groups.groupBy("group").agg(F.ceil(F.count("*") / CELL).cast("int").alias("sides"))
-    own = F.pmod(F.xxhash64("id"), F.col("sides")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("sides") - 1))
-    placed = groups.join(sides, "group").select("id", "group", "sides", own.alias("own"), other.alias("other"))
-    cell = F.struct("group", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"))
+    return groups.join(groups.groupBy("group").agg(F.count("*").alias("n")), "group")
+
+
+def _within(sets: DataFrame, placed: DataFrame) -> DataFrame:
+    """Links between the sets of each ``cell`` of ``placed`` (``id``, ``cell``, ``small``); many small cells share a task."""
     parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    task = F.when(F.col("sides") == 1, F.pmod(F.xxhash64("group"), F.lit(parts))).otherwise(F.xxhash64(cell))
-    cells = sets.join(placed, "id").select(task.alias("task"), F.xxhash64(cell).alias("cell"), "id", "shingles")
+    cell = F.xxhash64("cell")
+    task = F.when(F.col("small"), F.pmod(cell, F.lit(parts))).otherwise(cell)
+    cells = sets.join(placed, "id").select(task.alias("task"), cell.alias("cell"), "id", "shingles")
 
     def join(table: pa.Table) -> pa.Table:
         table = table.sort_by([("cell", "ascending"), ("id", "ascending")])
@@ -164,6 +167,55 @@ def _links(sets: DataFrame) -> DataFrame:
     return cells.groupBy("task").applyInArrow(join, "a long, b long")
 
 
+def _crossing(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """Cells in which those sets meet that share a rare shingle but are not connected by ``links``.
+
+    In each group of such sets most are usually connected already. These need
+    not meet each other, only the rest; the rest also meets itself.
+    """
+    labels = components(links).toDF("id", "label")
+    labelled = shared.join(labels, "id", "left").select("id", "shingle", F.coalesce("label", "id").alias("label"))
+    apart = labelled.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    groups = _sharing(shared.join(apart.select("shingle"), "shingle"))
+    groups = groups.join(labels, "id", "left").select("id", "group", F.coalesce("label", "id").alias("label"))
+    sizes = groups.groupBy("group", "label").agg(F.count("*").alias("n"))
+    most = sizes.groupBy("group").agg(F.max(F.struct("n", "label")).alias("most"), F.sum("n").alias("n"))
+    sides = [F.ceil(n / CELL).cast("int").alias(side) for n, side in ((F.col("most.n"), "main"), (F.col("n") - F.col("most.n"), "rest"))]
+    sides = most.select("group", F.col("most.label").alias("most"), *sides)
+
+    def cells(side: str, cell: Callable[[Column], Column]) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.col(side) - 1), cell)
+
+    def cell(with_main: bool, row: Column, column: Column) -> Column:
+        return F.struct("group", F.lit(with_main).alias("with_main"), row.alias("row"), column.alias("column"))
+
+    own = F.pmod(F.xxhash64("id"), F.when(F.col("label") == F.col("most"), F.col("main")).otherwise(F.col("rest"))).cast("int")
+    main = cells("rest", lambda other: cell(True, other, own))
+    others = F.filter(cells("rest", lambda other: cell(False, F.least(own, other), F.greatest(own, other))), lambda c: c["row"] < c["column"])
+    rest = F.concat(cells("main", lambda other: cell(True, own, other)), others)
+    met = F.explode(F.when(F.col("label") == F.col("most"), main).otherwise(rest))
+    return groups.join(sides, "group").select("id", met.alias("cell"), (F.col("main") + F.col("rest") == 2).alias("small"))
+
+
+def _links(sets: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that connect the distinct ``sets`` (``id``, ``shingles``, ``rare``) as all pairs would.
+
+    Sets of a small group all meet. Those of a larger one are dealt into small
+    parts twice, at random, which connects near copies however many there are;
+    only sets that this leaves apart meet again.
+    """
+    shared = sets.select("id", F.explode("rare").alias("shingle"))
+    groups = checkpointed(_sharing(shared))
+    deal = F.explode(F.when(F.col("n") > PART, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
+    part = F.pmod(F.xxhash64("id", "deal"), F.ceil(F.col("n") / PART))
+    dealt = groups.select("*", deal.alias("deal")).select("id", F.struct("group", "deal", part.alias("part")).alias("cell"), F.lit(True).alias("small"))
+    links = checkpointed(_within(sets, dealt))
+    large = groups.where(F.col("n") > PART)
+    if large.isEmpty():
+        return links
+    return links.union(_within(sets, _crossing(shared.join(large.select("id"), "id"), links)))
+
+
 def _firsts(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``id``, hash of the ``text`` and ``n_shingles`` of each row, its ``own`` place in order of id, and the ``first`` place of its group.
 

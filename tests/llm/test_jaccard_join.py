@@ -41,7 +41,8 @@ def test_groups_match_brute_force(spark, monkeypatch):
     docs = sample(260)
     frame = spark.createDataFrame([(*d, "x") for d in docs], "doc_id long, text string, component_id string")
     want = plain(docs)
-    for cell in (1500, 20):
+    for part, cell in ((256, 1500), (12, 1500), (5, 20)):
+        monkeypatch.setattr(jaccard_join, "PART", part)
         monkeypatch.setattr(jaccard_join, "CELL", cell)
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in similar_groups(frame).collect()} == want
     kept = first_of_groups(frame)
