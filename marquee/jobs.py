@@ -20,6 +20,8 @@ from marquee.plans import (
     newcomers,
     pipeline,
     quality,
+    rating_times,
+    reach,
     recommend,
     refresh,
     reports,
@@ -27,6 +29,7 @@ from marquee.plans import (
     segments,
     sharing,
     similar,
+    spelling,
     standing,
     together,
     trends,
@@ -361,6 +364,11 @@ def approx_distinct_raters_per_genre(spark: SparkSession, folder: str) -> DataFr
     return approximate.approx_distinct_raters_per_genre(t.movies, t.ratings)
 
 
+def audience_reach(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return reach.audience_reach(t.movies, t.ratings)
+
+
 def heavy_hitter_movies(spark: SparkSession, folder: str) -> DataFrame:
     return approximate.heavy_hitter_movies(load_tables(spark, folder).ratings)
 
@@ -408,9 +416,21 @@ def film_summary_merged_ids(spark: SparkSession, folder: str) -> DataFrame:
     return films.film_summary(t.movies, t.ratings, run_dir(spark, "film-ids"))
 
 
+def misspelt_titles(spark: SparkSession, folder: str) -> DataFrame:
+    t = load_tables(spark, folder)
+    return spelling.misspelt_titles(t.movies, t.ratings)
+
+
 # -- changes over time ---------------------------------------------------------------------
 
 
+def rating_time_quartiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores sketches of all deliveries in a new run folder and merges them."""
+    path = run_dir(spark, "rating-times")
+    rating_times.store_rating_times(read_table(spark, folder, "rating_arrivals"), path)
+    return rating_times.rating_time_quartiles(spark, path)
+
+
 def rater_retention_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return trends.rater_retention_by_cohort(load_tables(spark, folder).ratings)
 
