@@ -30,16 +30,21 @@ def catalogue_names(movies: DataFrame) -> DataFrame:
     return movies.select("movieId", F.substring(key, 1, 4).cast("int").alias("releaseYear"), name.alias("name")).where("name IS NOT NULL").distinct()
 
 
-def _pieces(name: Column, length: Column, shift: int) -> Column:
-    """The pieces that a name of ``length`` is cut into, read from ``name`` moved by ``shift``; NULL where it has no such place."""
-    edits = allowed_edits(length)
+def _pieces(names: DataFrame, moved: bool) -> DataFrame:
+    """A row for each piece (``cut, number, piece``) of each name.
 
-    def piece(i: Column) -> Column:
-        start, end = (F.floor(x * length / (edits + 1)).cast("int") for x in (i, i + 1))
-        inside = (start + shift >= 0) & (end + shift <= F.length(name)) & (F.abs(F.lit(shift)) <= edits)
-        return F.when(inside, F.struct(length.alias("length"), i.alias("number"), F.substring(name, start + shift + 1, end - start).alias("text")))
-
-    return F.transform(F.sequence(F.lit(0), edits), piece)
+    A name is cut as names of its own length are. With ``moved`` it is cut as
+    all names are that may be shorter by some edits, at every place to which
+    edits may have moved the piece.
+    """
+    less = F.explode(F.sequence(F.lit(0), F.lit(MOST_EDITS if moved else 0)))
+    cuts = names.select("releaseYear", "name", less.alias("less")).withColumn("cut", F.length("name") - F.col("less"))
+    cuts = cuts.withColumn("edits", allowed_edits(F.col("cut"))).where("less <= edits")
+    shift = F.explode(F.sequence(-F.col("edits"), F.col("edits"))) if moved else F.lit(0)
+    places = cuts.withColumn("shift", shift).withColumn("number", F.explode(F.sequence(F.lit(0), F.col("edits"))))
+    places = places.selectExpr("*", "int(number * cut div (edits + 1)) AS start", "int((number + 1) * cut div (edits + 1)) AS end")
+    inside = places.where("start + shift >= 0 AND end + shift <= length(name)")
+    return inside.selectExpr("releaseYear", "name", "cut", "number", "substring(name, start + shift + 1, end - start) AS piece")
 
 
 def similar_names(names: DataFrame) -> DataFrame:
@@ -48,21 +53,13 @@ def similar_names(names: DataFrame) -> DataFrame:
     Returns ``releaseYear, name, other, edits``; ``name`` is the shorter, or the
     first in order. Names whose digits differ are parts of a series, not errors.
     """
-    size = F.length("name")
-    names = names.where(size >= CHARACTERS_PER_EDIT)
-    short = names.select("releaseYear", "name", F.explode(_pieces(F.col("name"), size, 0)).alias("piece"))
-    lengths = [size - less for less in range(MOST_EDITS + 1)]
-    moved = [
-        F.when((n >= CHARACTERS_PER_EDIT) & (allowed_edits(n) >= less), _pieces(F.col("name"), n, shift)).otherwise(F.array())
-        for less, n in enumerate(lengths)
-        for shift in range(-MOST_EDITS, MOST_EDITS + 1)
-    ]
-    long = names.select("releaseYear", F.col("name").alias("other"), F.explode(F.array_distinct(F.concat(*moved))).alias("piece")).where("piece IS NOT NULL")
+    names = names.where(F.length("name") >= CHARACTERS_PER_EDIT)
+    short, long = _pieces(names, moved=False), _pieces(names, moved=True).withColumnRenamed("name", "other")
     # Names of equal length meet in both orders; one is kept.
-    met = short.join(long, ["releaseYear", "piece"]).where((F.length("name") < F.length("other")) | (F.col("name") < F.col("other")))
+    met = short.join(long, ["releaseYear", "cut", "number", "piece"]).where((F.length("name") < F.length("other")) | (F.col("name") < F.col("other")))
     digits = [F.regexp_replace(c, "[^0-9]", "") for c in ("name", "other")]
     edits = F.levenshtein("name", "other", MOST_EDITS)
-    close = met.where(digits[0] == digits[1]).withColumn("edits", edits).where((F.col("edits") > 0) & (F.col("edits") <= allowed_edits(size)))
+    close = met.where(digits[0] == digits[1]).withColumn("edits", edits).where((F.col("edits") > 0) & (F.col("edits") <= allowed_edits(F.length("name"))))
     return close.select("releaseYear", "name", "other", "edits").distinct()
 
 
@@ -90,3 +87,21 @@ def misspelt_titles(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         (-wrong["n"]).alias("misspeltRatingCount"),
         "edits",
     )
+
+
+#: Compares bytes, so names beyond ASCII may be further apart than in the report.
+MISSPELT_TITLES_SQL = """
+WITH keys AS (
+    SELECT DISTINCT movieId, CAST(regexp_extract(title, '\\(([0-9]{4})\\)', 1) AS INTEGER) AS releaseYear,
+           trim(regexp_replace(lower(regexp_extract(title, '^(.*?)\\([0-9]{4}\\)', 1, 's')), '\\s+', ' ', 'g')) AS name
+    FROM movies WHERE regexp_matches(title, '\\([0-9]{4}\\)')),
+names AS (
+    SELECT DISTINCT movieId, releaseYear, regexp_replace(regexp_replace(name, '^(.*), (the|an?)$', '\\2 \\1'), '^(the|an?) +(.)', '\\2') AS name
+    FROM keys WHERE name <> ''),
+counts AS (
+    SELECT releaseYear, name, count(r.movieId) AS n FROM names LEFT JOIN ratings r USING (movieId) GROUP BY ALL)
+SELECT a.releaseYear, a.name, a.n AS ratingCount, b.name AS misspelt, b.n AS misspeltRatingCount, levenshtein(a.name, b.name) AS edits
+FROM counts a JOIN counts b ON a.releaseYear = b.releaseYear AND a.name <> b.name AND (a.n > b.n OR a.n = b.n AND a.name < b.name)
+WHERE regexp_replace(a.name, '[^0-9]', '', 'g') = regexp_replace(b.name, '[^0-9]', '', 'g')
+  AND levenshtein(a.name, b.name) <= least(2, floor(least(length(a.name), length(b.name)) / 5))
+"""

@@ -5,8 +5,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import rows_of
-from marquee.plans.spelling import catalogue_names, misspelt_titles, similar_names
+from conftest import duck, rows_of
+from marquee.plans.spelling import MISSPELT_TITLES_SQL, catalogue_names, misspelt_titles, similar_names
 
 
 def edits(a, b):
@@ -52,6 +52,13 @@ def test_tables(spark, data_root, size):
     assert rows_of(similar_names(names).collect()) == rows_of(plain([tuple(r) for r in names.collect()]))
 
 
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.1", "odd"])
+def test_report_matches_a_join_of_all_names(spark, data_root, size):
+    movies, ratings = (spark.read.parquet(f"{data_root}/{size}/{t}.parquet") for t in ("movies", "ratings"))
+    want = duck(f"{data_root}/{size}").execute(MISSPELT_TITLES_SQL).fetchall()
+    assert rows_of(misspelt_titles(movies, ratings).collect()) == rows_of(want)
+
+
 def test_the_name_with_more_ratings_is_right(spark):
     titles = [(1, "The Lantern Keeper (1999)"), (2, "Lantern Kepeer, The (1999)"), (3, "Lantern Keeper (2001)"), (4, "Part 2 of it (1999)"), (5, "Part 3 of it (1999)")]
     titles += [(6, "Up (1999)"), (7, "It (1999)"), (8, None), (9, "No year"), (10, "lantern  KEEPER (1999)")]
