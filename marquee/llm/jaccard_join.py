@@ -25,8 +25,10 @@ from marquee.session import checkpointed, read_table, run_dir
 SHINGLE = 5
 #: Two documents link when their shingle sets share at least this many hundredths of their union.
 PERCENT = 75
-#: Groups of more sets are joined in square cells of this many sets a side.
+#: Groups of more sets are joined in parts, and then in cells of up to twice as many sets where these leave some apart.
 CELL = 1500
+#: So many sets of a large group are in each of its parts.
+SHARED = 16
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,20 +138,8 @@ def _rare_shingles(docs: DataFrame, key: str, text: str) -> DataFrame:
     return blocks.map(choose, "id long, text binary, n_shingles long, shingles binary, rare array<long>")
 
 
-def _links(sets: DataFrame) -> DataFrame:
-    """Links (``a``, ``b``) between the distinct ``sets`` (``id``, ``shingles``, ``rare``)."""
-    shared = sets.select("id", F.explode("rare").alias("shingle"))
-    least = shared.groupBy("shingle").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
-    groups = components(shared.join(least, "shingle").select(F.col("id").alias("a"), "b"))
-    groups = groups.union(groups.select("component", "component").distinct()).toDF("id", "group")
-    sides = groups.groupBy("group").agg(F.ceil(F.count("*") / CELL).cast("int").alias("sides"))
-    own = F.pmod(F.xxhash64("id"), F.col("sides")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("sides") - 1))
-    placed = groups.join(sides, "group").select("id", "group", "sides", own.alias("own"), other.alias("other"))
-    cell = F.struct("group", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column"))
-    parts = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    task = F.when(F.col("sides") == 1, F.pmod(F.xxhash64("group"), F.lit(parts))).otherwise(F.xxhash64(cell))
-    cells = sets.join(placed, "id").select(task.alias("task"), F.xxhash64(cell).alias("cell"), "id", "shingles")
+def _joined(sets: DataFrame, cells: DataFrame) -> DataFrame:
+    """Links between the ``sets`` that share a cell; ``cells`` deals ids to a ``task`` and a ``cell`` in it."""
 
     def join(table: pa.Table) -> pa.Table:
         table = table.sort_by([("cell", "ascending"), ("id", "ascending")])
@@ -161,7 +151,58 @@ def _links(sets: DataFrame) -> DataFrame:
             found += [(ids[a + i], ids[a + j]) for i, j in linked(own)]
         return pa.table([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
-    return cells.groupBy("task").applyInArrow(join, "a long, b long")
+    return sets.select("id", "shingles").join(cells, "id").groupBy("task").applyInArrow(join, "a long, b long")
+
+
+def _parts(large: DataFrame) -> DataFrame:
+    """Cells of about a third of ``CELL`` sets for the groups in ``large``, each with the same few sets of its group.
+
+    Near copies of one text mostly hang together through these shared sets.
+    """
+    count = F.ceil(F.col("n") * 3 / CELL).cast("int")
+    own = large.select("id", "group", F.pmod(F.xxhash64("id"), count).cast("int").alias("part"))
+    few = large.groupBy("group", "n", F.pmod("id", F.lit(SHARED))).agg(F.min("id").alias("id"))
+    few = few.select("id", "group", F.explode(F.sequence(F.lit(0), count - 1)).alias("part"))
+    cell = F.xxhash64("group", "part")
+    return own.union(few).distinct().select("id", cell.alias("task"), cell.alias("cell"))
+
+
+def _apart(large: DataFrame, links: DataFrame) -> DataFrame:
+    """Cells for all pairs of sets in one group that ``links`` leave apart.
+
+    The largest connected piece of each group is not compared with itself, so
+    the work grows with the group times the sets outside that piece.
+    """
+    pieces = large.join(components(links).withColumnRenamed("node", "id"), "id", "left")
+    pieces = checkpointed(pieces.select("id", "group", F.coalesce("component", "id").alias("piece")))
+    sizes = pieces.groupBy("group", "piece").agg(F.count("*").alias("size"))
+    sizes = sizes.groupBy("group").agg(F.max(F.struct("size", "piece")).alias("main"), F.sum("size").alias("n")).where("main.size < n")
+    rest, main = F.ceil((F.col("n") - F.col("main.size")) / CELL).cast("int"), F.ceil(F.col("main.size") / CELL).cast("int")
+    sizes = sizes.select("group", F.col("main.piece").alias("main"), rest.alias("rest"), main.alias("parts"))
+    inside = F.col("piece") == F.col("main")
+    own = F.when(inside, F.col("rest") + F.pmod(F.xxhash64("id"), "parts")).otherwise(F.pmod(F.xxhash64("id"), "rest")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("rest") - 1 + F.when(inside, 0).otherwise(F.col("parts"))))
+    placed = pieces.join(sizes, "group").select("id", "group", own.alias("own"), other.alias("other"))
+    cell = F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other"))
+    return placed.select("id", cell.alias("task"), cell.alias("cell"))
+
+
+def _links(sets: DataFrame) -> DataFrame:
+    """Links (``a``, ``b``) that connect the distinct ``sets`` (``id``, ``shingles``, ``rare``) as all links do."""
+    shared = sets.select("id", F.explode("rare").alias("shingle"))
+    least = shared.groupBy("shingle").agg(F.min("id").alias("b"), F.count("*").alias("n")).where("n > 1")
+    groups = components(shared.join(least, "shingle").select(F.col("id").alias("a"), "b"))
+    groups = groups.union(groups.select("component", "component").distinct()).toDF("id", "group")
+    groups = checkpointed(groups.join(groups.groupBy("group").agg(F.count("*").alias("n")), "group"))
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    task = F.pmod(F.xxhash64("group"), F.lit(tasks))
+    cells = groups.where(F.col("n") <= CELL).select("id", task.alias("task"), F.xxhash64("group").alias("cell"))
+    large = groups.where(F.col("n") > CELL)
+    if large.isEmpty():
+        return _joined(sets, cells)
+    links = checkpointed(_joined(sets, cells.union(_parts(large))))
+    apart = checkpointed(_apart(large, links))
+    return links if apart.isEmpty() else links.union(_joined(sets, apart))
 
 
 def _firsts(docs: DataFrame, key: str, text: str) -> DataFrame:
