@@ -38,6 +38,7 @@ DAY_USER_SCHEMA = (
     "dayStart TIMESTAMP, userId BIGINT, ratingRows BIGINT, ratingSum DOUBLE, ratedCount BIGINT"
 )
 DAY_MOVIE_SCHEMA = "dayStart TIMESTAMP, movieId BIGINT, ratingRows BIGINT"
+SESSION_SCHEMA = "userId BIGINT, sessionStart TIMESTAMP, lastRating TIMESTAMP, ratingRows BIGINT, ratingSum DOUBLE, ratedCount BIGINT"
 HOURLY_SCHEMA = "windowStart TIMESTAMP, windowEnd TIMESTAMP, ratingRows BIGINT"
 
 
@@ -231,6 +232,39 @@ def streamed_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
+def run_rating_sessions(ratings_stream: DataFrame, out_dir: str, gap: str = "30 minutes", watermark: str = "5 days") -> None:
+    """Write each rater's sessions, split by ``gap`` of inactivity, once they are closed.
+
+    A late row can join two open sessions into one. A session closes, and is
+    written once, when the watermark has passed its end; rows that come later than
+    the watermark are dropped. A rating that is sent again (same rater, movie and
+    time) counts once. State holds only what the watermark has not passed.
+    """
+    out_dir = out_dir.rstrip("/")
+    once = (
+        _with_event_time(ratings_stream)
+        .withWatermark(EVENT_TIME, watermark)
+        .dropDuplicatesWithinWatermark(["userId", "movieId", "timestamp"])
+    )
+    sessions = (
+        once.groupBy(F.session_window(EVENT_TIME, gap).alias("w"), F.col("userId").cast("bigint").alias("userId"))
+        .agg(
+            F.max(EVENT_TIME).alias("lastRating"),
+            F.count(F.lit(1)).alias("ratingRows"),
+            F.sum("rating").alias("ratingSum"),
+            F.count("rating").alias("ratedCount"),
+        )
+        .select("userId", F.col("w.start").alias("sessionStart"), "lastRating", "ratingRows", "ratingSum", "ratedCount")
+    )
+    run_to_end(sessions, lambda batch, batch_id: write_batch(batch, batch_id, f"{out_dir}/sessions"), f"{out_dir}/_checkpoint")
+
+
+def streamed_rating_sessions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All sessions that are closed so far."""
+    closed = read_batches(spark, f"{out_dir.rstrip('/')}/sessions", SESSION_SCHEMA)
+    return with_mean(closed).select("userId", "sessionStart", "lastRating", "ratingRows", "avgRating")
+
+
 # -- reference SQL ------------------------------------------------------------------------
 
 STREAMING_RATINGS_INGEST_SQL = """

@@ -143,3 +143,28 @@ def test_tables_stored_as_parts_stream_like_single_files(spark, data_root, scrat
     spark.read.parquet(f"{single}/ratings.parquet").repartition(3).write.parquet(f"{scratch}/ratings.parquet")
     one, parts = (sorted(map(tuple, jobs.streaming_movie_totals(spark, x).select("movieId", "rowCount").collect()), key=str) for x in (single, scratch))
     assert one == parts
+
+
+def test_late_ratings_join_open_sessions(spark, scratch):
+    inbox, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    minute = 60
+    first = [(1, 1, 4.0, T0), (1, 2, None, T0 + 50 * minute), (2, 1, 3.0, T0), (2, 3, 5.0, T0 + 31 * minute), (2, 3, 5.0, None), (None, 1, 1.0, T0)]
+    # The first row joins both sessions of rater 1; the second was sent before.
+    second = [(1, 3, 2.0, T0 + 25 * minute), (2, 1, 3.0, T0), (3, 1, 2.5, T0 + 20 * DAY)]
+    # Rater 1's row is later than the watermark by now, and rater 4's session stays open.
+    third = [(1, 9, 1.0, T0 + 26 * minute), (4, 1, 4.0, T0 + 40 * DAY)]
+    fourth = [(1, 8, 1.0, T0 + 27 * minute)]
+    for rows in (first, second, third, fourth):
+        spark.createDataFrame(rows, RATINGS_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+        stream_jobs.run_rating_sessions(stream_jobs.file_stream(spark, inbox), out)
+    got = [
+        (r.userId or 0, int(r.sessionStart.timestamp()) - T0, int(r.lastRating.timestamp()) - T0, r.ratingRows, r.avgRating)
+        for r in stream_jobs.streamed_rating_sessions(spark, out).collect()
+    ]
+    assert sorted(got) == [
+        (0, 0, 0, 1, 1.0),
+        (1, 0, 50 * minute, 3, 3.0),
+        (2, 0, 0, 1, 3.0),
+        (2, 31 * minute, 31 * minute, 1, 5.0),
+        (3, 20 * DAY, 20 * DAY, 1, 2.5),
+    ]
