@@ -83,6 +83,12 @@ def _automata() -> dict[str, Automaton]:
     return {label: Automaton(text) for label, text in TEMPLATES.items()}
 
 
+@lru_cache(maxsize=1)
+def _starts() -> set[bytes]:
+    """All words that a template can begin with."""
+    return set().union(*(automaton.starts for automaton in _automata().values()))
+
+
 def _places(phrase: bytes, line: bytes) -> list[int]:
     """Numbers of the words at which ``phrase`` stands in words joined and framed by spaces."""
     out, at, seen, done = [], line.find(b" " + phrase + b" "), 0, 0
@@ -102,10 +108,9 @@ def scan_text(text: bytes) -> tuple:
     found = {label: _places(phrase.encode(), line) for phrase, label in PHRASES.items()}
     places = [p for each in found.values() for p in each]
     base = sorted(label for label, each in found.items() if each)
-    full = set()
+    full, begins = set(), {word: _places(word, line) for word in _starts() if b" " + word + b" " in line}
     for label, automaton in _automata().items():
-        starts = [p for word in automaton.starts if b" " + word + b" " in line for p in _places(word, line)]
-        if any(automaton.match(words, p) is not None for p in starts):
+        if any(automaton.match(words, p) is not None for word in automaton.starts & begins.keys() for p in begins[word]):
             full.add(label)
     score = 1.0 if full else NAMED if base else 0.0
     bounds = (min(places), max(places)) if places else (None, None)

@@ -2,7 +2,8 @@
 
 Words stand for themselves. ``<<optional>> ... <<end>>`` may be left out, and
 ``<<any N>>`` stands for up to N words of any kind. The wording follows the
-published license texts.
+published license texts. Some long licenses are known by the notice that they
+prescribe, which their full text holds too, or by a clause of their own.
 """
 
 from marquee.llm.gpl_terms import GPL_2, GPL_3
@@ -17,6 +18,35 @@ TEMPLATES = {
         <<optional>>either<<end>> version 2 <<optional>>of the license<<end>> <<optional>>or at your option any later version<<end>>""",
     "gpl-3.0-notice": """modify it under the terms of the gnu general public license as published by the free software foundation
         <<optional>>either<<end>> version 3 <<optional>>of the license<<end>> <<optional>>or at your option any later version<<end>>""",
+    "gpl-1.0-notice": """modify it under the terms of the gnu general public license as published by the free software foundation
+        <<optional>>either<<end>> version 1 <<optional>>or at your option any later version<<end>>""",
+    "lgpl-2.0-notice": """modify it under the terms of the gnu library general public license as published by the free software
+        foundation <<optional>>either<<end>> version 2 <<optional>>of the license<<end>> <<optional>>or at your option any later version<<end>>""",
+    "lgpl-2.1-notice": """modify it under the terms of the gnu lesser general public license as published by the free software
+        foundation <<optional>>either<<end>> version 2 1 <<optional>>of the license<<end>> <<optional>>or at your option any later version<<end>>""",
+    "lgpl-3.0-notice": """modify it under the terms of the gnu lesser general public license as published by the free software
+        foundation <<optional>>either<<end>> version 3 <<optional>>of the license<<end>> <<optional>>or at your option any later version<<end>>""",
+    "lgpl-3.0-clause": """version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu
+        general public license supplemented by the additional permissions listed below""",
+    "gfdl-1.2-notice": """permission is granted to copy distribute and or modify this document under the terms of the gnu free
+        documentation license version 1 2 <<optional>>or any later version published by the free software foundation<<end>>""",
+    "gfdl-1.3-notice": """permission is granted to copy distribute and or modify this document under the terms of the gnu free
+        documentation license version 1 3 <<optional>>or any later version published by the free software foundation<<end>>""",
+    "mpl-1.1-notice": """contents of this file are subject to the mozilla public license version 1 1 <<optional>>the license<<end>> you may
+        not use this file except in compliance with the license""",
+    "mpl-2.0-notice": "source code form is subject to the terms of the mozilla public license v 2 0",
+    "cc0-1.0-notice": "extent possible under law <<any 20>> waived all copyright and related or neighboring rights to",
+    "cc0-1.0-clause": """affirmer hereby overtly fully permanently irrevocably and unconditionally waives abandons and surrenders all of
+        affirmer s copyright and related rights""",
+    "artistic-1.0-clause": """verbatim copies of the source form of the standard version of this package without restriction provided that
+        you duplicate all of the original copyright notices and associated disclaimers""",
+    "unlicense": """free and unencumbered software released into the public domain anyone is free to copy modify publish use compile
+        sell or distribute this software either in source code form or as a compiled binary""",
+    "bsl-1.0-clause": """permission is hereby granted free of charge to any person or organization obtaining a copy of the software and
+        accompanying documentation covered by this license the software to use reproduce display distribute execute and
+        transmit the software""",
+    "zlib-clause": """altered source versions must be plainly marked as such and must not be misrepresented as being the original
+        software""",
     "gpl-2.0-text": GPL_2,
     "gpl-3.0-text": GPL_3,
     "mit-notice": "released under the mit license",

@@ -65,3 +65,19 @@ def test_published_gpl_wording(version):
     if not published.exists():
         pytest.skip("the full text is not installed")
     assert f"gpl-{version}.0-text" in scan_text(published.read_bytes())[5].split(",")
+
+
+@pytest.mark.parametrize(
+    ("name", "label"),
+    [
+        ("Apache-2.0", "apache-2.0"), ("Artistic", "artistic-1.0-clause"), ("BSD", "bsd-text"), ("CC0-1.0", "cc0-1.0-clause"),
+        ("GFDL-1.2", "gfdl-1.2-notice"), ("GFDL-1.3", "gfdl-1.3-notice"), ("GPL-1", "gpl-1.0-notice"), ("LGPL-2", "lgpl-2.0-notice"),
+        ("LGPL-2.1", "lgpl-2.1-notice"), ("LGPL-3", "lgpl-3.0-clause"), ("MPL-1.1", "mpl-1.1-notice"), ("MPL-2.0", "mpl-2.0-notice"),
+    ],
+)
+def test_published_texts(name, label):
+    published = Path(f"/usr/share/common-licenses/{name}")
+    if not published.exists():
+        pytest.skip("the full text is not installed")
+    labels = [x for x in scan_text(published.read_bytes())[5].split(",") if x in TEMPLATES]
+    assert labels == [label]
