@@ -1,9 +1,13 @@
 """Catalogue names that differ by typing errors.
 
-Two names that are few edits apart have a piece in common: cut the shorter one
-into one piece more than edits are allowed, and at least one piece is untouched
-and stands in the longer name, moved by no more places than there are edits. So
-names meet in a join on year, length and piece, not each with each.
+Two names that are few edits apart become the same text when at most as many
+characters are taken out of each. So names meet in a join on year and what is
+left of them: the rows grow with the names, and names meet only if they are
+nearly alike, however many words they share.
+
+A long name leaves too many such texts. It is cut into one piece more than edits
+are allowed instead: at least one piece is untouched and stands in the other name,
+moved by no more places than there are edits.
 """
 
 from __future__ import annotations
@@ -11,11 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.skew import shuffle_partitions
 from marquee.operators.totals import movie_totals
 from marquee.plans.films import film_key
 
 #: A name may have one edit for every so many characters, up to the most.
 CHARACTERS_PER_EDIT, MOST_EDITS = 5, 2
+#: Names of so many characters are compared by pieces.
+LONG = 40
 
 
 def allowed_edits(length: Column) -> Column:
@@ -30,21 +37,33 @@ def catalogue_names(movies: DataFrame) -> DataFrame:
     return movies.select("movieId", F.substring(key, 1, 4).cast("int").alias("releaseYear"), name.alias("name")).where("name IS NOT NULL").distinct()
 
 
-def _pieces(names: DataFrame, moved: bool) -> DataFrame:
-    """A row for each piece (``cut, number, piece``) of each name.
+def _shortened(names: DataFrame) -> DataFrame:
+    """Each name with every text (``rest``) left of it with no more characters taken out than edits are allowed."""
 
-    A name is cut as names of its own length are. With ``moved`` it is cut as
-    all names are that may be shorter by some edits, at every place to which
-    edits may have moved the piece.
+    def without(place: str) -> Column:
+        return F.expr(f"concat(substring(rest, 1, {place} - 1), substring(rest, {place} + 1))")
+
+    # Place 0 takes out nothing; the second character stands before the first.
+    first = names.withColumn("rest", F.col("name")).withColumn("i", F.explode(F.sequence(F.lit(0), F.length("name"))))
+    first = first.withColumn("rest", F.when(F.col("i") > 0, without("i")).otherwise(F.col("rest")))
+    more = F.when((F.col("i") > 1) & (allowed_edits(F.length("name")) > 1), F.sequence(F.lit(0), F.col("i") - 1)).otherwise(F.array(F.lit(0)))
+    second = first.withColumn("j", F.explode(more))
+    return second.select(*names.columns, F.when(F.col("j") > 0, without("j")).otherwise(F.col("rest")).alias("rest"))
+
+
+def _pieces(names: DataFrame) -> DataFrame:
+    """Each name with its pieces (``cut, number, piece``).
+
+    It is cut as all names are that may be shorter by some edits, at every place
+    to which edits may have moved the piece.
     """
-    less = F.explode(F.sequence(F.lit(0), F.lit(MOST_EDITS if moved else 0)))
-    cuts = names.select("releaseYear", "name", less.alias("less")).withColumn("cut", F.length("name") - F.col("less"))
+    cuts = names.withColumn("less", F.explode(F.sequence(F.lit(0), F.lit(MOST_EDITS)))).withColumn("cut", F.length("name") - F.col("less"))
     cuts = cuts.withColumn("edits", allowed_edits(F.col("cut"))).where("less <= edits")
-    shift = F.explode(F.sequence(-F.col("edits"), F.col("edits"))) if moved else F.lit(0)
-    places = cuts.withColumn("shift", shift).withColumn("number", F.explode(F.sequence(F.lit(0), F.col("edits"))))
+    places = cuts.withColumn("shift", F.explode(F.sequence(-F.col("edits"), F.col("edits"))))
+    places = places.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("edits"))))
     places = places.selectExpr("*", "int(number * cut div (edits + 1)) AS start", "int((number + 1) * cut div (edits + 1)) AS end")
     inside = places.where("start + shift >= 0 AND end + shift <= length(name)")
-    return inside.selectExpr("releaseYear", "name", "cut", "number", "substring(name, start + shift + 1, end - start) AS piece")
+    return inside.select(*names.columns, "cut", "number", F.expr("substring(name, start + shift + 1, end - start)").alias("piece"))
 
 
 def similar_names(names: DataFrame) -> DataFrame:
@@ -53,13 +72,21 @@ def similar_names(names: DataFrame) -> DataFrame:
     Returns ``releaseYear, name, other, edits``; ``name`` is the shorter, or the
     first in order. Names whose digits differ are parts of a series, not errors.
     """
-    names = names.where(F.length("name") >= CHARACTERS_PER_EDIT)
-    short, long = _pieces(names, moved=False), _pieces(names, moved=True).withColumnRenamed("name", "other")
-    # Names of equal length meet in both orders; one is kept.
-    met = short.join(long, ["releaseYear", "cut", "number", "piece"]).where((F.length("name") < F.length("other")) | (F.col("name") < F.col("other")))
-    digits = [F.regexp_replace(c, "[^0-9]", "") for c in ("name", "other")]
+    names = names.where(F.length("name") >= CHARACTERS_PER_EDIT).withColumn("digits", F.regexp_replace("name", "[^0-9]", ""))
+    # Few bytes of names become many keys, so they are dealt to all tasks first.
+    names = names.repartition(shuffle_partitions(names), "name")
+    own = ("releaseYear", "name", "digits")
+    short = _shortened(names.where(F.length("name") < LONG + MOST_EDITS)).select(*own, F.xxhash64("releaseYear", "digits", "rest").alias("key"))
+    long = _pieces(names.where(F.length("name") >= LONG)).select(*own, F.xxhash64("releaseYear", "digits", "cut", "number", "piece").alias("key"))
+    keys = short.union(long).select("releaseYear", "name", "digits", "key").distinct()
+    # A name has hundreds of keys, too many to send whole to each task, whatever the size of the names suggests.
+    others = keys.select("key", "releaseYear", "digits", F.col("name").alias("other"))
+    met = keys.join(others.hint("merge"), ["key", "releaseYear", "digits"])
+    # Names meet in both orders; one is kept.
+    length, other = F.length("name"), F.length("other")
+    met = met.where((length < other) | ((length == other) & (F.col("name") < F.col("other"))))
     edits = F.levenshtein("name", "other", MOST_EDITS)
-    close = met.where(digits[0] == digits[1]).withColumn("edits", edits).where((F.col("edits") > 0) & (F.col("edits") <= allowed_edits(F.length("name"))))
+    close = met.withColumn("edits", edits).where((F.col("edits") > 0) & (F.col("edits") <= allowed_edits(F.length("name"))))
     return close.select("releaseYear", "name", "other", "edits").distinct()
 
 

@@ -59,6 +59,18 @@ def test_report_matches_a_join_of_all_names(spark, data_root, size):
     assert rows_of(misspelt_titles(movies, ratings).collect()) == rows_of(want)
 
 
+def test_names_that_share_words_only_do_not_meet(spark):
+    names = spark.createDataFrame([(1999, f"silent {a}{b} lantern") for a in "abcdefghij" for b in ("wharf", "orchard", "quarry")], "releaseYear int, name string")
+    plan = similar_names(names)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+    assert similar_names(names).count() == 3 * 45
+
+
+def test_a_long_name_of_one_letter_is_compared_once(spark):
+    names = spark.createDataFrame([(1999, "a" * 400), (1999, "a" * 402)], "releaseYear int, name string")
+    assert [r.edits for r in similar_names(names).collect()] == [2]
+
+
 def test_the_name_with_more_ratings_is_right(spark):
     titles = [(1, "The Lantern Keeper (1999)"), (2, "Lantern Kepeer, The (1999)"), (3, "Lantern Keeper (2001)"), (4, "Part 2 of it (1999)"), (5, "Part 3 of it (1999)")]
     titles += [(6, "Up (1999)"), (7, "It (1999)"), (8, None), (9, "No year"), (10, "lantern  KEEPER (1999)")]
