@@ -7,8 +7,10 @@ checkpoint. Outputs go through the exactly-once sinks of
 
 * ingestion appends each micro-batch's kept rows to a table and its
   rejected rows to a quarantine;
-* running aggregates keep their state in Spark's state store, emit changed
-  keys in update mode, and are read back as the newest row per key.
+* running totals that never drop a late row add up each micro-batch by itself
+  and are read back as sums over all batches, so no state grows with the log;
+* hourly counts keep their state in Spark's state store behind a watermark, emit
+  changed keys in update mode, and are read back as the newest row per key.
 
 Event time is the ``timestamp`` column (epoch seconds); windows are aligned
 to UTC midnight.
@@ -16,6 +18,8 @@ to UTC midnight.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +29,7 @@ from marquee.plans import sqlparts
 from marquee.plans.reports import genre_summary
 from marquee.sources.catalogue import classify_catalogue_lines
 from marquee.sources.ratings import RATING_COLUMNS, validated_ratings
-from marquee.streaming.sinks import read_batches, read_latest, run_to_end, write_batch
+from marquee.streaming.sinks import read_batches, read_latest, read_sums, run_to_end, write_batch
 
 EVENT_TIME = "eventTime"
 
@@ -131,22 +135,35 @@ def _run_update(aggregate: DataFrame, out_dir: str) -> None:
     )
 
 
+def _run_totals(stream: DataFrame, totals: Callable[[DataFrame], DataFrame], out_dir: str) -> None:
+    """Write the ``totals`` of each micro-batch to ``out_dir/totals``, to be added up when read."""
+    out_dir = out_dir.rstrip("/")
+    run_to_end(
+        stream,
+        lambda batch, batch_id: write_batch(totals(batch), batch_id, f"{out_dir}/totals"),
+        f"{out_dir}/_checkpoint",
+    )
+
+
 def run_movie_totals(ratings_stream: DataFrame, out_dir: str) -> None:
     """Keep per-movie totals of the arriving ratings; no row is dropped as late."""
-    totals = (
-        ratings_stream.where(F.col("movieId").isNotNull())
-        .groupBy(F.col("movieId").cast("bigint").alias("movieId"))
-        .agg(
-            F.sum("rating").alias("ratingSum"),
-            F.count("rating").alias("ratedCount"),
-            F.count(F.lit(1)).alias("rowCount"),
+
+    def totals(ratings: DataFrame) -> DataFrame:
+        return (
+            ratings.where(F.col("movieId").isNotNull())
+            .groupBy(F.col("movieId").cast("bigint").alias("movieId"))
+            .agg(
+                F.sum("rating").alias("ratingSum"),
+                F.count("rating").alias("ratedCount"),
+                F.count(F.lit(1)).alias("rowCount"),
+            )
         )
-    )
-    _run_update(totals, out_dir)
+
+    _run_totals(ratings_stream, totals, out_dir)
 
 
 def streamed_movie_totals(spark: SparkSession, out_dir: str) -> DataFrame:
-    totals = read_latest(spark, f"{out_dir.rstrip('/')}/state", MOVIE_TOTALS_SCHEMA, ["movieId"])
+    totals = read_sums(spark, f"{out_dir.rstrip('/')}/totals", MOVIE_TOTALS_SCHEMA, ["movieId"])
     return with_mean(totals)
 
 
@@ -161,21 +178,24 @@ def streamed_genre_summary(spark: SparkSession, movies: DataFrame, out_dir: str)
 
 def run_daily_counts(ratings_stream: DataFrame, out_dir: str) -> None:
     """Keep per (UTC day, rater) counts, from which daily rows and distinct raters follow."""
-    per_day_user = (
-        _with_event_time(ratings_stream)
-        .groupBy(F.window(EVENT_TIME, "1 day").start.alias("dayStart"), F.col("userId").cast("bigint"))
-        .agg(
-            F.count(F.lit(1)).alias("ratingRows"),
-            F.sum("rating").alias("ratingSum"),
-            F.count("rating").alias("ratedCount"),
+
+    def totals(ratings: DataFrame) -> DataFrame:
+        return (
+            _with_event_time(ratings)
+            .groupBy(F.window(EVENT_TIME, "1 day").start.alias("dayStart"), F.col("userId").cast("bigint").alias("userId"))
+            .agg(
+                F.count(F.lit(1)).alias("ratingRows"),
+                F.sum("rating").alias("ratingSum"),
+                F.count("rating").alias("ratedCount"),
+            )
         )
-    )
-    _run_update(per_day_user, out_dir)
+
+    _run_totals(ratings_stream, totals, out_dir)
 
 
 def streamed_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    per_day_user = read_latest(
-        spark, f"{out_dir.rstrip('/')}/state", DAY_USER_SCHEMA, ["dayStart", "userId"]
+    per_day_user = read_sums(
+        spark, f"{out_dir.rstrip('/')}/totals", DAY_USER_SCHEMA, ["dayStart", "userId"]
     )
     days = per_day_user.groupBy("dayStart").agg(
         F.sum("ratingRows").alias("ratingRows"),
@@ -188,18 +208,21 @@ def streamed_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_daily_movie_counts(ratings_stream: DataFrame, out_dir: str) -> None:
     """Keep per (UTC day, movie) counts, from which longer windows are added up."""
-    counts = (
-        _with_event_time(ratings_stream)
-        .where(F.col("movieId").isNotNull())
-        .groupBy(F.window(EVENT_TIME, "1 day").start.alias("dayStart"), F.col("movieId").cast("bigint"))
-        .agg(F.count(F.lit(1)).alias("ratingRows"))
-    )
-    _run_update(counts, out_dir)
+
+    def totals(ratings: DataFrame) -> DataFrame:
+        return (
+            _with_event_time(ratings)
+            .where(F.col("movieId").isNotNull())
+            .groupBy(F.window(EVENT_TIME, "1 day").start.alias("dayStart"), F.col("movieId").cast("bigint").alias("movieId"))
+            .agg(F.count(F.lit(1)).alias("ratingRows"))
+        )
+
+    _run_totals(ratings_stream, totals, out_dir)
 
 
 def streamed_weekly_top_movie(spark: SparkSession, out_dir: str) -> DataFrame:
     """The most-rated movie of every seven-day window sliding by a day."""
-    days = read_latest(spark, f"{out_dir.rstrip('/')}/state", DAY_MOVIE_SCHEMA, ["dayStart", "movieId"])
+    days = read_sums(spark, f"{out_dir.rstrip('/')}/totals", DAY_MOVIE_SCHEMA, ["dayStart", "movieId"])
     counts = (
         days.groupBy(F.window("dayStart", "7 days", "1 day").alias("w"), "movieId")
         .agg(F.sum("ratingRows").alias("ratingRows"))

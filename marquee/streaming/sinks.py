@@ -4,8 +4,8 @@ Every micro-batch is written to its own folder ``batch=<id>`` with
 overwrite. After a failure Spark replays the unfinished batch with the same
 id and the same rows (the offsets are in the checkpoint), so the replay
 replaces the partial output instead of adding to it. Readers see the union
-of all batches, or for aggregations emitted in update mode, the newest row
-of every key.
+of all batches, the sums over all batches, or for aggregations emitted in
+update mode, the newest row of every key.
 """
 
 from __future__ import annotations
@@ -63,6 +63,13 @@ def read_latest(spark: SparkSession, path: str, schema: StructType | str, keys:
     return latest.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
 
 
+def read_sums(spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str]) -> DataFrame:
+    """Totals of every key over all batches, each of which holds its own totals."""
+    schema = _as_struct(spark, schema)
+    sums = [F.sum(f.name).alias(f.name) for f in schema.fields if f.name not in keys]
+    return read_batches(spark, path, schema).groupBy(*keys).agg(*sums)
+
+
 def run_to_end(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],

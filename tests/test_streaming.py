@@ -102,6 +102,16 @@ def test_watermark_drops_rows_that_arrive_a_day_late(spark, scratch):
     assert got == {float(hour): 3, float(hour + 3600): 1}
 
 
+def test_daily_counts_add_up_over_restarts_without_state(spark, scratch):
+    inbox, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    for rows in ([(1, 1, 4.0, T0), (2, 1, None, T0 + 5), (None, 1, 1.0, T0)], [(1, 2, 2.0, T0 + 9), (1, 1, 5.0, T0 + DAY), (3, 1, 5.0, None)]):
+        spark.createDataFrame(rows, RATINGS_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+        stream_jobs.run_daily_counts(stream_jobs.file_stream(spark, inbox), out)
+    got = sorted((int(r.dayStart.timestamp()) - T0, r.ratingRows, r.raters, r.avgRating) for r in stream_jobs.streamed_daily_counts(spark, out).collect())
+    assert got == [(0, 4, 3, 2.33), (DAY, 1, 1, 5.0)]
+    assert not os.path.exists(os.path.join(out, "_checkpoint", "state"))
+
+
 def test_weekly_windows_slide_by_a_day(spark, scratch):
     inbox, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
     rows = [(1, 5, 4.0, T0), (2, 5, 4.0, T0 + 1), (3, 6, 4.0, T0 + 2), (4, 6, 4.0, T0 + 3 * DAY)]
