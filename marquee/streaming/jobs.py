@@ -20,18 +20,20 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import best_per_group
 from marquee.operators.totals import with_mean
 from marquee.plans import sqlparts
 from marquee.plans.reports import genre_summary
+from marquee.session import checkpointed
 from marquee.sources.catalogue import classify_catalogue_lines
 from marquee.sources.ratings import RATING_COLUMNS, validated_ratings
 from marquee.streaming.sinks import read_batches, read_latest, read_sums, run_to_end, write_batch
 
 EVENT_TIME = "eventTime"
+DAY_SECONDS = 86400
 
 TYPED_RATINGS_SCHEMA = "userId INT, movieId INT, rating DOUBLE, timestamp BIGINT"
 FEED_QUARANTINE_SCHEMA = "userId STRING, movieId STRING, rating STRING, timestamp STRING, reason STRING"
@@ -220,16 +222,31 @@ def run_daily_movie_counts(ratings_stream: DataFrame, out_dir: str) -> None:
     _run_totals(ratings_stream, totals, out_dir)
 
 
+def weekly_contenders(days: DataFrame) -> DataFrame:
+    """``windowStart, movieId`` of the movies that can be the most-rated one of a seven-day window.
+
+    The winner has at least as many ratings in the window as any movie on one of
+    its days, so on some day at least a seventh of that.
+    """
+    week = F.window("dayStart", "7 days", "1 day").start.alias("windowStart")
+    tops = days.groupBy("dayStart").agg(F.max("ratingRows").alias("top"))
+    tops = tops.select(week, "dayStart", "top").withColumn("top", F.max("top").over(Window.partitionBy("windowStart")))
+    least = tops.groupBy("dayStart").agg(F.min("top").alias("least"))
+    strong = days.join(least, "dayStart").where(F.col("ratingRows") * 7 >= F.col("least")).select(week, "dayStart", "movieId", "ratingRows")
+    able = strong.join(tops, ["windowStart", "dayStart"]).where(F.col("ratingRows") * 7 >= F.col("top"))
+    return able.select("windowStart", "movieId").distinct()
+
+
 def streamed_weekly_top_movie(spark: SparkSession, out_dir: str) -> DataFrame:
     """The most-rated movie of every seven-day window sliding by a day."""
-    days = read_sums(spark, f"{out_dir.rstrip('/')}/totals", DAY_MOVIE_SCHEMA, ["dayStart", "movieId"])
-    counts = (
-        days.groupBy(F.window("dayStart", "7 days", "1 day").alias("w"), "movieId")
-        .agg(F.sum("ratingRows").alias("ratingRows"))
-        .select(F.col("w.start").alias("windowStart"), F.col("w.end").alias("windowEnd"), "movieId", "ratingRows")
-    )
-    order = [F.col("ratingRows").desc(), F.col("movieId").asc()]
-    return best_per_group(counts, ["windowStart", "windowEnd"], order)
+    days = checkpointed(read_sums(spark, f"{out_dir.rstrip('/')}/totals", DAY_MOVIE_SCHEMA, ["dayStart", "movieId"]))
+    day = F.explode(F.sequence(F.lit(0), F.lit(6 * DAY_SECONDS), F.lit(DAY_SECONDS)))
+    able = weekly_contenders(days).withColumn("day", day)
+    able = able.withColumn("dayStart", F.timestamp_seconds(F.unix_seconds("windowStart") + F.col("day")))
+    counts = able.join(days, ["dayStart", "movieId"]).groupBy("windowStart", "movieId").agg(F.sum("ratingRows").alias("ratingRows"))
+    best = best_per_group(counts, ["windowStart"], [F.col("ratingRows").desc(), F.col("movieId").asc()])
+    end = F.timestamp_seconds(F.unix_seconds("windowStart") + 7 * DAY_SECONDS)
+    return best.select("windowStart", end.alias("windowEnd"), "movieId", "ratingRows")
 
 
 def run_hourly_counts(ratings_stream: DataFrame, out_dir: str, watermark: str = "1 day") -> None:

@@ -112,6 +112,28 @@ def test_daily_counts_add_up_over_restarts_without_state(spark, scratch):
     assert not os.path.exists(os.path.join(out, "_checkpoint", "state"))
 
 
+def test_only_movies_with_a_strong_day_are_added_up_over_weeks(spark, scratch):
+    days = [(d, 1, 1) for d in range(7)] + [(0, 2, 6), (3, 3, 7), (3, 4, 1), (20, 5, 1)]
+    rows = [(i, movie, 4.0, T0 + d * DAY + i) for d, movie, n in days for i in range(n)]
+    inbox, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    add_file(spark, rows, RATINGS_SCHEMA, inbox, "f")
+    stream_jobs.run_daily_movie_counts(stream_jobs.file_stream(spark, os.path.join(inbox, "f")), out)
+    got = {int(r.windowStart.timestamp() - T0) // DAY: (r.movieId, r.ratingRows) for r in stream_jobs.streamed_weekly_top_movie(spark, out).collect()}
+    want = {}
+    for w in range(-6, 21):
+        counts = {}
+        for d, movie, n in days:
+            if w <= d < w + 7:
+                counts[movie] = counts.get(movie, 0) + n
+        if counts:
+            want[w] = min(((-n, movie) for movie, n in counts.items()))
+    assert got == {w: (movie, -n) for w, (n, movie) in want.items()}
+    many = [(T0, 1, 70), (T0, 2, 10), (T0, 3, 9), (T0 + DAY, 3, 9)]
+    table = spark.createDataFrame(many, "day long, movieId long, ratingRows long").selectExpr("timestamp_seconds(day) AS dayStart", "movieId", "ratingRows")
+    at_start = stream_jobs.weekly_contenders(table).where(f"unix_seconds(windowStart) = {T0}")
+    assert sorted(r.movieId for r in at_start.collect()) == [1, 2]
+
+
 def test_weekly_windows_slide_by_a_day(spark, scratch):
     inbox, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
     rows = [(1, 5, 4.0, T0), (2, 5, 4.0, T0 + 1), (3, 6, 4.0, T0 + 2), (4, 6, 4.0, T0 + 3 * DAY)]
