@@ -114,22 +114,20 @@ def user_rating_sessions(ratings: DataFrame, gap_seconds: int = SESSION_GAP_SECO
     A session starts at a rater's first time and wherever the time exceeds
     the previous time by more than the gap; equal times stay together.
 
-    Rows are reduced to one per (user, second) and range-partitioned on
-    (user, time), so a rater with a large share of all rows spans many tasks
-    instead of one. Each task finds session starts among its own rows; a
-    table with one row per (task, user) carries each task's first and last
-    time, so the first row of a task is compared with the user's last time in
-    the task before, and session numbers continue across tasks. Distinct
-    movies are counted by joining the session numbers back to the rows on
-    (user, second).
+    Rows are range-partitioned on (user, time), so a rater with a large share of
+    all rows spans many tasks instead of one. Each task finds session starts
+    among its own rows; a table with one row per (task, user) carries each
+    task's first and last time, so the first row of a task is compared with the
+    user's last time in the task before, and session numbers continue across
+    tasks. Each session is added up per movie first, which counts its distinct
+    movies without a join.
     """
-    timed = ratings.where(F.col("timestamp").isNotNull())
-    per_second = timed.groupBy("userId", "timestamp").agg(F.count(F.lit(1)).alias("rows"))
+    timed = ratings.where(F.col("timestamp").isNotNull()).select("userId", "timestamp", "movieId")
     tasks = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds come from a sample, so the task of each row is fixed once
     # by a checkpoint before two branches read it.
     ranged = checkpointed(
-        per_second.repartitionByRange(tasks, "userId", "timestamp").withColumn("_task", F.spark_partition_id())
+        timed.repartitionByRange(tasks, "userId", "timestamp").withColumn("_task", F.spark_partition_id())
     )
 
     in_task = Window.partitionBy("_task", "userId").orderBy("timestamp")
@@ -160,21 +158,21 @@ def user_rating_sessions(ratings: DataFrame, gap_seconds: int = SESSION_GAP_SECO
     numbered = local.join(bounds, ["_task", "userId"]).select(
         "userId",
         "timestamp",
-        "rows",
+        "movieId",
         (F.col("_before") + F.col("_first_start") + F.col("_inner_so_far")).alias("session"),
     )
-    sessions = numbered.groupBy("userId", "session").agg(
+    per_movie = numbered.groupBy("userId", "session", "movieId").agg(
         F.min("timestamp").alias("first"),
         F.max("timestamp").alias("last"),
-        F.sum("rows").alias("ratingRows"),
+        F.count(F.lit(1)).alias("rows"),
     )
-    movies = (
-        timed.select("userId", "timestamp", "movieId")
-        .join(numbered.select("userId", "timestamp", "session"), ["userId", "timestamp"])
-        .groupBy("userId", "session")
-        .agg(F.count_distinct("movieId").alias("movies"))
+    sessions = per_movie.groupBy("userId", "session").agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.sum("rows").alias("ratingRows"),
+        F.count("movieId").alias("movies"),
     )
-    return sessions.join(movies, ["userId", "session"]).select(
+    return sessions.select(
         "userId",
         F.timestamp_seconds("first").alias("sessionStart"),
         F.timestamp_seconds(F.col("last") + gap_seconds).alias("sessionEnd"),

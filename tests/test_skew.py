@@ -75,3 +75,14 @@ def test_sessions_of_one_very_active_rater(spark):
         for r in user_rating_sessions(df).collect()
     }
     assert got == sessions_by_hand(rows)
+
+
+def test_sessions_count_movies_without_joining_the_ratings_again(spark):
+    from marquee.plans.users import user_rating_sessions
+
+    rows = [(1, 5, 4.0, 0), (1, 5, 3.0, 0), (1, 6, 4.0, 1800), (1, None, 4.0, 1900), (1, 5, 4.0, 3701), (2, None, 1.0, 7), (2, 5, 1.0, None)]
+    sessions = user_rating_sessions(spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long"))
+    got = sorted((r.userId, int(r.sessionStart.timestamp()), r.ratingRows, r.movies) for r in sessions.collect())
+    assert got == [(1, 0, 4, 2), (1, 3701, 1, 1), (2, 7, 1, 0)]
+    plan = spark._jvm.PythonSQLUtils.explainString(sessions._jdf.queryExecution(), "simple")
+    assert plan.split("Initial Plan")[-1].count("Join [") == 1
