@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from marquee.plans.recommend import best_unseen, movie_recommendations_per_user
+from marquee.plans.recommend import BLOCK, Catalogue, best_unseen, movie_recommendations_per_user
 from marquee.plans.together import films_liked_together
 from marquee.sources.tables import load_tables
 
@@ -46,6 +46,14 @@ def test_search_finds_the_largest_products(spark, part):
         assert got[i] == [m for m in np.argsort(-row).tolist() if m not in seen[i]][:10]
 
 
+def test_equal_scores_keep_the_order_of_the_catalogue():
+    movies = Catalogue(np.arange(2 * BLOCK + 5), np.ones((2 * BLOCK + 5, 2)))
+    seen = np.arange(BLOCK - 3)
+    place, score = movies.best(np.array([[1.0, 1.0], [2.0, 0.0], [0.0, 0.0]]), (np.zeros(len(seen), int), seen), 10)
+    assert place.tolist() == [list(range(BLOCK - 3, BLOCK + 7)), list(range(10)), list(range(10))]
+    assert score.tolist() == [[2.0] * 10, [2.0] * 10, [0.0] * 10]
+
+
 def test_every_rater_gets_ten_unseen_movies(spark, data_root):
     t = load_tables(spark, f"{data_root}/odd")
     rows = movie_recommendations_per_user(t.movies, t.ratings, iterations=3).collect()
