@@ -341,24 +341,14 @@ def latest_rating_per_user_movie(ratings: DataFrame) -> DataFrame:
     """The latest row of every (userId, movieId) pair.
 
     Latest is the largest timestamp with NULL earliest, then the largest
-    rating with NULL lowest (and NaN highest, as Spark orders doubles). Two
-    hash aggregates do it without sorting: the largest rating per (user,
-    movie, time), then per (user, movie) the rating at the largest time.
-    After the first step each time occurs once per pair, so ``max_by`` has
-    no ties; a NULL time sorts below every real one. Dealt by pair first, the
-    rows are shuffled once for both steps.
+    rating with NULL lowest (and NaN highest, as Spark orders doubles), which is
+    how Spark orders a struct of both. Its ``max`` runs over sorted rows, so a
+    task needs memory for a sort that can spill, not for hash tables of all its
+    pairs. Dealt by pair first, the rows are shuffled once.
     """
-    per_time = (
-        ratings.where(F.col("movieId").isNotNull())
-        .select("userId", "movieId", "rating", "timestamp")
-        .repartition("userId", "movieId")
-        .groupBy("userId", "movieId", "timestamp")
-        .agg(F.max("rating").alias("rating"))
-    )
-    at_time = F.coalesce(F.col("timestamp"), F.lit(-(2**63)))
-    return per_time.groupBy("userId", "movieId").agg(
-        F.max_by("rating", at_time).alias("rating"), F.max("timestamp").alias("timestamp")
-    )
+    rows = ratings.where(F.col("movieId").isNotNull()).repartition("userId", "movieId")
+    latest = rows.groupBy("userId", "movieId").agg(F.max(F.struct("timestamp", "rating")).alias("latest"))
+    return latest.select("userId", "movieId", "latest.rating", "latest.timestamp")
 
 
 LATEST_RATING_PER_USER_MOVIE_SQL = """

@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -101,3 +102,10 @@ def test_full_rankings_read_the_ranged_rows_once_without_a_group_window(spark):
 def test_leaderboard_winners_use_a_group_limit_not_a_full_sort(spark, folder):
     for name in ("top_genre_by_year", "top_movie_by_decade", "top_movies_per_genre", "user_top_genre"):
         assert "WindowGroupLimit" in formatted(getattr(jobs, name)(spark, folder)), name
+
+
+@pytest.mark.parametrize("name", ["latest_rating_per_user_movie"])
+def test_latest_ratings_keep_no_hash_table_of_all_pairs(spark, folder, name):
+    steps = re.split(r"\n\n+", formatted(getattr(jobs, name)(spark, folder)))
+    by_pair = [x for x in steps if re.search(r"Keys \[2\]: \[userId#\w+, movieId#\w+\]|Keys \[3\]", x)]
+    assert by_pair and all("SortAggregate" in x for x in by_pair)
