@@ -1,9 +1,8 @@
 """Per-rater reports: activity, genre taste and rating sessions.
 
 These reports keep the user, so the ratings cannot be collapsed to one row
-per movie before meeting the catalogue. They are first reduced to one row
-per (user, movie), and the join to the genre lists salts the few movies that
-hold a large share of all ratings (``marquee.operators.skew``).
+per movie before meeting the catalogue. The join to the genre lists salts the
+few movies that hold a large share of all ratings (``marquee.operators.skew``).
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import genre_items, has_genre_list, mean_rounded
 from marquee.operators.ranking import best_per_group
-from marquee.operators.skew import heavy_keys, salted_join, shuffle_partitions
+from marquee.operators.skew import SALT, heavy_keys, salt_large_side, salted_join, shuffle_partitions
 from marquee.operators.totals import movie_totals
 from marquee.plans import sqlparts
 from marquee.session import checkpointed
@@ -44,26 +43,24 @@ FROM ratings GROUP BY userId
 def user_genre_totals(
     movies: DataFrame, ratings: DataFrame, items_of: Callable[[str], Column] = genre_items
 ) -> DataFrame:
-    """``userId, genre, ratingSum, ratedCount, rowCount`` over every (rating, genre item) pair."""
-    per_pair = (
-        ratings.where(F.col("movieId").isNotNull())
-        .groupBy("userId", "movieId")
-        .agg(
-            F.sum("rating").alias("ratingSum"),
-            F.count("rating").alias("ratedCount"),
-            F.count(F.lit(1)).alias("rowCount"),
-        )
-    )
+    """``userId, genre, ratingSum, ratedCount, ratingCount`` over every (rating, genre item) pair.
+
+    Genre lists are dealt by rater before they are unnested, so that a task adds
+    up few different keys however many rows it reads. Raters with a large share of
+    all ratings are spread over many tasks.
+    """
     lists = movies.where(has_genre_list("genres")).select("movieId", "genres")
     heavy = heavy_keys(movie_totals(ratings), "movieId", "rowCount")
-    joined = salted_join(per_pair, lists, "movieId", heavy, shuffle_partitions(per_pair))
-    items = joined.select(
-        "userId", F.explode(items_of("genres")).alias("genre"), "ratingSum", "ratedCount", "rowCount"
-    )
+    rated = ratings.where(F.col("movieId").isNotNull()).select("userId", "movieId", "rating")
+    joined = salted_join(rated, lists, "movieId", heavy, shuffle_partitions(ratings))
+    busy = heavy_keys(ratings.groupBy("userId").agg(F.count(F.lit(1)).alias("n")), "userId", "n")
+    dealt = salt_large_side(joined, "userId", busy, shuffle_partitions(ratings)).repartition("userId", SALT)
+    items = dealt.select("userId", F.explode(items_of("genres")).alias("genre"), "rating")
     return items.groupBy("userId", "genre").agg(
-        F.sum("ratingSum").alias("ratingSum"),
-        F.sum("ratedCount").alias("ratedCount"),
-        F.sum("rowCount").alias("ratingCount"),
+        # Decimal ratings add up to the same sum in any order only without the last digits.
+        F.round(F.sum("rating"), 9).alias("ratingSum"),
+        F.count("rating").alias("ratedCount"),
+        F.count(F.lit(1)).alias("ratingCount"),
     )
 
 

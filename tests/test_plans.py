@@ -109,3 +109,9 @@ def test_latest_ratings_keep_no_hash_table_of_all_pairs(spark, folder, name):
     steps = re.split(r"\n\n+", formatted(getattr(jobs, name)(spark, folder)))
     by_pair = [x for x in steps if re.search(r"Keys \[2\]: \[userId#\w+, movieId#\w+\]|Keys \[3\]", x)]
     assert by_pair and all("SortAggregate" in x for x in by_pair)
+
+
+@pytest.mark.parametrize("name", ["user_genre_affinity"])
+def test_genre_lists_are_unnested_where_their_rater_is(spark, folder, name):
+    text = formatted(getattr(jobs, name)(spark, folder))
+    assert re.search(r"hashpartitioning\(userId#\w+, _salt#\w+, \d+\), REPARTITION", text)
