@@ -10,7 +10,8 @@ checkpoint. Outputs go through the exactly-once sinks of
 * running totals that never drop a late row add up each micro-batch by itself
   and are read back as sums over all batches, so no state grows with the log;
 * hourly counts keep their state in Spark's state store behind a watermark, emit
-  changed keys in update mode, and are read back as the newest row per key.
+  changed keys in update mode, and are read back as the newest row per key;
+* sessions pass the ratings that are still open from one micro-batch to the next.
 
 Event time is the ``timestamp`` column (epoch seconds); windows are aligned
 to UTC midnight.
@@ -30,7 +31,7 @@ from marquee.plans.reports import genre_summary
 from marquee.session import checkpointed
 from marquee.sources.catalogue import classify_catalogue_lines
 from marquee.sources.ratings import RATING_COLUMNS, validated_ratings
-from marquee.streaming.sinks import read_batches, read_latest, read_sums, run_to_end, write_batch
+from marquee.streaming.sinks import BATCH, read_batches, read_latest, read_sums, run_to_end, write_batch
 
 EVENT_TIME = "eventTime"
 DAY_SECONDS = 86400
@@ -45,6 +46,7 @@ DAY_USER_SCHEMA = (
 )
 DAY_MOVIE_SCHEMA = "dayStart TIMESTAMP, movieId BIGINT, ratingRows BIGINT"
 SESSION_SCHEMA = "userId BIGINT, sessionStart TIMESTAMP, lastRating TIMESTAMP, ratingRows BIGINT, ratingSum DOUBLE, ratedCount BIGINT"
+OPEN_RATINGS_SCHEMA = "userId BIGINT, movieId BIGINT, rating DOUBLE, timestamp BIGINT"
 HOURLY_SCHEMA = "windowStart TIMESTAMP, windowEnd TIMESTAMP, ratingRows BIGINT"
 
 
@@ -272,31 +274,57 @@ def streamed_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def run_rating_sessions(ratings_stream: DataFrame, out_dir: str, gap: str = "30 minutes", watermark: str = "5 days") -> None:
-    """Write each rater's sessions, split by ``gap`` of inactivity, once they are closed.
+def run_rating_sessions(ratings_stream: DataFrame, out_dir: str, gap_seconds: int = 1800, watermark_seconds: int = 5 * DAY_SECONDS) -> None:
+    """Write each rater's sessions, split by ``gap_seconds`` of inactivity, once they are closed.
 
     A late row can join two open sessions into one. A session closes, and is
     written once, when the watermark has passed its end; rows that come later than
     the watermark are dropped. A rating that is sent again (same rater, movie and
-    time) counts once. State holds only what the watermark has not passed.
+    time) counts once. The watermark trails the newest rating. Each micro-batch
+    stores the ratings of sessions still open as a table for the next one, which
+    costs one write instead of a state store for each partition.
     """
     out_dir = out_dir.rstrip("/")
-    once = (
-        _with_event_time(ratings_stream)
-        .withWatermark(EVENT_TIME, watermark)
-        .dropDuplicatesWithinWatermark(["userId", "movieId", "timestamp"])
-    )
-    sessions = (
-        once.groupBy(F.session_window(EVENT_TIME, gap).alias("w"), F.col("userId").cast("bigint").alias("userId"))
-        .agg(
-            F.max(EVENT_TIME).alias("lastRating"),
-            F.count(F.lit(1)).alias("ratingRows"),
-            F.sum("rating").alias("ratingSum"),
-            F.count("rating").alias("ratedCount"),
+    pair_and_time = ("userId", "movieId", "timestamp")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        kept = spark.createDataFrame([], OPEN_RATINGS_SCHEMA)
+        if batch_id:
+            kept = spark.read.schema(OPEN_RATINGS_SCHEMA).parquet(f"{out_dir}/open/{BATCH}={batch_id - 1}")
+        # The newest rating is always in an open session.
+        newest = kept.agg(F.max("timestamp")).first()[0]
+        arrived = batch.where(F.col("timestamp").isNotNull())
+        if newest is not None:
+            arrived = arrived.where(F.col("timestamp") > newest - watermark_seconds)
+        both = kept.select(*pair_and_time, "rating", F.lit(0).alias("sent")).union(arrived.select(*pair_and_time, "rating", F.lit(1)))
+        # Dealt by rater, the ratings are in place for their sessions too.
+        once = both.repartition("userId").groupBy(*pair_and_time).agg(F.min(F.struct("sent", "rating")).alias("first"))
+        once = once.select(*pair_and_time, "first.rating").persist()
+        newest = once.agg(F.max("timestamp")).first()[0]
+        sessions = (
+            _with_event_time(once)
+            .groupBy(F.session_window(EVENT_TIME, f"{gap_seconds} seconds").alias("w"), "userId")
+            .agg(
+                F.max(EVENT_TIME).alias("lastRating"),
+                F.count(F.lit(1)).alias("ratingRows"),
+                F.sum("rating").alias("ratingSum"),
+                F.count("rating").alias("ratedCount"),
+            )
+            .select("userId", F.col("w.start").alias("sessionStart"), "lastRating", "ratingRows", "ratingSum", "ratedCount")
+            .persist()
         )
-        .select("userId", F.col("w.start").alias("sessionStart"), "lastRating", "ratingRows", "ratingSum", "ratedCount")
-    )
-    run_to_end(sessions, lambda batch, batch_id: write_batch(batch, batch_id, f"{out_dir}/sessions"), f"{out_dir}/_checkpoint")
+        closed = F.unix_seconds("lastRating") + gap_seconds <= F.lit(newest) - watermark_seconds
+        write_batch(sessions.where(closed), batch_id, f"{out_dir}/sessions")
+        # What a rater rated from the start of their first open session on is open.
+        since = sessions.where(~closed).groupBy(F.col("userId").alias("rater")).agg(F.unix_seconds(F.min("sessionStart")).alias("since"))
+        still_open = once.join(since, F.col("userId").eqNullSafe(F.col("rater")) & (F.col("timestamp") >= F.col("since")))
+        write_batch(still_open.select(*pair_and_time, "rating"), batch_id, f"{out_dir}/open")
+        sessions.unpersist()
+        once.unpersist()
+
+    typed = ratings_stream.select(F.col("userId").cast("bigint"), F.col("movieId").cast("bigint"), F.col("rating").cast("double"), F.col("timestamp").cast("bigint"))
+    run_to_end(typed, handle, f"{out_dir}/_checkpoint")
 
 
 def streamed_rating_sessions(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -200,3 +200,11 @@ def test_late_ratings_join_open_sessions(spark, scratch):
         (2, 31 * minute, 31 * minute, 1, 5.0),
         (3, 20 * DAY, 20 * DAY, 1, 2.5),
     ]
+
+
+def test_sessions_keep_no_state_store(spark, scratch):
+    inbox, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    spark.createDataFrame([(1, 1, 4.0, T0), (2, 1, 3.0, T0 + 9 * DAY)], RATINGS_SCHEMA).write.parquet(inbox)
+    stream_jobs.run_rating_sessions(stream_jobs.file_stream(spark, inbox), out)
+    assert [r.userId for r in stream_jobs.streamed_rating_sessions(spark, out).collect()] == [1]
+    assert not os.path.exists(os.path.join(out, "_checkpoint", "state"))
