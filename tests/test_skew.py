@@ -86,3 +86,16 @@ def test_sessions_count_movies_without_joining_the_ratings_again(spark):
     assert got == [(1, 0, 4, 2), (1, 3701, 1, 1), (2, 7, 1, 0)]
     plan = spark._jvm.PythonSQLUtils.explainString(sessions._jdf.queryExecution(), "simple")
     assert plan.split("Initial Plan")[-1].count("Join [") == 1
+
+
+def test_sums_in_cells_leave_the_pairs_where_they_are(spark):
+    from marquee.operators.skew import stored_in_cells
+
+    rows = [(u, m) for u in range(30) for m in range(u % 5, 40, 3)] + [(1, 1)] * 50
+    values = spark.createDataFrame([(m, float(m)) for m in range(40)], "movieId long, p double")
+    with stored_in_cells(spark.createDataFrame(rows, "userId long, movieId long"), "userId", "movieId") as pairs:
+        sums = pairs.sums(values, "movieId", "p", "c")
+        plan = spark._jvm.PythonSQLUtils.explainString(sums._jdf.queryExecution(), "simple")
+        got = {r.userId: r.c for r in sums.collect()}
+    assert "Bucketed: true" in plan
+    assert got == {u: sum(m for v, m in rows if v == u) for u in range(30)}
