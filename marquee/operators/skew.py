@@ -28,6 +28,8 @@ DEFAULT_SHARE = 0.01
 SALT = "_salt"
 CELL = "_cell"
 _ALL_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
+#: Rows that one task sorts or adds up; larger tables are dealt to more tasks.
+TASK_ROWS = 2_000_000
 
 
 def heavy_keys(counts: DataFrame, key: str, count_col: str, share: float | None = None) -> list:
@@ -46,6 +48,15 @@ def heavy_keys(counts: DataFrame, key: str, count_col: str, share: float | None
     return [row[0] for row in heavy.select(key).collect()]
 
 
+def dealt(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df`` with its about ``rows`` rows dealt by ``keys``, so that a task's share doesn't grow with the table.
+
+    Up to ``TASK_ROWS`` for each shuffle partition, Spark may put small shares together.
+    """
+    tasks = -(-rows // TASK_ROWS)
+    return df.repartition(tasks, *keys) if tasks > shuffle_partitions(df) else df.repartition(*keys)
+
+
 def salted_join(
     big: DataFrame,
     small: DataFrame,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import genre_items, has_genre_list, tidy_genre_items
 from marquee.operators.ranking import best_per_group, top_k_per_group
+from marquee.operators.skew import dealt
 from marquee.operators.totals import TOTAL_COLUMNS, movie_totals, roll_up, with_mean
 from marquee.plans import sqlparts
 from marquee.plans.catalogue import dated_movies
@@ -344,9 +345,9 @@ def latest_rating_per_user_movie(ratings: DataFrame) -> DataFrame:
     rating with NULL lowest (and NaN highest, as Spark orders doubles), which is
     how Spark orders a struct of both. Its ``max`` runs over sorted rows, so a
     task needs memory for a sort that can spill, not for hash tables of all its
-    pairs. Dealt by pair first, the rows are shuffled once.
+    pairs. Dealt by pair first, the rows are shuffled once, to more tasks the more there are.
     """
-    rows = ratings.where(F.col("movieId").isNotNull()).repartition("userId", "movieId")
+    rows = dealt(ratings.where(F.col("movieId").isNotNull()), ratings.count(), "userId", "movieId")
     latest = rows.groupBy("userId", "movieId").agg(F.max(F.struct("timestamp", "rating")).alias("latest"))
     return latest.select("userId", "movieId", "latest.rating", "latest.timestamp")
 

@@ -99,3 +99,13 @@ def test_sums_in_cells_leave_the_pairs_where_they_are(spark):
         got = {r.userId: r.c for r in sums.collect()}
     assert "Bucketed: true" in plan
     assert got == {u: sum(m for v, m in rows if v == u) for u in range(30)}
+
+
+def test_latest_ratings_of_large_logs_are_dealt_to_more_tasks(spark, monkeypatch):
+    from marquee.operators import skew
+    from marquee.plans.analytics import latest_rating_per_user_movie
+
+    monkeypatch.setattr(skew, "TASK_ROWS", 50)
+    ratings = spark.createDataFrame([(i, i % 7, 3.0, i) for i in range(1000)], "userId long, movieId long, rating double, timestamp long")
+    found = latest_rating_per_user_movie(ratings)
+    assert found.rdd.getNumPartitions() == 20 and found.count() == 1000
