@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import genre_items, has_genre_list, mean_rounded
 from marquee.operators.ranking import best_per_group
-from marquee.operators.skew import SALT, heavy_keys, salt_large_side, salted_join, shuffle_partitions
+from marquee.operators.skew import SALT, dealt, heavy_keys, salt_large_side, salted_join, shuffle_partitions
 from marquee.operators.totals import movie_totals
 from marquee.plans import sqlparts
 from marquee.session import checkpointed
@@ -47,20 +47,25 @@ def user_genre_totals(
 
     Genre lists are dealt by rater before they are unnested, so that a task adds
     up few different keys however many rows it reads. Raters with a large share of
-    all ratings are spread over many tasks.
+    all ratings are spread over many tasks, and their sums added up afterwards. Large
+    logs are dealt to more tasks.
     """
+    rows = ratings.count()
     lists = movies.where(has_genre_list("genres")).select("movieId", "genres")
     heavy = heavy_keys(movie_totals(ratings), "movieId", "rowCount")
     rated = ratings.where(F.col("movieId").isNotNull()).select("userId", "movieId", "rating")
     joined = salted_join(rated, lists, "movieId", heavy, shuffle_partitions(ratings))
     busy = heavy_keys(ratings.groupBy("userId").agg(F.count(F.lit(1)).alias("n")), "userId", "n")
-    dealt = salt_large_side(joined, "userId", busy, shuffle_partitions(ratings)).repartition("userId", SALT)
-    items = dealt.select("userId", F.explode(items_of("genres")).alias("genre"), "rating")
-    return items.groupBy("userId", "genre").agg(
+    spread = dealt(salt_large_side(joined, "userId", busy, shuffle_partitions(ratings)), rows, "userId", SALT)
+    items = spread.select("userId", SALT, F.explode(items_of("genres")).alias("genre"), "rating")
+    sums = items.groupBy("userId", SALT, "genre").agg(
+        F.sum("rating").alias("ratingSum"), F.count("rating").alias("ratedCount"), F.count(F.lit(1)).alias("ratingCount")
+    )
+    return dealt(sums.drop(SALT), rows, "userId").groupBy("userId", "genre").agg(
         # Decimal ratings add up to the same sum in any order only without the last digits.
-        F.round(F.sum("rating"), 9).alias("ratingSum"),
-        F.count("rating").alias("ratedCount"),
-        F.count(F.lit(1)).alias("ratingCount"),
+        F.round(F.sum("ratingSum"), 9).alias("ratingSum"),
+        F.sum("ratedCount").alias("ratedCount"),
+        F.sum("ratingCount").alias("ratingCount"),
     )
 
 

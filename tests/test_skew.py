@@ -109,3 +109,14 @@ def test_latest_ratings_of_large_logs_are_dealt_to_more_tasks(spark, monkeypatch
     ratings = spark.createDataFrame([(i, i % 7, 3.0, i) for i in range(1000)], "userId long, movieId long, rating double, timestamp long")
     found = latest_rating_per_user_movie(ratings)
     assert found.rdd.getNumPartitions() == 20 and found.count() == 1000
+
+
+def test_genres_of_large_logs_are_added_up_in_more_tasks(spark, monkeypatch):
+    from marquee.operators import skew
+    from marquee.plans.users import user_top_genre
+
+    monkeypatch.setattr(skew, "TASK_ROWS", 50)
+    ratings = spark.createDataFrame([(i, i % 7, 3.0, i) for i in range(1000)], "userId long, movieId long, rating double, timestamp long")
+    movies = spark.createDataFrame([(i, "t", "a|b") for i in range(7)], "movieId long, title string, genres string")
+    found = user_top_genre(movies, ratings)
+    assert found.rdd.getNumPartitions() == 20 and found.count() == 1000
