@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.skew import dealt
 from marquee.plans.analytics import latest_rating_per_user_movie
 from marquee.plans.models import on_scale
 from marquee.session import checkpointed
@@ -26,7 +27,8 @@ def films_liked_together(ratings: DataFrame, liked: float = 4.0, least: int = 20
     from pyspark.ml.fpm import FPGrowth
 
     latest = latest_rating_per_user_movie(on_scale(ratings))
-    lists = checkpointed(latest.groupBy("userId").agg(F.collect_list(F.when(F.col("rating") >= liked, F.col("movieId"))).alias("items")))
+    by_rater = dealt(latest, ratings.count(), "userId")
+    lists = checkpointed(by_rater.groupBy("userId").agg(F.collect_list(F.when(F.col("rating") >= liked, F.col("movieId"))).alias("items")))
     everyone = lists.count()
     if not everyone:
         return ratings.sparkSession.createDataFrame([], GROUP_SCHEMA)

@@ -120,3 +120,15 @@ def test_genres_of_large_logs_are_added_up_in_more_tasks(spark, monkeypatch):
     movies = spark.createDataFrame([(i, "t", "a|b") for i in range(7)], "movieId long, title string, genres string")
     found = user_top_genre(movies, ratings)
     assert found.rdd.getNumPartitions() == 20 and found.count() == 1000
+
+
+def test_liked_movies_of_large_logs_are_listed_in_more_tasks(spark, monkeypatch):
+    from marquee.operators import skew
+    from marquee.plans import together
+
+    parts, store = [], together.checkpointed
+    monkeypatch.setattr(skew, "TASK_ROWS", 50)
+    monkeypatch.setattr(together, "checkpointed", lambda df: parts.append(df.rdd.getNumPartitions()) or store(df))
+    ratings = spark.createDataFrame([(i // 2, i % 2, 4.0, i) for i in range(600)], "userId long, movieId long, rating double, timestamp long")
+    assert [(r.movieIds, r.raters) for r in together.films_liked_together(ratings).collect()] == [([0, 1], 300)]
+    assert parts[0] == 12
