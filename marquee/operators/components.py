@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from marquee.operators.skew import SALT, heavy_keys, salt_small_side, shuffle_partitions, stored_for_joins
 from marquee.session import checkpointed
 
+_FIRST = "_first"
+
 
 def _spread(stored: DataFrame, key: str, labels: DataFrame, heavy: list, salts: int, to: str) -> DataFrame:
     """Smallest neighbour label per ``to`` node; ``stored`` is the bucketed edge table."""
@@ -44,7 +46,20 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataF
     ``edges`` holds one row per edge with non-NULL ends; repeats are allowed.
     The label of a component is its smallest ``right`` id.
     """
-    links = checkpointed(edges.select(left, right).distinct())
+    # A left node joins its neighbours to the smallest of them. These links
+    # are far fewer than the edges where many left nodes have the same one.
+    first = edges.groupBy(left).agg(F.min(right).alias(_FIRST))
+    joined = checkpointed(edges.select(left, right).join(first, left).select(_FIRST, right).distinct())
+    apart = joined.where(F.col(_FIRST) != F.col(right))
+    links = checkpointed(apart.union(apart.select(_FIRST, F.col(_FIRST))).distinct())
+    labels = _linked(links, _FIRST, right)
+    every = joined.select(right).distinct().join(labels, right, "left").select(right, F.coalesce("label", right).alias("label"))
+    every = checkpointed(every)
+    return every, first.join(every.withColumnRenamed(right, _FIRST), _FIRST).select(left, "label")
+
+
+def _linked(links: DataFrame, left: str, right: str) -> DataFrame:
+    """``right, label``: the smallest ``right`` node that each one reaches over ``links``, which are stored and differ."""
     degree_left = links.groupBy(left).agg(F.count(F.lit(1)).alias("n"))
     degree_right = links.groupBy(right).agg(F.count(F.lit(1)).alias("n"))
     heavy_left = heavy_keys(degree_left, left, "n")
@@ -71,7 +86,7 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataF
             labels = new_labels
             if changed == 0:
                 break
-        return labels, checkpointed(_spread(by_right, right, labels, heavy_right, salts, left))
+        return labels
 
 
 def component_sizes(right_labels: DataFrame, left_labels: DataFrame, right: str) -> DataFrame:

@@ -117,3 +117,14 @@ def test_a_long_chain_is_one_component_and_no_table_is_left(spark):
     got = rating_graph_components(spark.createDataFrame(rows, RATINGS))
     assert sorted(map(tuple, got.collect())) == [(i, 0, 60, 61) for i in range(61)]
     assert spark.catalog.listTables() == before
+
+
+def test_rounds_run_over_links_between_movies_only(spark, monkeypatch):
+    from marquee.operators import components
+
+    stored, linked = [], components._linked
+    monkeypatch.setattr(components, "_linked", lambda links, *names: stored.append(links.count()) or linked(links, *names))
+    rows = [(u, m, 3.0, 0) for u in range(50) for m in range(4)] + [(99, 9, 3.0, 0)]
+    found = rating_graph_components(spark.createDataFrame(rows, RATINGS))
+    assert sorted(map(tuple, found.collect())) == [(m, 0, 50, 4) for m in range(4)] + [(9, 9, 1, 1)]
+    assert stored == [4]
