@@ -128,3 +128,15 @@ def test_rounds_run_over_links_between_movies_only(spark, monkeypatch):
     found = rating_graph_components(spark.createDataFrame(rows, RATINGS))
     assert sorted(map(tuple, found.collect())) == [(m, 0, 50, 4) for m in range(4)] + [(9, 9, 1, 1)]
     assert stored == [4]
+
+
+def test_only_films_with_several_ids_are_linked(spark, monkeypatch):
+    from marquee.operators import components
+    from marquee.plans.films import film_ids
+
+    stored, linked = [], components._linked
+    monkeypatch.setattr(components, "_linked", lambda links, *names: stored.append(links.count()) or linked(links, *names))
+    titles = [(i, f"Film {max(i, 1)} (1999)") for i in range(40)]
+    films = {r.movieId: r.filmId for r in film_ids(spark.createDataFrame(titles, "movieId long, title string")).collect()}
+    assert films == {i: i if i != 1 else 0 for i in range(40)}
+    assert stored == [2]
