@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,24 +13,27 @@ from marquee.plans.maintenance import utc_date
 from marquee.plans.models import on_scale
 from marquee.session import checkpointed
 
+#: Rare values that are sent to every task; more are joined by a shuffle.
+SENT_WHOLE = 1_000_000
+
 
 def well_connected(pairs: DataFrame, least: dict[str, int]) -> DataFrame:
     """The largest set of ``pairs`` in which each value of a column of ``least`` has at least so many pairs.
 
     Values that are too rare are taken out in turn, which can make others rare,
-    until nothing changes. The pairs that stay are stored each round. What is
-    joined are the rare values only, so no key of the join holds many pairs.
+    until no column has any. The pairs that stay are stored only when some were
+    taken out, and move only if very many values are rare at once.
     """
-    pairs = checkpointed(pairs)
-    left = pairs.count()
-    while True:
-        for column, n in least.items():
-            rare = pairs.groupBy(column).count().where(F.col("count") < n).select(column)
-            pairs = checkpointed(pairs.join(rare, column, "left_anti"))
-        now = pairs.count()
-        if now == left:
+    pairs, settled = checkpointed(pairs), 0
+    for column, n in itertools.cycle(least.items()):
+        rare = checkpointed(pairs.groupBy(column).count().where((F.col("count") < n) & F.col(column).isNotNull()).select(column))
+        found = rare.count()
+        if found:
+            pairs = checkpointed(pairs.join(F.broadcast(rare) if found <= SENT_WHOLE else rare, column, "left_anti"))
+            settled = 0
+        settled += 1
+        if settled == len(least):
             return pairs
-        left = now
 
 
 def numbered_raters(pairs: DataFrame) -> DataFrame:

@@ -61,3 +61,13 @@ def test_the_release_is_the_largest_set_without_rare_movies_or_raters(spark, scr
     for u, m, r, t in want:
         wanted.setdefault(u, []).append((m, r, str(None if t is None else ["1970-01-01", "1970-01-02"][t // 86_400])))
     assert by_rater(groups) == by_rater(wanted)
+
+
+def test_pairs_are_stored_again_only_when_some_are_taken_out(spark, monkeypatch):
+    from marquee.plans import sharing
+
+    sizes, store = [], sharing.checkpointed
+    monkeypatch.setattr(sharing, "checkpointed", lambda df: sizes.append(df.count()) or store(df))
+    pairs = spark.createDataFrame([(u, m) for u in range(9) for m in range(9)] + [(0, 77)], "userId long, movieId long")
+    assert sharing.well_connected(pairs, {"movieId": 3, "userId": 3}).count() == 81
+    assert [n for n in sizes if n > 9] == [82, 81]
