@@ -22,7 +22,7 @@ from marquee.session import checkpointed
 
 SEGMENTS = 8
 #: Profiles from which the first centres are chosen.
-SEED_PROFILES = 2048
+SEED_PROFILES = 16_384
 #: Rounds end when at most this share of raters would change segment.
 MOVING = 0.001
 _CELLS = 1 << 21
@@ -45,7 +45,9 @@ def _dense(batch: pa.RecordBatch, place: dict[str, int]) -> Iterator[tuple[int,
         genres, shares = part.column("genres"), part.column("shares")
         row = np.repeat(np.arange(len(part)), genres.value_lengths().to_numpy())
         matrix = np.zeros((len(part), len(place)))
-        matrix[row, [place[g] for g in genres.flatten().to_pylist()]] = shares.flatten().to_numpy()
+        names = genres.flatten().dictionary_encode()
+        column = np.array([place[g] for g in names.dictionary.to_pylist()], int)
+        matrix[row, column[names.indices.to_numpy()]] = shares.flatten().to_numpy()
         yield start, matrix
 
 
@@ -67,6 +69,20 @@ def first_centres(profiles: np.ndarray, k: int, seed: int = 7) -> np.ndarray:
     return profiles[chosen]
 
 
+def settled(profiles: np.ndarray, centres: np.ndarray, rounds: int = 100) -> np.ndarray:
+    """``centres`` moved to the means of their ``profiles`` until no profile changes segment.
+
+    Rounds over all raters that start from there are few.
+    """
+    own = None
+    for _ in range(rounds):
+        before, own = own, nearest(profiles, centres)[0]
+        if before is not None and (own == before).all():
+            break
+        centres = np.array([profiles[own == i].mean(0) if (own == i).any() else c for i, c in enumerate(centres)])
+    return centres
+
+
 def _round(profiles: DataFrame, place: dict[str, int], old: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """Raters and mean profile of each segment by the ``new`` centres, and how many raters had another by the ``old`` ones."""
     k, genres = len(new), len(place)
@@ -130,7 +146,8 @@ def taste_segments(profiles: DataFrame, k: int = SEGMENTS) -> tuple[DataFrame, D
     segment_type = "segment int, centre map<string, double>, raters long"
     if not len(seeds):
         return _placed(profiles, place, np.zeros((1, 0)), np.zeros((1, 0))), spark.createDataFrame([], segment_type)
-    deal = first_centres(_matrix(seeds, place), k)
+    drawn = _matrix(seeds, place)
+    deal = settled(drawn, first_centres(drawn, k))
     raters, centres, _ = _round(profiles, place, deal, deal)
     while True:
         if not raters.all():

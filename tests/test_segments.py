@@ -2,10 +2,11 @@
 
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from conftest import duck
-from marquee.plans.segments import rater_taste_segments
+from marquee.plans.segments import first_centres, nearest, rater_taste_segments, settled
 from marquee.sources.tables import load_tables
 
 PROFILES_SQL = r"""
@@ -54,3 +55,10 @@ def test_few_different_profiles(spark, scratch, kinds):
     assert len({r.segment for r in found}) == min(kinds, 8)
     assert len({(r.userId % kinds, r.segment) for r in found}) == kinds  # equal profiles share a segment
     assert spark.read.parquet(f"{scratch}/segments").count() == min(kinds, 8)
+
+
+def test_first_centres_are_means_of_the_profiles_they_are_drawn_from():
+    drawn = np.random.default_rng(1).dirichlet(np.ones(5), 300)
+    centres = settled(drawn, first_centres(drawn, 8))
+    own = nearest(drawn, centres)[0]
+    assert np.allclose(centres, [drawn[own == i].mean(0) for i in range(8)])
