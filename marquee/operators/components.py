@@ -9,7 +9,9 @@ with one-row-per-node label tables, followed by partially aggregated
 ``min``; hot nodes on either side are salted, and the edge table is stored
 bucketed for each join side so that rounds shuffle only labels. The labels
 are checkpointed to the shared folder after every round, so lineage stays
-one round long and a lost executor costs at most one round.
+one round long and a lost executor costs at most one round. Joins with a label
+for each node are merge joins: Spark would send small label tables to every
+task through the driver, again in each round.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ _FIRST = "_first"
 
 def _spread(stored: DataFrame, key: str, labels: DataFrame, heavy: list, salts: int, to: str) -> DataFrame:
     """Smallest neighbour label per ``to`` node; ``stored`` is the bucketed edge table."""
-    joined = stored.join(salt_small_side(labels, key, heavy, salts), [key, SALT])
+    joined = stored.join(salt_small_side(labels, key, heavy, salts).hint("merge"), [key, SALT])
     return joined.groupBy(to).agg(F.min("label").alias("label"))
 
 
@@ -33,11 +35,12 @@ def _follow(spread: DataFrame, labels: DataFrame, right: str) -> DataFrame:
     """Replace each label by the label that the node of that name had.
 
     Labels fall fast along long chains, as every step is twice the last one.
-    Many nodes share a label, so each label is looked up once.
+    Many nodes share a label, so each label is looked up once, and only labels
+    that lead on to another one are joined to the nodes.
     """
-    known = labels.select(F.col(right).alias("label"), F.col("label").alias("next"))
-    steps = spread.select("label").distinct().join(known, "label")
-    return spread.join(steps, "label").select(right, F.col("next").alias("label"))
+    known = labels.where(F.col(right) != F.col("label")).select(F.col(right).alias("label"), F.col("label").alias("next"))
+    steps = spread.select("label").distinct().join(known.hint("merge"), "label")
+    return spread.join(steps, "label", "left").select(right, F.coalesce("next", "label").alias("label"))
 
 
 def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataFrame, DataFrame]:
@@ -53,7 +56,8 @@ def bipartite_components(edges: DataFrame, left: str, right: str) -> tuple[DataF
     apart = joined.where(F.col(_FIRST) != F.col(right))
     links = checkpointed(apart.union(apart.select(_FIRST, F.col(_FIRST))).distinct())
     labels = _linked(links, _FIRST, right)
-    every = joined.select(right).distinct().join(labels, right, "left").select(right, F.coalesce("label", right).alias("label"))
+    every = joined.select(right).distinct().join(labels.hint("merge"), right, "left")
+    every = every.select(right, F.coalesce("label", right).alias("label"))
     every = checkpointed(every)
     return every, first.join(every.withColumnRenamed(right, _FIRST), _FIRST).select(left, "label")
 
@@ -78,7 +82,7 @@ def _linked(links: DataFrame, left: str, right: str) -> DataFrame:
             new_labels = checkpointed(_follow(spread, labels, right))
             changed = (
                 new_labels.alias("n")
-                .join(labels.alias("o"), right)
+                .join(labels.alias("o").hint("merge"), right)
                 .where(F.col("n.label") != F.col("o.label"))
                 .limit(1)
                 .count()

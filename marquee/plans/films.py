@@ -33,13 +33,16 @@ def film_key(title: str) -> F.Column:
 
 
 def film_ids(movies: DataFrame) -> DataFrame:
-    """``movieId, filmId``: the smallest id of the film that each catalogue id belongs to."""
+    """``movieId, filmId``: the smallest id of the film that each catalogue id belongs to.
+
+    The joins are merge joins, so that no names or ids of the whole catalogue pass through the driver.
+    """
     named = movies.where(F.col("movieId").isNotNull()).select("movieId", film_key("title").alias("film"))
-    labels, _ = bipartite_components(named.where(F.col("film").isNotNull()), "film", "movieId")
+    labels, _ = bipartite_components(named.where(F.col("film").isNotNull()).hint("merge"), "film", "movieId")
     return (
         named.select("movieId")
         .distinct()
-        .join(labels, "movieId", "left")
+        .join(labels.hint("merge"), "movieId", "left")
         .select("movieId", F.coalesce("label", "movieId").alias("filmId"))
     )
 
@@ -63,7 +66,7 @@ def film_summary(movies: DataFrame, ratings: DataFrame, path: str) -> DataFrame:
         mean_rounded(F.sum("ratingSum"), F.sum("ratedCount")).alias("avgRating"),
     )
     films = ids.groupBy("filmId").agg(F.count(F.lit(1)).alias("ids"))
-    return films.join(totals, "filmId", "left").select(
+    return films.join(totals.hint("merge"), "filmId", "left").select(
         "filmId",
         "ids",
         F.coalesce("raters", F.lit(0)).cast("bigint").alias("raters"),

@@ -1,6 +1,7 @@
 """Models on the ratings log, checked against exact answers computed without Spark."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -140,3 +141,21 @@ def test_only_films_with_several_ids_are_linked(spark, monkeypatch):
     films = {r.movieId: r.filmId for r in film_ids(spark.createDataFrame(titles, "movieId long, title string")).collect()}
     assert films == {i: i if i != 1 else 0 for i in range(40)}
     assert stored == [2]
+
+
+def test_labels_of_a_catalogue_are_not_sent_through_the_driver(spark, monkeypatch):
+    from marquee.operators import components
+    from marquee.plans.films import film_ids
+
+    plans, store = [], components.checkpointed
+
+    def run_plan(df):
+        return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+    monkeypatch.setattr(components, "checkpointed", lambda df: (store(df), plans.append(run_plan(df)))[0])
+    # Ids 2i and 2i + 1 are one film, and a second title of id 2 links films 0 and 2.
+    titles = [(i, f"Film {i // 2} (1999)") for i in range(40)] + [(2, "Film 0 (1999)")]
+    films = film_ids(spark.createDataFrame(titles, "movieId long, title string"))
+    assert {r.movieId: r.filmId for r in films.collect()} == {i: 0 if i < 4 else i - i % 2 for i in range(40)}
+    sent = re.findall(r"BroadcastHashJoin \[(\w+)#", "\n".join([*plans, run_plan(films)]))
+    assert len(plans) > 3 and set(sent) <= {"label"}  # only labels that lead on to another one
