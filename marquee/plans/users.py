@@ -116,16 +116,43 @@ def user_rating_sessions(ratings: DataFrame, gap_seconds: int = SESSION_GAP_SECO
     A session starts at a rater's first time and wherever the time exceeds
     the previous time by more than the gap; equal times stay together.
 
+    Ratings are dealt by rater once, and stay there until the sessions are added
+    up. Their tasks are small, since each sorts its rows and adds them up twice.
+    Only raters with more rows than such a task are spread over many tasks.
+    """
+    timed = ratings.where(F.col("timestamp").isNotNull() & F.col("userId").isNotNull()).select("userId", "timestamp", "movieId")
+    tasks = 4 * shuffle_partitions(timed)
+    counts = timed.groupBy("userId").agg(F.count(F.lit(1)).alias("n"))
+    busy = F.col("userId").isin(heavy_keys(counts, "userId", "n", share=1 / tasks))
+    in_time = Window.partitionBy("userId").orderBy("timestamp")
+    starts = timed.where(~busy).repartition(tasks, "userId").withColumn("_start", _after_gap(F.lag("timestamp").over(in_time), gap_seconds))
+    numbered = starts.select("userId", "timestamp", "movieId", F.sum("_start").over(in_time).alias("session"))
+    sessions = _session_totals(numbered).union(_session_totals(_numbered_in_ranges(timed.where(busy), gap_seconds)))
+    return sessions.select(
+        "userId",
+        F.timestamp_seconds("first").alias("sessionStart"),
+        F.timestamp_seconds(F.col("last") + gap_seconds).alias("sessionEnd"),
+        "ratingRows",
+        "movies",
+    )
+
+
+def _after_gap(previous: Column, gap_seconds: int) -> Column:
+    """1 where ``timestamp`` is more than the gap after ``previous``, else 0."""
+    return F.when(F.col("timestamp") - previous > gap_seconds, 1).otherwise(0)
+
+
+def _numbered_in_ranges(timed: DataFrame, gap_seconds: int) -> DataFrame:
+    """``userId, timestamp, movieId, session`` of raters whose rows are too many for one task.
+
     Rows are range-partitioned on (user, time), so a rater with a large share of
     all rows spans many tasks instead of one. Each task finds session starts
     among its own rows; a table with one row per (task, user) carries each
     task's first and last time, so the first row of a task is compared with the
     user's last time in the task before, and session numbers continue across
-    tasks. Each session is added up per movie first, which counts its distinct
-    movies without a join.
+    tasks.
     """
-    timed = ratings.where(F.col("timestamp").isNotNull()).select("userId", "timestamp", "movieId")
-    tasks = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(timed)
     # Range bounds come from a sample, so the task of each row is fixed once
     # by a checkpoint before two branches read it.
     ranged = checkpointed(
@@ -133,9 +160,7 @@ def user_rating_sessions(ratings: DataFrame, gap_seconds: int = SESSION_GAP_SECO
     )
 
     in_task = Window.partitionBy("_task", "userId").orderBy("timestamp")
-    previous = F.lag("timestamp").over(in_task)
-    inner_start = F.when(previous.isNotNull() & (F.col("timestamp") - previous > gap_seconds), 1).otherwise(0)
-    local = ranged.withColumn("_inner", inner_start).withColumn(
+    local = ranged.withColumn("_inner", _after_gap(F.lag("timestamp").over(in_task), gap_seconds)).withColumn(
         "_inner_so_far", F.sum("_inner").over(in_task.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
 
@@ -157,30 +182,30 @@ def user_rating_sessions(ratings: DataFrame, gap_seconds: int = SESSION_GAP_SECO
         ),
     ).select("_task", "userId", "_first_start", "_before")
 
-    numbered = local.join(bounds, ["_task", "userId"]).select(
+    return local.join(bounds, ["_task", "userId"]).select(
         "userId",
         "timestamp",
         "movieId",
         (F.col("_before") + F.col("_first_start") + F.col("_inner_so_far")).alias("session"),
     )
+
+
+def _session_totals(numbered: DataFrame) -> DataFrame:
+    """``userId, session, first, last, ratingRows, movies`` of each session.
+
+    Each session is added up per movie first, which counts its distinct movies without a join.
+    """
     per_movie = numbered.groupBy("userId", "session", "movieId").agg(
         F.min("timestamp").alias("first"),
         F.max("timestamp").alias("last"),
         F.count(F.lit(1)).alias("rows"),
     )
-    sessions = per_movie.groupBy("userId", "session").agg(
+    return per_movie.groupBy("userId", "session").agg(
         F.min("first").alias("first"),
         F.max("last").alias("last"),
         F.sum("rows").alias("ratingRows"),
         F.count("movieId").alias("movies"),
     )
-    return sessions.select(
-        "userId",
-        F.timestamp_seconds("first").alias("sessionStart"),
-        F.timestamp_seconds(F.col("last") + gap_seconds).alias("sessionEnd"),
-        "ratingRows",
-        "movies",
-    )
 
 
 USER_RATING_SESSIONS_SQL = f"""

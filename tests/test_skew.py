@@ -88,6 +88,22 @@ def test_sessions_count_movies_without_joining_the_ratings_again(spark):
     assert plan.split("Initial Plan")[-1].count("Join [") == 1
 
 
+def test_only_raters_with_many_ratings_are_stored_for_their_sessions(spark, monkeypatch):
+    from marquee.plans import users
+
+    stored, store = [], users.checkpointed
+    monkeypatch.setattr(users, "checkpointed", lambda df: stored.append(df.count()) or store(df))
+    rows = [(u, None if i == 3 else i % 2, 1_600_000_000 + i // 2 * 1801) for u in range(40) for i in range(u % 7)] + [(1, 1, None), (None, 1, 5)]
+    for busy in ([], [(50, i % 9, 1_600_000_000 + i * i) for i in range(2000)]):
+        df = spark.createDataFrame(rows + busy, "userId bigint, movieId bigint, timestamp bigint")
+        sessions = users.user_rating_sessions(df)
+        got = {(r[0], int(r[1].timestamp())): (int(r[2].timestamp()), r[3], r[4]) for r in sessions.collect()}
+        assert got == sessions_by_hand([r for r in rows + busy if r[0] is not None])
+    assert stored == [0, 2000]
+    plan = spark._jvm.PythonSQLUtils.explainString(sessions._jdf.queryExecution(), "simple").split("Initial Plan")[-1]
+    assert plan.split("Scan ")[0].count("Exchange ") == 1  # ratings of all others move once
+
+
 def test_sums_in_cells_leave_the_pairs_where_they_are(spark):
     from marquee.operators.skew import stored_in_cells
 
