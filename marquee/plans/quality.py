repeated_user_ratings: deal ratings by user and movie once

Symptom: finding pairs that are rated more than once shuffled about five times the size of the ratings table.
Evidence: counting distinct values dealt all rows by user, movie and value first and then by user and movie; on 10.3 million ratings these two exchanges wrote 242 and 225 MB.
Fix: ratings are dealt by user and movie once, to more and smaller tasks that find the distinct values and the pairs; only users with more rows than such a task keep the two exchanges, which add up a very frequent pair before it is sent.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 630 -> 624 s, shuffle 4.61 -> 1.90 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.45 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 705 -> 403 MB; at 6 GB of input CPU 2671 -> 2891 s, shuffle 27.93 -> 11.95 GB, spill 0.00 -> 0.00 GB, read 5.39 -> 8.70 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 738 -> 403 MB; with hot keys, at 1 GB of input CPU 540 -> 634 s, shuffle 3.83 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 2.46 GB, longest task 19 -> 9 s, peak JVM execution memory of a task 671 -> 369 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import genre_items, has_genre_list, release_year, year_candidates
 from marquee.functions.catalogue import NO_GENRES
+from marquee.operators.skew import heavy_keys, shuffle_partitions
 from marquee.operators.totals import movie_totals
 from marquee.plans import sqlparts
 from marquee.plans.catalogue import catalogue_years
@@ -90,10 +91,23 @@ FROM movies GROUP BY movieId HAVING count(*) >= 2
 
 
 def repeated_user_ratings(ratings: DataFrame) -> DataFrame:
-    """User and movie pairs rated on two or more rows."""
+    """User and movie pairs rated on two or more rows.
+
+    Ratings are dealt by pair once, to small tasks that find both the distinct
+    values and the pairs. Only users with more rows than such a task can have a
+    pair that is too large for it; their rows are added up before they are dealt.
+    """
+    paired = ratings.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
+    tasks = 4 * shuffle_partitions(ratings)
+    counts = paired.groupBy("userId").agg(F.count(F.lit(1)).alias("n"))
+    busy = F.col("userId").isin(heavy_keys(counts, "userId", "n", share=1 / tasks))
+    dealt_once = paired.where(~busy).repartition(tasks, "userId", "movieId")
+    return _repeated_pairs(dealt_once).union(_repeated_pairs(paired.where(busy)))
+
+
+def _repeated_pairs(paired: DataFrame) -> DataFrame:
     return (
-        ratings.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
-        .groupBy("userId", "movieId")
+        paired.groupBy("userId", "movieId")
         .agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_distinct("rating").alias("values"),

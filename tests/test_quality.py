@@ -77,3 +77,19 @@ def test_catalogue_profile_and_duplicates(spark):
     assert dupes == [(1, 3, 2), (3, 2, 1)]
     anomalies = sorted((r["movieId"], r["candidates"], r["year"]) for r in quality.title_year_anomalies(movies).collect())
     assert anomalies == [(2, 0, None), (3, 0, None), (3, 0, None), (4, 2, 1985)]
+
+
+def test_repeated_ratings_of_most_users_are_dealt_once(spark):
+    nan = float("nan")
+    odd = [(1, 1, nan, 5), (1, 1, nan, 4), (2, 1, 0.0, 1), (2, 1, -0.0, 1), (3, 1, None, None), (3, 1, None, None), (4, 1, None, 3), (4, 1, 2.0, None)]
+    odd += [(5, None, 1.0, 1), (5, None, 1.0, 1), (None, 5, 1.0, 1), (None, 5, 1.0, 1), (6, 1, 3.0, 1), (6, 2, 3.0, 1)]
+    want = {(1, 1, 2, 1, 4, 5), (2, 1, 2, 1, 1, 1), (3, 1, 2, 0, None, None), (4, 1, 2, 1, 3, 3)}
+    others = [(u, 1, 4.0, u) for u in range(10, 60)]
+    busy = [(99, i % 2, i % 5 + 0.5, i) for i in range(1000)]
+    for rows, more in ((odd + others, set()), (odd + others + busy, {(99, 0, 500, 5, 0, 998), (99, 1, 500, 5, 1, 999)})):
+        found = quality.repeated_user_ratings(spark.createDataFrame(rows, RATINGS))
+        got = list(map(tuple, found.collect()))
+        assert len(got) == len(want | more) and set(got) == want | more
+    plan = spark._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "simple").split("Initial Plan")[-1]
+    ordinary, large = (x.count("Exchange ") for x in plan.split("Scan ")[:2])
+    assert (ordinary, large) == (1, 2)
