late_rating_watermark_counts: keep hourly state in fewer partitions

Symptom: counting ratings by hour on the stream took nearly as much CPU for a small delivery as for one ten times as large.
Evidence: each delivery runs two micro-batches, and each of them loaded, saved and wrote every state partition; with 12 deliveries, 288 such tasks took 5.3 of 15.1 CPU seconds for a few thousand hourly rows.
Fix: the state of hourly counts is kept in a quarter of the session's shuffle partitions, since each task sends one row an hour however many ratings there are; streams already begun keep their number.
Effect: at 1 GB of input CPU 1180 -> 531 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1478 -> 885 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 3.90 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 1403 -> 560 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.operators.ranking import best_per_group
+from marquee.operators.skew import shuffle_partitions
 from marquee.operators.totals import with_mean
 from marquee.plans import sqlparts
 from marquee.plans.reports import genre_summary
@@ -35,6 +36,7 @@ from marquee.streaming.sinks import BATCH, read_batches, read_latest, read_sums,
 
 EVENT_TIME = "eventTime"
 DAY_SECONDS = 86400
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 TYPED_RATINGS_SCHEMA = "userId INT, movieId INT, rating DOUBLE, timestamp BIGINT"
 FEED_QUARANTINE_SCHEMA = "userId STRING, movieId STRING, rating STRING, timestamp STRING, reason STRING"
@@ -256,7 +258,8 @@ def run_hourly_counts(ratings_stream: DataFrame, out_dir: str, watermark: str =
 
     The watermark trails the largest event time seen so far; state of hours
     behind it is discarded, which bounds the state however long the stream
-    runs.
+    runs. Each task sends one row an hour, however many ratings there are, so the
+    state is kept in a quarter of the session's shuffle partitions.
     """
     counts = (
         _with_event_time(ratings_stream)
@@ -265,7 +268,12 @@ def run_hourly_counts(ratings_stream: DataFrame, out_dir: str, watermark: str =
         .agg(F.count(F.lit(1)).alias("ratingRows"))
         .select(F.col("w.start").alias("windowStart"), F.col("w.end").alias("windowEnd"), "ratingRows")
     )
-    _run_update(counts, out_dir)
+    conf, partitions = ratings_stream.sparkSession.conf, shuffle_partitions(ratings_stream)
+    conf.set(SHUFFLE_PARTITIONS, max(1, partitions // 4))
+    try:
+        _run_update(counts, out_dir)
+    finally:
+        conf.set(SHUFFLE_PARTITIONS, partitions)
 
 
 def streamed_hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -102,6 +102,18 @@ def test_watermark_drops_rows_that_arrive_a_day_late(spark, scratch):
     assert got == {float(hour): 3, float(hour + 3600): 1}
 
 
+def test_hourly_counts_keep_their_state_in_few_partitions(spark, scratch):
+    inbox, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    for rows in ([(1, 1, 4.0, T0), (None, None, None, T0 + 5), (1, 1, 4.0, None)], [(1, 1, 4.0, T0), (1, 1, 4.0, T0), (2, 1, 4.0, T0 + 3 * DAY)], [(3, 1, 4.0, T0)]):
+        spark.createDataFrame(rows, RATINGS_SCHEMA).coalesce(1).write.mode("append").parquet(inbox)
+        stream_jobs.run_hourly_counts(stream_jobs.file_stream(spark, inbox), out)
+    got = {int(r.windowStart.timestamp()) - T0: r.ratingRows for r in stream_jobs.streamed_hourly_counts(spark, out).collect()}
+    assert got == {0: 4, 3 * DAY: 1}
+    kept = [x for x in os.listdir(os.path.join(out, "_checkpoint", "state", "0")) if x.isdigit()]
+    assert len(kept) == int(before) // 4 and spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_daily_counts_add_up_over_restarts_without_state(spark, scratch):
     inbox, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
     for rows in ([(1, 1, 4.0, T0), (2, 1, None, T0 + 5), (None, 1, 1.0, T0)], [(1, 2, 2.0, T0 + 9), (1, 1, 5.0, T0 + DAY), (3, 1, 5.0, None)]):
